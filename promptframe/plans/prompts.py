@@ -21,7 +21,7 @@ def render_choice_prompts_query(spark: SparkSession, data_dir: str) -> DataFrame
 _INSTRUCTION_SQL = pr.CHOICE_INSTRUCTION.replace("'", "''")
 RENDER_CHOICE_PROMPTS_SQL = f"""
 select item_id, concat_ws(chr(10), '{_INSTRUCTION_SQL}', '', question, '',
-  array_to_string(list_transform(options, lambda o, i: chr(64 + i) || ') ' || o), chr(10))) as prompt
+  array_to_string(list_transform(options, lambda o, i: chr((64 + i)::int) || ') ' || o), chr(10))) as prompt
 from eval_items where suite = 'choice'
 """
 
