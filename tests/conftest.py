@@ -6,19 +6,12 @@ the ``TEST_DATA_DIR`` environment variable.
 
 from __future__ import annotations
 
-import glob
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-SF = os.path.join(DATA_ROOT, "sf0.01")
-TINY = os.path.join(DATA_ROOT, "sf0.001")
-ODD = os.path.join(DATA_ROOT, "odd")
 
 
 @pytest.fixture(scope="session")
@@ -46,54 +39,3 @@ def spark():
 def scratch_dir():
     """A fresh folder for each test that writes files."""
     return tempfile.mkdtemp(prefix="promptframe-run-")
-
-
-def duckdb_for(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with every table of ``data_dir`` registered as a view."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for path in sorted(glob.glob(os.path.join(data_dir, "*.parquet"))):
-        name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 7) + 0.0
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(_norm(x) for x in v.values())
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "tolist"):
-        return _norm(v.tolist())
-    if hasattr(v, "isoformat"):
-        try:
-            return v.replace(tzinfo=None).isoformat()
-        except TypeError:
-            return v.isoformat()
-    return v
-
-
-def rows_of_spark(df) -> list[tuple]:
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
-
-
-def rows_of_sql(con, sql: str) -> list[tuple]:
-    return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
-
-
-def assert_same_rows(actual: list[tuple], expected: list[tuple]):
-    def key(r):
-        return tuple((x is None, str(x)) for x in r)
-
-    a, e = sorted(actual, key=key), sorted(expected, key=key)
-    assert len(a) == len(e), f"row counts differ: {len(a)} vs {len(e)}"
-    for ra, re_ in zip(a, e):
-        assert ra == re_, f"first differing row:\n  spark: {ra}\n  sql:   {re_}"
