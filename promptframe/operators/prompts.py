@@ -35,7 +35,9 @@ def permute_choices(items: DataFrame, seed: int, trials: int) -> DataFrame:
     The order sorts options by a hash of (seed, item_id, trial_index, option
     position), so it depends only on those values, never on partitioning.
     """
-    expanded = items.withColumn("trial_index", F.explode(F.sequence(F.lit(0), F.lit(trials - 1))).cast("int"))
+    expanded = items.withColumn("trial_index", F.explode(F.sequence(F.lit(0), F.lit(trials - 1)))).withColumn(
+        "trial_index", F.col("trial_index").cast("int")
+    )
     keyed = F.transform(
         "options",
         lambda o, i: F.struct(

@@ -40,12 +40,10 @@ def token_ids(text: Column | str, tokenizer_path: str | None = None) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tok = _load(path)
         for texts in batches:
-            present = texts.notna()
-            out = pd.Series([None] * len(texts), dtype=object)
-            if present.any():
-                enc = tok.encode_batch(texts[present].tolist(), add_special_tokens=False)
-                out[present.to_numpy()] = [e.ids for e in enc]
-            yield out
+            values = texts.tolist()
+            present = [t for t in values if t is not None]
+            encoded = iter(tok.encode_batch(present, add_special_tokens=False)) if present else iter(())
+            yield pd.Series([None if t is None else next(encoded).ids for t in values], dtype=object)
 
     return encode(F.col(text) if isinstance(text, str) else text)
 
@@ -58,12 +56,10 @@ def detokenized(ids: Column | str, tokenizer_path: str | None = None, skip_speci
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tok = _load(path)
         for arrays in batches:
-            present = arrays.notna()
-            out = pd.Series([None] * len(arrays), dtype=object)
-            if present.any():
-                lists = [list(map(int, a)) for a in arrays[present]]
-                out[present.to_numpy()] = tok.decode_batch(lists, skip_special_tokens=skip_special)
-            yield out
+            values = [None if a is None else [int(x) for x in a] for a in arrays.tolist()]
+            present = [a for a in values if a is not None]
+            decoded = iter(tok.decode_batch(present, skip_special_tokens=skip_special)) if present else iter(())
+            yield pd.Series([None if a is None else next(decoded) for a in values], dtype=object)
 
     return decode(F.col(ids) if isinstance(ids, str) else ids)
 
