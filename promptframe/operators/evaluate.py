@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promptframe.functions.answers import choice_letter, integer_gold, last_integer
@@ -183,3 +183,109 @@ def grade_predictions(gold: DataFrame, predictions: DataFrame) -> DataFrame:
         (F.col("value").isNotNull() & correct).alias("correct"),
         F.col("value").isNull().alias("invalid"),
     )
+
+
+# Where a math answer is stated, tried in this order; the last occurrence of the
+# first pattern that matches is the answer.
+MATH_ANSWER_PATTERNS = [
+    r"(?i)final answer is\s*:?\s*([^\n]+)",
+    r"\\boxed\{((?:[^{}]|\{[^{}]*\})*)\}",
+    r"(?i)the answer is\s*:?\s*([^\n]+)",
+    r"(?s)```output\n(.*?)```",
+]
+NUMBER_PATTERN = r"-?[0-9][0-9,]*(?:\.[0-9]+)?"
+
+
+def _last_match(text: Column, pattern: str) -> Column:
+    return F.try_element_at(F.regexp_extract_all(text, F.lit(pattern), 1), F.lit(-1))
+
+
+def math_answer(output: Column | str) -> Column:
+    """The stated answer of a math output: a final-answer phrase, a boxed value,
+    "the answer is", an output fence, else the last number."""
+    text = F.col(output) if isinstance(output, str) else output
+    found = [_last_match(text, p) for p in MATH_ANSWER_PATTERNS]
+    last_number = F.try_element_at(F.regexp_extract_all(text, F.lit(f"({NUMBER_PATTERN})"), 1), F.lit(-1))
+    return F.coalesce(*found, last_number)
+
+
+def normalize_math(answer: Column) -> Column:
+    """Canonical text of a math answer: no dollar signs, text wrappers, sizing
+    commands, thousands commas, spaces or trailing full stop; fractions unified."""
+    s = F.regexp_replace(answer, r"\\text\{([^{}]*)\}", "$1")
+    for old, new in [("\\left", ""), ("\\right", ""), ("\\!", ""), ("\\$", ""), ("$", ""), ("\\%", "%"),
+                     ("dfrac", "frac"), ("tfrac", "frac")]:
+        s = F.replace(s, F.lit(old), F.lit(new))
+    s = F.regexp_replace(s, r"(?<=\d),(?=\d{3}(\D|$))", "")
+    s = F.regexp_replace(s, r"\s+", "")
+    return F.regexp_replace(s, r"\.+$", "")
+
+
+def _as_number(s: Column) -> Column:
+    return F.regexp_replace(s, "%$", "").try_cast("double")
+
+
+def _numbers_close(p: Column, g: Column) -> Column:
+    """Equal within 1e-3, also when one side is a percentage of the other."""
+    return (F.abs(p - g) <= 1e-3) | (F.abs(p - g / 100) <= 1e-3) | (F.abs(p - g * 100) <= 1e-3)
+
+
+def grade_math(rows: DataFrame, output: str = "output", gold: str = "gold") -> DataFrame:
+    """Add ``extracted`` and ``correct`` for math outputs.
+
+    Correct when the normalised strings match, when both are numbers that agree
+    within 1e-3 (directly or as a percentage), or when both are tuples ``(a, b)``
+    whose elements agree the same way.
+    """
+    pred = normalize_math(math_answer(output))
+    ref = normalize_math(F.col(gold))
+    pn, gn = _as_number(pred), _as_number(ref)
+
+    rows = rows.withColumn("extracted", pred).withColumn("_ref", ref)
+    pt = F.when(F.col("extracted").startswith("(") & F.col("extracted").endswith(")"),
+                F.split(F.regexp_replace(F.col("extracted"), r"^\(|\)$", ""), ","))
+    gt = F.when(F.col("_ref").startswith("(") & F.col("_ref").endswith(")"),
+                F.split(F.regexp_replace(F.col("_ref"), r"^\(|\)$", ""), ","))
+    same_tuple = (F.size(pt) == F.size(gt)) & F.forall(
+        F.arrays_zip(pt.alias("p"), gt.alias("g")),
+        lambda e: (e["p"] == e["g"]) | F.coalesce(_numbers_close(_as_number(e["p"]), _as_number(e["g"])), F.lit(False)),
+    )
+    correct = (
+        (F.col("extracted") == F.col("_ref"))
+        | F.coalesce(_numbers_close(pn, gn), F.lit(False))
+        | F.coalesce(same_tuple, F.lit(False))
+    )
+    return rows.withColumn("correct", F.coalesce(correct, F.lit(False))).drop("_ref")
+
+
+# Cue words after which open-ended answers state their result.
+OPEN_CUES = ["answer is", "answer:", "therefore", "thus", "so", "final answer", "is"]
+
+
+def grade_open(rows: DataFrame, output: str = "output", golds: str = "golds") -> DataFrame:
+    """Add ``candidates`` and ``correct`` for open-ended outputs.
+
+    Candidates are the text after the last occurrence of each cue word (the
+    shortest tails), or the whole output when no cue occurs, lower-cased and
+    stripped.  Correct when a candidate contains a gold string, or a number in a
+    candidate, rounded to 2 places, equals a gold number.
+    """
+    text = F.lower(F.col(output))
+    tails = [
+        F.when(F.instr(text, cue) > 0, F.substring_index(text, cue, -1)) for cue in OPEN_CUES
+    ]
+    cleaned = F.transform(
+        F.filter(F.array(*tails), lambda t: t.isNotNull()),
+        lambda t: F.regexp_replace(F.regexp_replace(t, r"(?U)^\s+|\s+$", ""), r"\.$", ""),
+    )
+    cands = F.array_distinct(F.filter(cleaned, lambda t: F.length(t) > 0))
+    cands = F.when(F.size(cands) > 0, cands).otherwise(F.array(F.regexp_replace(text, r"(?U)^\s+|\s+$", "")))
+    gold_text = F.transform(F.filter(F.col(golds), lambda g: g.isNotNull()), lambda g: F.lower(F.trim(g)))
+    gold_num = F.filter(F.transform(gold_text, lambda g: F.round(g.try_cast("double"), 2)), lambda x: x.isNotNull())
+    nums = F.flatten(F.transform(cands, lambda c: F.transform(
+        F.regexp_extract_all(F.regexp_replace(c, ",", ""), F.lit(r"(-?[0-9]+(?:\.[0-9]+)?)"), 1),
+        lambda n: F.round(n.try_cast("double"), 2),
+    )))
+    hit_text = F.exists(cands, lambda c: F.exists(gold_text, lambda g: (F.length(g) > 0) & c.contains(g)))
+    hit_num = F.exists(nums, lambda n: F.array_contains(gold_num, n))
+    return rows.withColumn("candidates", cands).withColumn("correct", F.coalesce(hit_text | hit_num, F.lit(False)))

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from promptframe.operators import content, graphs
 from promptframe.operators import dialogues as dl
 from promptframe.sources.files import DIALOGUE_SCHEMA
 from promptframe.tables import table
@@ -122,3 +125,43 @@ select conv_id,
 from ({USABLE_SQL})
 """
 
+
+
+def flatten_content_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request text with one image placeholder per attached image, and the image URLs apart."""
+    reqs = table(spark, data_dir, "gen_requests").where(F.col("text").isNotNull())
+    flat = content.flatten_content(reqs, "text", "image_urls", mode="placeholders")
+    return flat.select("rid", "flat_text", "media_urls", "error")
+
+
+def split_channels_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored outputs as reasoning, text and tool-call events of channel-tagged transcripts."""
+    outs = table(spark, data_dir, "gen_outputs").distinct().where(F.col("text").isNotNull())
+    return content.split_channels(outs).select("rid", "sample_idx", "event_idx", "kind", "name", "content")
+
+
+def synthesize_requests_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One synthetic request per stored request, in 8 groups sharing a 64-token system prompt."""
+    keys = table(spark, data_dir, "gen_requests").select("rid")
+    return content.synthesize_requests(keys, groups=8, system_len=64)
+
+
+def stage_durations_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per run classified by stage, with prefill and decode times."""
+    return content.stage_durations(table(spark, data_dir, "request_log"))
+
+
+def resolve_sessions_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full context of every session request from its parent chain and the parents' outputs."""
+    from promptframe.tables import checkpoint_dir
+
+    if checkpoint_dir(spark) is None:
+        raise RuntimeError("resolve_sessions needs spark.checkpoint.dir on the session")
+    reqs = table(spark, data_dir, "gen_requests").where(F.col("session_id").isNotNull()).select(
+        "rid", "session_id", "parent_rid", "session_offset", "replace",
+        F.coalesce(F.col("text"), F.array_join(F.col("input_ids").cast("array<string>"), " ")).alias("input"),
+    )
+    outs = table(spark, data_dir, "gen_outputs").where(F.col("sample_idx") == 0).groupBy("rid").agg(
+        F.min("text").alias("output")
+    )
+    return graphs.resolve_sessions(reqs, outs)

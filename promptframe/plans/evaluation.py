@@ -282,3 +282,21 @@ r as (select sha256(prompt) as prompt_hash,
       from eval_runs where category = 'target' group by 1)
 select pos, prompt_hash, output, correct from lp join r using (prompt_hash)
 """
+
+
+def grade_math_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Math outputs graded by stated answer, numeric tolerance, percentages and tuples."""
+    items = table(spark, data_dir, "eval_items").where(F.col("suite") == "math").select("item_id", "gold")
+    runs = table(spark, data_dir, "eval_runs").join(items, F.col("prompt_id") == F.col("item_id"))
+    graded = evaluate.grade_math(runs)
+    return graded.select("run_id", "category", "trial_index", "prompt_id", "extracted", "gold", "correct")
+
+
+def grade_open_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open-ended outputs graded against gold strings and numbers by cue-word tails."""
+    items = table(spark, data_dir, "eval_items").where(F.col("suite") == "open").select(
+        "item_id", F.array_union(F.array("gold"), F.coalesce("gold_alternatives", F.array().cast("array<string>"))).alias("golds")
+    )
+    runs = table(spark, data_dir, "eval_runs").join(items, F.col("prompt_id") == F.col("item_id"))
+    graded = evaluate.grade_open(runs)
+    return graded.select("run_id", "category", "trial_index", "prompt_id", "candidates", "correct")
