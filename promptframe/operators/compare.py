@@ -30,7 +30,10 @@ def compare_runs(keyed: DataFrame) -> DataFrame:
 
     The longest common prefix over all (baseline, target) pairs is found without
     building the pairs: among strings in sorted order the best cross-side pair is
-    always adjacent, so a ``lag`` over the distinct outputs of a key suffices.
+    always adjacent.  The distinct outputs are numbered in (key, output) order by
+    range partitioning, which splits a key with very many outputs over several
+    tasks, and each row meets its predecessor through a join on position - 1, a
+    unique key that spreads evenly however skewed the prompt keys are.
     """
     side = F.col("category")
     acc = keyed.groupBy("prompt_key").agg(
@@ -41,15 +44,17 @@ def compare_runs(keyed: DataFrame) -> DataFrame:
         F.count_distinct("prompt").alias("texts"),
     ).where((F.col("nb") > 0) & (F.col("nt") > 0) & (F.col("texts") == 1))
 
-    outputs = keyed.where(side.isin("baseline", "target")).select(
+    outputs = keyed.where(side.isin("baseline", "target") & F.col("output").isNotNull()).select(
         "prompt_key", F.col("output"), (side == "target").alias("is_target")
     ).distinct()
-    w = Window.partitionBy("prompt_key").orderBy("output", "is_target")
-    adjacent = outputs.withColumn("prev", F.lag("output").over(w)).withColumn(
-        "prev_target", F.lag("is_target").over(w)
+    numbered = with_global_position(outputs, ["prompt_key", "output", "is_target"], "pos")
+    previous = numbered.select(
+        (F.col("pos") + 1).alias("pos"), F.col("prompt_key").alias("prev_key"), F.col("output").alias("prev"),
+        F.col("is_target").alias("prev_target"),
     )
     lcp = (
-        adjacent.where(F.col("prev_target").isNotNull() & (F.col("prev_target") != F.col("is_target")))
+        numbered.join(previous, "pos")
+        .where((F.col("prev_key") == F.col("prompt_key")) & (F.col("prev_target") != F.col("is_target")))
         .groupBy("prompt_key")
         .agg(F.max(common_prefix_length("prev", "output")).alias("common_prefix"))
     )

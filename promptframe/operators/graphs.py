@@ -56,7 +56,7 @@ def resolve_redirects(links: DataFrame) -> DataFrame:
     )
 
 
-def resolve_sessions(requests: DataFrame, outputs: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_sessions(requests: DataFrame, outputs: DataFrame) -> DataFrame:
     """Full context of each request in a session tree, resolved level by level.
 
     ``requests``: ``rid``, ``session_id``, ``parent_rid``, ``session_offset``,
@@ -66,8 +66,9 @@ def resolve_sessions(requests: DataFrame, outputs: DataFrame, max_rounds: int =
     the first ``session_offset`` characters when the offset is positive (0 means
     append), then its own input.  Each round is one join of the pending requests
     with the requests resolved in the round before, checkpointed, so a session
-    tree of depth d takes d rounds.  Requests whose parent is unknown, or sits in
-    another session, end as ``aborted``.  ``replace`` is reported: it drops the
+    tree of depth d takes d rounds, and the loop runs until a round resolves
+    nothing, however deep the trees are.  Requests whose parent is unknown, or
+    sits in another session, end as ``aborted``.  ``replace`` is reported: it drops the
     parent's earlier branches, or the whole session when no parent is named.
     """
     reqs = requests.select("rid", "session_id", "parent_rid", "session_offset", "replace", "input")
@@ -79,9 +80,7 @@ def resolve_sessions(requests: DataFrame, outputs: DataFrame, max_rounds: int =
     )
     resolved = frontier
     pending = cut_lineage(reqs.where(F.col("parent_rid").isNotNull()))
-    for _ in range(max_rounds):
-        if frontier.isEmpty():
-            break
+    while not frontier.isEmpty():
         parents = frontier.select(
             F.col("rid").alias("p_rid"), F.col("session_id").alias("p_session"), F.col("context").alias("p_context"),
             F.col("depth").alias("p_depth"),

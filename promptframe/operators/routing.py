@@ -103,13 +103,12 @@ def physical_counts(routing: DataFrame) -> DataFrame:
 def logical_expert_counts(routing: DataFrame, mapping: DataFrame) -> DataFrame:
     """Replica counts summed into logical experts per layer.
 
-    ``mapping`` has (layer, physical, logical); it is bounded by layers x experts,
-    so Spark broadcasts it to the aggregated counts.
+    ``mapping`` has (layer, physical, logical).  Both sides are bounded by
+    layers x replicas, and Spark picks the join from their measured sizes
+    (a broadcast under ``spark.sql.autoBroadcastJoinThreshold``, else a shuffle).
     """
     counts = physical_counts(routing)
-    joined = counts.join(
-        F.broadcast(mapping), (counts["layer"] == mapping["layer"]) & (counts["expert"] == mapping["physical"])
-    )
+    joined = counts.join(mapping, (counts["layer"] == mapping["layer"]) & (counts["expert"] == mapping["physical"]))
     return joined.groupBy(counts["layer"].alias("layer"), F.col("logical").alias("logical_expert")).agg(
         F.sum("tokens").cast("bigint").alias("tokens")
     )
