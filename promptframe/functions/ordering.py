@@ -45,3 +45,46 @@ def with_global_position(
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
         .drop("_part", "_local", "_offset")
     )
+
+
+def with_group_position(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    name: str = "pos",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add a 0-based ``name`` column numbering the rows of each ``keys`` group in ``order``.
+
+    The same numbers as ``row_number() - 1`` over a window partitioned by
+    ``keys``, but a group is never gathered into one task: rows are range
+    partitioned on (keys, order), so a hot group spans several partitions.  Each
+    (group, partition) piece is counted; the counts, at most one row per group
+    and partition boundary, give every piece the number of rows of its group in
+    earlier partitions.  The join back is on (group, partition), which splits a
+    hot group as finely as the range partitioning did.  Null keys form a group.
+    """
+    keys = list(keys)
+    cols = [F.col(k) for k in keys] + [F.col(c) if isinstance(c, str) else c for c in order]
+    n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    ordered = df.repartitionByRange(int(n), *cols).sortWithinPartitions(*cols)
+    tagged = (
+        ordered.withColumn("_part", F.spark_partition_id())
+        .withColumn("_local", F.monotonically_increasing_id() - F.col("_part").cast("bigint") * (1 << 33))
+    )
+    pieces = tagged.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select(
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+        F.col("_part").alias("_p"),
+        "_first",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+    )
+    cond = F.col("_part") == F.col("_p")
+    for i, k in enumerate(keys):
+        cond = cond & tagged[k].eqNullSafe(F.col(f"_k{i}"))
+    return (
+        tagged.join(offsets, cond)
+        .withColumn(name, (F.col("_before") + F.col("_local") - F.col("_first")).cast("bigint"))
+        .drop("_part", "_local", "_p", "_first", "_before", *[f"_k{i}" for i in range(len(keys))])
+    )

@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from promptframe.functions.ordering import with_group_position
 from promptframe.functions.text import sha256_hex, whitespace_tokens
 from promptframe.operators import dialogues as dl
 from promptframe.operators import evaluate, extract, inference, programs, requests as rq
 from promptframe.operators import tokenize as tk
 from promptframe.operators.logprobs import choose_mean_logprob
-from promptframe.tables import table
+from promptframe.tables import cut_lineage, table
 
 BACKEND = inference.HashBackend(seed=0, words=8, fail_prefix="000")
 
@@ -132,8 +133,10 @@ def rerank_documents_query(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.length(F.trim("query")) > 0) & (F.length(F.trim("document")) > 0)
     )
     scored = inference.score_pairs(pairs, BACKEND, "query", "document", keep=("query_id", "doc_id"))
-    w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("doc_id"))
-    return scored.withColumn("rank", F.row_number().over(w).cast("int"))
+    # The scores are checkpointed once, so ranking (which samples its input for
+    # the range partitioning) does not call the backend a second time.
+    ranked = with_group_position(cut_lineage(scored), ["query_id"], [F.col("score").desc(), F.col("doc_id")], "_pos")
+    return ranked.withColumn("rank", (F.col("_pos") + 1).cast("int")).drop("_pos")
 
 
 PASSAGES = 3
