@@ -136,14 +136,26 @@ def load_balance(routing: DataFrame, devices: int = 8, n_experts: int = 64) -> D
     return per_layer.select(F.col("layer").cast("int"), "balance").unionByName(overall)
 
 
-def moving_balance(steps: DataFrame, windows: tuple[int, ...] = (10, 100, 1000)) -> DataFrame:
+def moving_balance(
+    steps: DataFrame, windows: tuple[int, ...] = (10, 100, 1000), block_rows: int = 1 << 16
+) -> DataFrame:
     """Trailing means of per-step balance over the last n present steps.
 
-    ``steps`` has one row per step (already aggregated), so the ordered window
-    runs over a short series.
+    ``steps`` has one row per step (``step``, ``balance``).  Steps are numbered
+    in order by range partitioning, then cut into blocks of consecutive steps;
+    each block also receives the last ``max(windows) - 1`` steps of the block
+    before it as context rows, so the trailing window of every step lies inside
+    its own block.  The windows run per block in parallel instead of over the
+    whole series in one task, and context rows are dropped afterwards.
+    ``block_rows`` is the block length (raised to the longest window if shorter).
     """
-    w = Window.orderBy("step")
-    out = steps
+    span = max(windows) - 1
+    block = max(block_rows, span, 1)
+    numbered = with_global_position(steps, ["step"], "_i").withColumn("_b", F.floor(F.col("_i") / block))
+    context = numbered.where(F.col("_i") % block >= block - span).withColumn("_b", F.col("_b") + 1)
+    rows = numbered.withColumn("_ctx", F.lit(False)).unionByName(context.withColumn("_ctx", F.lit(True)))
+    w = Window.partitionBy("_b").orderBy("_i")
+    out = rows
     for n in windows:
         out = out.withColumn(f"avg_{n}", F.avg("balance").over(w.rowsBetween(1 - n, 0)))
-    return out
+    return out.where(~F.col("_ctx")).drop("_i", "_b", "_ctx")
