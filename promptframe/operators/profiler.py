@@ -79,10 +79,16 @@ def exclusive_time(trace: DataFrame, buckets: int = 64) -> DataFrame:
 
 def profile_kernels(timed: DataFrame) -> DataFrame:
     """Calls, total and exclusive time per run and kernel name."""
+    return _kernel_sums(timed).drop("_first", "_last")
+
+
+def _kernel_sums(timed: DataFrame) -> DataFrame:
     return timed.groupBy("run", "name").agg(
         F.count(F.lit(1)).alias("calls"),
         F.sum("duration_ns").alias("total_ns"),
         F.sum("exclusive_ns").alias("exclusive_ns"),
+        F.min("start_ns").alias("_first"),
+        F.max("end_ns").alias("_last"),
     )
 
 
@@ -90,20 +96,27 @@ def profile_report(timed: DataFrame, rules: Sequence[tuple[str, str]] = DEFAULT_
     """Category x run table with a ``total`` row and an ``idle`` remainder row per run.
 
     ``idle`` is the run's span (largest end - smallest start) minus the total
-    exclusive time, floored at 0.
+    exclusive time, floored at 0.  The intervals are read once: they are summed
+    per (run, kernel) with partial aggregation, kernel names are categorised on
+    those sums, and the category and run rows are rolled up from them.
     """
-    cats = categorize_kernels(timed, rules)
-    labelled = timed.join(cats, "name", "left").withColumn("category", F.coalesce("category", F.lit("other")))
-    per_cat = labelled.groupBy("run", "category").agg(
-        F.count(F.lit(1)).alias("calls"),
-        F.sum("duration_ns").alias("total_ns"),
-        F.sum("exclusive_ns").alias("exclusive_ns"),
+    per_cat = (
+        _kernel_sums(timed)
+        .withColumn("category", F.coalesce(kernel_category("name", rules), F.lit("other")))
+        .groupBy("run", "category")
+        .agg(
+            F.sum("calls").alias("calls"),
+            F.sum("total_ns").alias("total_ns"),
+            F.sum("exclusive_ns").alias("exclusive_ns"),
+            F.min("_first").alias("_first"),
+            F.max("_last").alias("_last"),
+        )
     )
-    per_run = timed.groupBy("run").agg(
-        F.count(F.lit(1)).alias("calls"),
-        F.sum("duration_ns").alias("total_ns"),
+    per_run = per_cat.groupBy("run").agg(
+        F.sum("calls").alias("calls"),
+        F.sum("total_ns").alias("total_ns"),
         F.sum("exclusive_ns").alias("exclusive_ns"),
-        (F.max("end_ns") - F.min("start_ns")).alias("_span"),
+        (F.max("_last") - F.min("_first")).alias("_span"),
     )
     total = per_run.select("run", F.lit("total").alias("category"), "calls", "total_ns", "exclusive_ns")
     idle = per_run.select(
@@ -113,6 +126,7 @@ def profile_report(timed: DataFrame, rules: Sequence[tuple[str, str]] = DEFAULT_
         F.lit(None).cast("bigint").alias("total_ns"),
         F.greatest(F.lit(0), F.col("_span") - F.col("exclusive_ns")).cast("bigint").alias("exclusive_ns"),
     )
+    per_cat = per_cat.drop("_first", "_last")
     return per_cat.unionByName(total).unionByName(idle).select(
         "run", "category", F.col("calls").cast("bigint"), F.col("total_ns").cast("bigint"), F.col("exclusive_ns").cast("bigint")
     )
