@@ -39,17 +39,18 @@ def typed_routing(routing: DataFrame) -> DataFrame:
     )
 
 
-def dedup_first(routing: DataFrame) -> DataFrame:
+def dedup_first(routing: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """The first row, in (shard, line, rank) order, of each (rid, layer, token_index).
 
     Missing request ids (null, empty, ``none``) share one key.  ``min_by`` keeps
     the whole first row per key with partial aggregation, unlike
-    ``dropDuplicates``, which would keep an arbitrary row.
+    ``dropDuplicates``, which would keep an arbitrary row.  ``columns`` limits
+    the kept row to the columns a caller needs, which shrinks the shuffle.
     """
     key = F.when(missing_rid("rid"), F.lit(None).cast("string")).otherwise(F.col("rid"))
     keyed = routing.withColumn("_rid_key", key)
     first = keyed.groupBy("_rid_key", "layer", "token_index").agg(
-        F.min_by(F.struct(*ROUTING_COLUMNS), F.struct(*SHARD_ORDER)).alias("r")
+        F.min_by(F.struct(*(columns or ROUTING_COLUMNS)), F.struct(*SHARD_ORDER)).alias("r")
     )
     return first.select("r.*")
 
@@ -76,8 +77,16 @@ def expert_votes(routing: DataFrame, column_k0: str = "expert_logical_k0", colum
 
 def expert_heatmap(routing: DataFrame, n_experts: int = 64) -> DataFrame:
     """Token counts and per-layer shares for every layer (0..max) and expert (0..n-1)."""
-    counts = expert_votes(routing).groupBy("layer", "expert").agg(F.count(F.lit(1)).alias("tokens"))
-    top = routing.select(F.max("layer")).scalar()
+    # Rows without a valid expert keep their layer (expert null), so the grid's
+    # top layer comes from this small aggregate instead of another pass.
+    experts = F.filter(F.array("expert_logical_k0", "expert_logical_k1"), lambda e: e.isNotNull() & (e >= 0))
+    per_layer_expert = (
+        routing.select("layer", F.explode_outer(experts).alias("expert"))
+        .groupBy("layer", "expert")
+        .agg(F.count(F.lit(1)).alias("tokens"))
+    )
+    counts = per_layer_expert.where(F.col("expert").isNotNull())
+    top = per_layer_expert.select(F.max("layer")).scalar()
     grid = (
         routing.sparkSession.range(1)
         .select(F.explode(F.sequence(F.lit(0), F.coalesce(top, F.lit(-1)))).alias("layer"))

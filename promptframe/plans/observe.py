@@ -61,7 +61,8 @@ def export_routing_typed_job(spark: SparkSession, data_dir: str, out_dir: str) -
 
 def expert_routing_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expert load per layer after removing repeated token records."""
-    return routing.expert_heatmap(routing.dedup_first(_routing(spark, data_dir)))
+    kept = routing.dedup_first(_routing(spark, data_dir), ("layer", "expert_logical_k0", "expert_logical_k1"))
+    return routing.expert_heatmap(kept)
 
 
 EXPERT_ROUTING_REPORT_SQL = f"""
