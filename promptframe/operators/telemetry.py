@@ -1,9 +1,10 @@
 """Serving-log analysis: benchmark reports, latency quantiles and histograms,
 stragglers, cache and speculation ratios, and token timings from chunks.
 
-All of these are grouped aggregates.  Exact percentiles (``percentile``) keep a
-group's values in memory, which is what a benchmark report needs; for very large
-groups ``percentile_approx`` (a bounded sketch with partial aggregation) is used.
+All of these are grouped aggregates.  The benchmark report's exact percentiles
+rank values within their group across tasks (``exact_quantiles``) instead of
+keeping a group's values in one buffer; ``percentile_approx`` (a bounded sketch
+with partial aggregation) is the cheaper form where a rank error is acceptable.
 """
 
 from __future__ import annotations
@@ -13,11 +14,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from promptframe.functions.ordering import exact_quantiles
+
 
 def _secs(ts: str) -> Column:
     return F.unix_micros(F.col(ts)).cast("double") / 1e6
 
 
+def _join_on_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Left join on one key column where a null key matches a null key."""
+    r = right.withColumnRenamed(key, "_rk")
+    return left.join(r, left[key].eqNullSafe(r["_rk"]), "left").drop("_rk")
+
+
 def serving_report(log: DataFrame, by: str = "run_id") -> DataFrame:
     """Throughput and latency statistics of successful requests per run.
 
@@ -39,28 +48,37 @@ def serving_report(log: DataFrame, by: str = "run_id") -> DataFrame:
         F.sum("completion_tokens").alias("_out"),
         F.sum("latency_s").alias("_lat"),
         F.avg(ttft).alias("mean_ttft_ms"),
-        F.percentile(ttft, 0.5).alias("median_ttft_ms"),
         F.stddev_pop(ttft).alias("std_ttft_ms"),
-        F.percentile(ttft, 0.99).alias("p99_ttft_ms"),
         F.avg(tpot).alias("mean_tpot_ms"),
-        F.percentile(tpot, 0.5).alias("median_tpot_ms"),
         F.stddev_pop(tpot).alias("std_tpot_ms"),
-        F.percentile(tpot, 0.99).alias("p99_tpot_ms"),
         F.avg(e2e).alias("mean_e2e_ms"),
-        F.percentile(e2e, 0.5).alias("median_e2e_ms"),
         F.stddev_pop(e2e).alias("std_e2e_ms"),
-        F.percentile(e2e, 0.99).alias("p99_e2e_ms"),
     )
     gaps = ok.select(by, F.explode("itl_s").alias("gap")).withColumn("gap", F.col("gap") * 1000.0)
-    itl = gaps.groupBy(by).agg(
-        F.avg("gap").alias("mean_itl_ms"),
-        F.percentile("gap", 0.5).alias("median_itl_ms"),
-        F.percentile("gap", 0.95).alias("p95_itl_ms"),
-        F.percentile("gap", 0.99).alias("p99_itl_ms"),
-        F.max("gap").alias("max_itl_ms"),
-    )
+    itl = gaps.groupBy(by).agg(F.avg("gap").alias("mean_itl_ms"), F.max("gap").alias("max_itl_ms"))
+    # Percentiles of all four measures in one ranking pass over a long table.
+    measures = ok.select(
+        by,
+        F.explode(F.array(
+            F.struct(F.lit("ttft").alias("m"), ttft.alias("v")),
+            F.struct(F.lit("tpot").alias("m"), tpot.alias("v")),
+            F.struct(F.lit("e2e").alias("m"), e2e.alias("v")),
+        )).alias("_x"),
+    ).select(by, F.col("_x.m").alias("m"), F.col("_x.v").alias("v"))
+    long = measures.unionByName(gaps.select(by, F.lit("itl").alias("m"), F.col("gap").alias("v")))
+    quantiles = exact_quantiles(long, [by, "m"], "v", (0.5, 0.95, 0.99))
+    wanted = {
+        "median_ttft_ms": ("ttft", 0.5), "p99_ttft_ms": ("ttft", 0.99),
+        "median_tpot_ms": ("tpot", 0.5), "p99_tpot_ms": ("tpot", 0.99),
+        "median_itl_ms": ("itl", 0.5), "p95_itl_ms": ("itl", 0.95), "p99_itl_ms": ("itl", 0.99),
+        "median_e2e_ms": ("e2e", 0.5), "p99_e2e_ms": ("e2e", 0.99),
+    }
+    percentiles = quantiles.groupBy(by).agg(*[
+        F.max(F.when((F.col("m") == m) & (F.col("q") == q), F.col("v"))).alias(col) for col, (m, q) in wanted.items()
+    ])
+    main = _join_on_key(_join_on_key(main, percentiles, by), itl, by)
     dur = F.col("dur_s")
-    return main.join(itl, by, "left").select(
+    return main.select(
         by,
         "completed",
         F.try_divide(F.col("completed"), dur).alias("request_throughput"),
