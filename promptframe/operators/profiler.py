@@ -98,35 +98,29 @@ def profile_report(timed: DataFrame, rules: Sequence[tuple[str, str]] = DEFAULT_
     ``idle`` is the run's span (largest end - smallest start) minus the total
     exclusive time, floored at 0.  The intervals are read once: they are summed
     per (run, kernel) with partial aggregation, kernel names are categorised on
-    those sums, and the category and run rows are rolled up from them.
+    those sums, and one ``rollup`` gives both the (run, category) rows and the
+    per-run rows the total and idle lines come from.
     """
-    per_cat = (
-        _kernel_sums(timed)
-        .withColumn("category", F.coalesce(kernel_category("name", rules), F.lit("other")))
-        .groupBy("run", "category")
-        .agg(
-            F.sum("calls").alias("calls"),
-            F.sum("total_ns").alias("total_ns"),
-            F.sum("exclusive_ns").alias("exclusive_ns"),
-            F.min("_first").alias("_first"),
-            F.max("_last").alias("_last"),
-        )
-    )
-    per_run = per_cat.groupBy("run").agg(
+    sums = _kernel_sums(timed).withColumn("category", F.coalesce(kernel_category("name", rules), F.lit("other")))
+    rolled = sums.rollup("run", "category").agg(
         F.sum("calls").alias("calls"),
         F.sum("total_ns").alias("total_ns"),
         F.sum("exclusive_ns").alias("exclusive_ns"),
         (F.max("_last") - F.min("_first")).alias("_span"),
-    )
-    total = per_run.select("run", F.lit("total").alias("category"), "calls", "total_ns", "exclusive_ns")
-    idle = per_run.select(
-        "run",
-        F.lit("idle").alias("category"),
-        F.lit(0).cast("bigint").alias("calls"),
-        F.lit(None).cast("bigint").alias("total_ns"),
-        F.greatest(F.lit(0), F.col("_span") - F.col("exclusive_ns")).cast("bigint").alias("exclusive_ns"),
-    )
-    per_cat = per_cat.drop("_first", "_last")
-    return per_cat.unionByName(total).unionByName(idle).select(
-        "run", "category", F.col("calls").cast("bigint"), F.col("total_ns").cast("bigint"), F.col("exclusive_ns").cast("bigint")
+        F.grouping_id().alias("_g"),
+    ).where(F.col("_g") < 3)
+    def line(category: Column, calls: Column, total_ns: Column, exclusive_ns: Column) -> Column:
+        return F.struct(
+            category.alias("category"), calls.cast("bigint").alias("calls"),
+            total_ns.cast("bigint").alias("total_ns"), exclusive_ns.cast("bigint").alias("exclusive_ns"),
+        )
+
+    lines = F.when(
+        F.col("_g") == 0, F.array(line(F.col("category"), F.col("calls"), F.col("total_ns"), F.col("exclusive_ns")))
+    ).otherwise(F.array(
+        line(F.lit("total"), F.col("calls"), F.col("total_ns"), F.col("exclusive_ns")),
+        line(F.lit("idle"), F.lit(0), F.lit(None), F.greatest(F.lit(0), F.col("_span") - F.col("exclusive_ns"))),
+    ))
+    return rolled.select("run", F.explode(lines).alias("_l")).select(
+        "run", "_l.category", "_l.calls", "_l.total_ns", "_l.exclusive_ns"
     )
