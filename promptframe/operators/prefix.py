@@ -62,13 +62,13 @@ def longest_prefix_join(requests: DataFrame, corpus: DataFrame, block_size: int,
     """
     req_h = prefix_block_hashes(requests, block_size, ids)
     corpus_h = prefix_block_hashes(corpus, block_size, ids)
-    per_hash = corpus_h.groupBy("block_hash").agg(
-        F.count_distinct("rid").alias("owners"), F.min("rid").alias("some_rid")
-    )
-    # A hash matches for request r when another rid owns it: two or more owners,
-    # or one owner that is not r.
+    per_hash = corpus_h.groupBy("block_hash").agg(F.min("rid").alias("lo_rid"), F.max("rid").alias("hi_rid"))
+    # A hash matches for request r when another rid owns it: two or more owners
+    # (smallest and largest owner differ), or one owner that is not r.  Min and
+    # max aggregate partially on every task, unlike a distinct owner count,
+    # which would gather a popular prefix's owners in one task.
     hit = req_h.join(per_hash, "block_hash").where(
-        (F.col("owners") >= 2) | (F.col("some_rid") != F.col("rid"))
+        (F.col("lo_rid") != F.col("hi_rid")) | (F.col("lo_rid") != F.col("rid"))
     )
     best = hit.groupBy("rid").agg(F.max("depth").alias("matched_blocks"))
     base = requests.where(F.col(ids).isNotNull()).select("rid")
