@@ -124,3 +124,56 @@ def head_per_group(df: DataFrame, by: str, order: str, n: int) -> DataFrame:
     """
     w = Window.partitionBy(by).orderBy(order)
     return df.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+
+
+# Wording of document prompts: the document, then the question; documents
+# without questions get a summary request whose target is their first 1,024 characters.
+DOCUMENT_PROMPT_PREFIX = "Input: "
+DOCUMENT_QUESTION_JOIN = " Question: "
+SUMMARY_QUESTION = "Please summarize the input"
+SUMMARY_TARGET_CHARS = 1024
+
+
+def expand_document_questions(
+    docs: DataFrame, qa: DataFrame | None = None, shared_prefix: bool = False, multiturn: bool = True
+) -> DataFrame:
+    """Chat turns from long documents and their question / answer pairs.
+
+    ``docs``: ``doc_id``, ``text``.  ``qa``: ``doc_id``, ``q_idx`` (0-based order),
+    ``question``, ``answer``; ``None`` means no document has questions.  Output:
+    ``doc_id``, ``turn``, ``prompt``, ``target``.
+
+    The document goes before the first question, or before every question with
+    ``shared_prefix``; later questions are turns of their own when
+    ``multiturn`` (else dropped).  A document without questions (a left anti
+    join) gets one summary turn.  Only the turns that carry the document are
+    joined with it, so a document with many questions is not copied to each.
+    """
+    text = docs.select("doc_id", "text")
+
+    def with_document(question: Column) -> Column:
+        return F.concat(F.lit(DOCUMENT_PROMPT_PREFIX), F.col("text"), F.lit(DOCUMENT_QUESTION_JOIN), question)
+
+    summaries = text
+    parts = []
+    if qa is not None:
+        pairs = qa.select("doc_id", "q_idx", "question", "answer")
+        summaries = text.join(pairs.select("doc_id"), "doc_id", "left_anti")
+        carried = pairs if shared_prefix else pairs.where(F.col("q_idx") == 0)
+        parts.append(carried.join(text, "doc_id").select(
+            "doc_id", F.col("q_idx").cast("int").alias("turn"), with_document(F.col("question")).alias("prompt"),
+            F.col("answer").alias("target"),
+        ))
+        if multiturn and not shared_prefix:
+            parts.append(pairs.where(F.col("q_idx") > 0).select(
+                "doc_id", F.col("q_idx").cast("int").alias("turn"), F.col("question").alias("prompt"),
+                F.col("answer").alias("target"),
+            ))
+    parts.append(summaries.select(
+        "doc_id", F.lit(0).alias("turn"), with_document(F.lit(SUMMARY_QUESTION)).alias("prompt"),
+        F.substring("text", 1, SUMMARY_TARGET_CHARS).alias("target"),
+    ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

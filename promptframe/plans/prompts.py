@@ -64,3 +64,16 @@ HEAD_PER_GROUP_SQL = f"""
 select lang, rank::int as rank, item_id, question from
   (select *, row_number() over (partition by lang order by item_id) as rank from eval_items) where rank <= {HEAD_N}
 """
+
+
+def document_prompts_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A summary turn per document (the document table carries no questions)."""
+    return pr.expand_document_questions(table(spark, data_dir, "documents"))
+
+
+DOCUMENT_PROMPTS_SQL = f"""
+select doc_id, 0 as turn,
+  '{pr.DOCUMENT_PROMPT_PREFIX}' || text || '{pr.DOCUMENT_QUESTION_JOIN}{pr.SUMMARY_QUESTION}' as prompt,
+  substr(text, 1, {pr.SUMMARY_TARGET_CHARS}) as target
+from documents
+"""
