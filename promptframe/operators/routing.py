@@ -78,7 +78,7 @@ def expert_votes(routing: DataFrame, column_k0: str = "expert_logical_k0", colum
 def expert_heatmap(routing: DataFrame, n_experts: int = 64) -> DataFrame:
     """Token counts and per-layer shares for every layer (0..max) and expert (0..n-1)."""
     # Rows without a valid expert keep their layer (expert null), so the grid's
-    # top layer comes from this small aggregate instead of another pass.
+    # top layer comes from this small aggregate.
     experts = F.filter(F.array("expert_logical_k0", "expert_logical_k1"), lambda e: e.isNotNull() & (e >= 0))
     per_layer_expert = (
         routing.select("layer", F.explode_outer(experts).alias("expert"))
@@ -86,10 +86,11 @@ def expert_heatmap(routing: DataFrame, n_experts: int = 64) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("tokens"))
     )
     counts = per_layer_expert.where(F.col("expert").isNotNull())
-    top = per_layer_expert.select(F.max("layer")).scalar()
+    # The grid comes from the same aggregate in the same plan (not a scalar
+    # subquery), so the deduplicating shuffle under it runs once.
     grid = (
-        routing.sparkSession.range(1)
-        .select(F.explode(F.sequence(F.lit(0), F.coalesce(top, F.lit(-1)))).alias("layer"))
+        per_layer_expert.agg(F.max("layer").alias("_top"))
+        .select(F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_top"), F.lit(-1)))).alias("layer"))
         .where(F.col("layer") >= 0)
         .select(F.col("layer").cast("int"), F.explode(F.sequence(F.lit(0), F.lit(n_experts - 1))).alias("expert"))
     )
