@@ -56,7 +56,12 @@ SESSION_STATE_SCHEMA = T.StructType([
 
 
 class SessionTree:
-    """The requests an open session holds: rid -> parent, context, depth, children."""
+    """The requests an open session holds: rid -> parent, own text, offset, depth, children.
+
+    Nodes keep only their own input, not their full context, so a session's
+    state grows with the text it received rather than with the square of its
+    depth; a context is rebuilt by walking up to the root when it is emitted.
+    """
 
     def __init__(self, nodes: dict | None = None):
         self.nodes: dict[str, dict] = nodes or {}
@@ -76,6 +81,20 @@ class SessionTree:
             if node is not None:
                 stack.extend(node["children"])
 
+    def context(self, rid: str) -> str:
+        """Full context of a held request: each ancestor's cut and input, from the root down."""
+        chain = []
+        while rid is not None:
+            node = self.nodes[rid]
+            chain.append(node)
+            rid = node["parent"]
+        context = ""
+        for node in reversed(chain):
+            if node["parent"] is not None and node["offset"]:
+                context = context[: node["offset"]]
+            context += node["text"]
+        return context
+
     def add(self, rid: str, parent: str | None, text: str | None, offset: int | None, replace: bool):
         """Apply one request; returns (event, status, context, depth)."""
         text = text or ""
@@ -85,7 +104,7 @@ class SessionTree:
                 event = "replace"
             else:
                 event = "open" if not self.nodes else "root"
-            context, depth = text, 0
+            depth = 0
         else:
             node = self.nodes.get(parent)
             if node is None:
@@ -95,13 +114,11 @@ class SessionTree:
                 event = "replace"
             else:
                 event = "branch" if node["children"] else "append"
-            base = node["context"]
-            if offset is not None and offset > 0:
-                base = base[:offset]
-            context, depth = base + text, node["depth"] + 1
+            depth = node["depth"] + 1
             node["children"].append(rid)
-        self.nodes[rid] = {"parent": parent, "context": context, "depth": depth, "children": []}
-        return event, "ok", context, depth
+        cut = offset if parent is not None and offset is not None and offset > 0 else None
+        self.nodes[rid] = {"parent": parent, "text": text, "offset": cut, "depth": depth, "children": []}
+        return event, "ok", self.context(rid), depth
 
 
 def _close_row(session_id: str, idx: int, at_ms: int) -> dict:
