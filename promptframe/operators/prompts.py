@@ -177,3 +177,29 @@ def expand_document_questions(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def render_template(df: DataFrame, template: str, name: str = "prompt") -> DataFrame:
+    """Add ``name``: ``template`` with each ``{column}`` replaced by that column's value.
+
+    The template is split once into literal pieces and column references, so the
+    row work is a single ``concat`` in generated code.  ``{{`` and ``}}`` stand
+    for literal braces; a null value renders as an empty string.
+    """
+    import re
+
+    pieces = []
+    pos = 0
+    for m in re.finditer(r"\{\{|\}\}|\{(\w+)\}", template):
+        if m.start() > pos:
+            pieces.append(F.lit(template[pos:m.start()]))
+        if m.group(1) is None:
+            pieces.append(F.lit(m.group(0)[0]))
+        else:
+            if m.group(1) not in df.columns:
+                raise ValueError(f"template names unknown column {m.group(1)!r}")
+            pieces.append(F.coalesce(F.col(m.group(1)).cast("string"), F.lit("")))
+        pos = m.end()
+    if pos < len(template):
+        pieces.append(F.lit(template[pos:]))
+    return df.withColumn(name, F.concat(*pieces) if pieces else F.lit(""))

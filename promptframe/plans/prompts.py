@@ -77,3 +77,19 @@ select doc_id, 0 as turn,
   substr(text, 1, {pr.SUMMARY_TARGET_CHARS}) as target
 from documents
 """
+
+
+# Question / answer layout for free-form items (math and open questions).
+QA_TEMPLATE = "Question: {question}\nAnswer:"
+
+
+def render_qa_prompts_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Question / answer prompts of every math and open item."""
+    items = table(spark, data_dir, "eval_items").where(F.col("suite").isin("math", "open"))
+    return pr.render_template(items, QA_TEMPLATE).select("item_id", "prompt")
+
+
+RENDER_QA_PROMPTS_SQL = """
+select item_id, 'Question: ' || coalesce(question, '') || chr(10) || 'Answer:' as prompt
+from eval_items where suite in ('math', 'open')
+"""
