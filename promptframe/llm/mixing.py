@@ -26,7 +26,7 @@ SHARD_WORDS = 1_000_000
 MAX_SHARDS = 4096
 SHARD_BLOCKS = 256
 #: Documents that one stretch of a source's order should hold.
-STRETCH_ROWS = 4096
+STRETCH_ROWS = 1024
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:

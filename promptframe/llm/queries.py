@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promptframe.llm import exact_dedup, mixing, packing, simhash, toxicity
+from promptframe.llm import common, exact_dedup, mixing, packing, quality, simhash, substring_dedup, token_files, toxicity
 from promptframe.tables import table
 
 
@@ -54,3 +55,21 @@ def toxicity_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score and spans of every document; a fifth of them is held out from learning."""
     scores = toxicity.score_toxicity(table(spark, data_dir, "documents"), learn_toxicity(spark, data_dir))
     return scores.select("doc_id", (_remainder(5) == 0).alias("held_out"), "score", "predicted", "spans")
+
+
+def quality_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts, distances and verdict of every document."""
+    return quality.judge_quality(table(spark, data_dir, "documents"))
+
+
+def substring_dedup_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is left without the passages of earlier ones."""
+    left = substring_dedup.remove_repeats(table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_files_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, length and checksum of every document, from token files written and read again."""
+    folder = f"{common.shared_folder(spark)}/tokens-{uuid.uuid4().hex}"
+    token_files.write_token_files(table(spark, data_dir, "documents"), folder, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return token_files.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
