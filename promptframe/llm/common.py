@@ -45,3 +45,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is worked out once per row, however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]
+
+
+#: Ids that a session may send to every executor at once.
+BROADCAST_IDS = 1_000_000
+
+
+def without_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Rows of ``docs`` whose id is not in ``ids``.
+
+    A short list goes to the documents; a long one is joined by a shuffle.
+    """
+    listed = cut_lineage(ids.select(id_col).distinct())
+    return docs.join(F.broadcast(listed) if listed.count() <= BROADCAST_IDS else listed, id_col, "left_anti")

@@ -47,7 +47,7 @@ def byte_bpe_encoder(rank_file: str) -> Encoder:
     """Encoder for a byte-level vocabulary stored as token ranks; each worker loads it once."""
 
     def encode(text: str) -> np.ndarray:
-        return np.asarray(_encoding(rank_file).encode_ordinary(text), "<u4")
+        return _encoding(rank_file).encode_to_numpy(text, disallowed_special=())
 
     return encode
 

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promptframe.llm import common, exact_dedup, mixing, packing, quality, simhash, substring_dedup, token_files, toxicity
+from promptframe.llm import common, exact_dedup, html_text, language_id, mixing, packing, quality, simhash, substring_dedup, token_files, toxicity
 from promptframe.tables import table
 
 
@@ -47,8 +47,7 @@ def mixing_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_toxicity(spark: SparkSession, data_dir: str) -> toxicity.Tagger:
     """Tagger fitted on the labelled documents that are not held out."""
-    learnt = table(spark, data_dir, "labels").where(_remainder(5) != 0).select("doc_id", "toxic")
-    return toxicity.learn_tagger(table(spark, data_dir, "documents").select("doc_id", "text").join(learnt, "doc_id"))
+    return toxicity.learn_tagger(table(spark, data_dir, "documents"), table(spark, data_dir, "labels").where(_remainder(5) != 0))
 
 
 def toxicity_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +72,17 @@ def token_files_query(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{common.shared_folder(spark)}/tokens-{uuid.uuid4().hex}"
     token_files.write_token_files(table(spark, data_dir, "documents"), folder, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return token_files.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def language_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; a quarter of them is held out from learning."""
+    docs = table(spark, data_dir, "documents")
+    reader = language_id.learn_reader(docs.where(_remainder(4) != 2))
+    found = language_id.identify_language(docs, reader)
+    return found.select("doc_id", (_remainder(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def html_text_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    texts = html_text.extract_text(table(spark, data_dir, "pages"), html_text.train_labeller())
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))

@@ -30,7 +30,7 @@ ROUNDS = 3
 SLOTS = 1 << 18
 LEAST_COUNT = 4
 #: Words whose ids a worker keeps before it starts anew, and words tokenised in one call.
-TABLE_WORDS = 300_000
+TABLE_WORDS = 1_000_000
 CALL_WORDS = 2000
 #: A word of its own for every tokenizer used here; it marks where the ids of the next word begin.
 MARK = "\x1f"

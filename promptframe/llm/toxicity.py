@@ -174,16 +174,21 @@ def offending(chance: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.bincount(owner, np.where(chance >= 0.5, chance, 0), len(lengths))
 
 
-def learn_tagger(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", sample_documents: int = SAMPLE_DOCUMENTS) -> Tagger:
-    """Fit on a repeatable sample of labelled rows.
+def learn_tagger(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample_documents: int = SAMPLE_DOCUMENTS
+) -> Tagger:
+    """Fit on a repeatable sample of the documents that ``labels`` marks.
 
-    At most ``sample_documents`` of each label are used, with texts of up to
-    ``SAMPLE_CHARS`` characters; null texts and labels are left out.
+    At most ``sample_documents`` of each label are drawn, and texts of up to
+    ``SAMPLE_CHARS`` characters are used; null texts and labels are left out.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).where(F.char_length("text") <= SAMPLE_CHARS)
-    samples = [rows.where(F.col("toxic") == label).distinct().orderBy(F.xxhash64("text"), "text").limit(sample_documents).toPandas() for label in (0, 1)]
-    texts, labels = ([value for sample in samples for value in sample[name]] for name in ("text", "toxic"))
-    return fit_tagger(texts, labels)
+    marked = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("toxic"))
+    drawn = [marked.where(F.col("toxic") == label).orderBy(F.xxhash64("_id"), "_id").limit(sample_documents) for label in (0, 1)]
+    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).where(F.char_length("text") <= SAMPLE_CHARS)
+    # The sample's size is bounded, so it goes to the documents rather than they to it.
+    sample = rows.join(F.broadcast(drawn[0].union(drawn[1])), "_id").select("text", "toxic").toPandas()
+    sample = sample.drop_duplicates().sort_values(["text", "toxic"])
+    return fit_tagger(list(sample["text"]), list(sample["toxic"]))
 
 
 def _read(texts: list[str | None], tagger: Tagger) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
