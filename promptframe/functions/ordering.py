@@ -13,6 +13,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from promptframe.tables import cut_lineage
+
+
+def _sorted_parts(df: DataFrame, cols: Sequence[Column], partitions: int | None) -> DataFrame:
+    """Rows in ``cols`` order with their partition ``_part`` and place in it, ``_local``.
+
+    A range partitioning samples its input for the borders and may draw others when it
+    runs again, so the result is written once and every later step reads that copy.
+    """
+    n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    ordered = df.repartitionByRange(int(n), *cols).sortWithinPartitions(*cols)
+    # monotonically_increasing_id is (partition index << 33) + row index in the partition.
+    part = F.spark_partition_id()
+    local = F.monotonically_increasing_id() - part.cast("bigint") * (1 << 33)
+    return cut_lineage(ordered.withColumns({"_part": part, "_local": local}))
+
 
 def with_global_position(
     df: DataFrame, order: Sequence[Column | str], name: str = "pos", partitions: int | None = None
@@ -23,15 +39,7 @@ def with_global_position(
     be repeatable.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ordered = df.repartitionByRange(int(n), *cols).sortWithinPartitions(*cols)
-    # monotonically_increasing_id is (partition index << 33) + row index in the
-    # partition, so after the sort it yields the position within the partition
-    # without another shuffle.
-    tagged = (
-        ordered.withColumn("_part", F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id() - F.col("_part").cast("bigint") * (1 << 33))
-    )
+    tagged = _sorted_parts(df, cols, partitions)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
         "_offset",
@@ -59,12 +67,7 @@ def _ranked_pieces(
     partition boundary.  Its key columns are renamed ``_k0``, ``_k1``, ...
     """
     cols = [F.col(k) for k in keys] + [F.col(c) if isinstance(c, str) else c for c in order]
-    n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ordered = df.repartitionByRange(int(n), *cols).sortWithinPartitions(*cols)
-    tagged = (
-        ordered.withColumn("_part", F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id() - F.col("_part").cast("bigint") * (1 << 33))
-    )
+    tagged = _sorted_parts(df, cols, partitions)
     counted = tagged.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     pieces = counted.select(

@@ -186,11 +186,12 @@ def grade_predictions(gold: DataFrame, predictions: DataFrame) -> DataFrame:
 
 
 # Where a math answer is stated, tried in this order; the last occurrence of the
-# first pattern that matches is the answer.
+# first pattern that matches is the answer.  A phrase's answer ends with its closing
+# dollar sign, or with the sentence.
 MATH_ANSWER_PATTERNS = [
-    r"(?i)final answer is\s*:?\s*([^\n]+)",
+    r"(?i)final answer is\s*:?\s*(\$[^$\n]+\$|(?:[^\n.]|\.(?=\d))+)",
     r"\\boxed\{((?:[^{}]|\{[^{}]*\})*)\}",
-    r"(?i)the answer is\s*:?\s*([^\n]+)",
+    r"(?i)the answer is\s*:?\s*(\$[^$\n]+\$|(?:[^\n.]|\.(?=\d))+)",
     r"(?s)```output\n(.*?)```",
 ]
 NUMBER_PATTERN = r"-?[0-9][0-9,]*(?:\.[0-9]+)?"
@@ -267,7 +268,7 @@ def grade_open(rows: DataFrame, output: str = "output", golds: str = "golds") ->
 
     Candidates are the text after the last occurrence of each cue word (the
     shortest tails), or the whole output when no cue occurs, lower-cased and
-    stripped.  Correct when a candidate contains a gold string, or a number in a
+    stripped.  Correct when a candidate contains a gold string that is no number, or a number in a
     candidate, rounded to 2 places, equals a gold number.
     """
     text = F.lower(F.col(output))
@@ -286,6 +287,6 @@ def grade_open(rows: DataFrame, output: str = "output", golds: str = "golds") ->
         F.regexp_extract_all(F.regexp_replace(c, ",", ""), F.lit(r"(-?[0-9]+(?:\.[0-9]+)?)"), 1),
         lambda n: F.round(n.try_cast("double"), 2),
     )))
-    hit_text = F.exists(cands, lambda c: F.exists(gold_text, lambda g: (F.length(g) > 0) & c.contains(g)))
+    hit_text = F.exists(cands, lambda c: F.exists(gold_text, lambda g: (F.length(g) > 0) & g.try_cast("double").isNull() & c.contains(g)))
     hit_num = F.exists(nums, lambda n: F.array_contains(gold_num, n))
     return rows.withColumn("candidates", cands).withColumn("correct", F.coalesce(hit_text | hit_num, F.lit(False)))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,47 +11,32 @@ from promptframe.tables import cut_lineage
 def resolve_redirects(links: DataFrame) -> DataFrame:
     """Follow ``target_id`` pointers to a line that points nowhere.
 
-    Pointer doubling: every round each unresolved line jumps to its target's
-    target and adds the target's hop count, so a chain of length L resolves in
-    about log2(L) rounds, each one shuffle join.  After ceil(log2(N)) + 1 rounds
-    every acyclic chain has ended, so lines still pointing somewhere reach a cycle
-    and are excluded.  Each round is checkpointed to cut the lineage.
+    Pointer doubling: every round each open line jumps to its target's target and adds
+    the target's hop count, so a chain of length L ends in about log2(L) rounds.  Lines
+    that have ended are not moved again.  Lines still open once every chain of their
+    number must have ended reach a cycle and are left out, as are lines that lead to an
+    unknown line.
 
-    ``links``: ``line_id``, ``target_id`` (null for none) and ``value``.
+    ``links``: ``line_id``, ``target_id`` (null for none) and ``value`` (may be null).
     Output: ``line_id``, ``final_value`` and ``hops`` (pointers followed + 1).
     """
-    state = links.select(
-        "line_id",
-        F.col("target_id").alias("nxt"),
-        F.when(F.col("target_id").isNull(), F.col("value")).alias("final_value"),
-        F.when(F.col("target_id").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("dist"),
-    )
-    n = links.count()
-    rounds = int(math.ceil(math.log2(max(n, 2)))) + 1
-    state = cut_lineage(state)
-    for _ in range(rounds):
-        other = state.select(
-            F.col("line_id").alias("o_id"),
-            F.col("nxt").alias("o_nxt"),
-            F.col("final_value").alias("o_final"),
-            F.col("dist").alias("o_dist"),
-        )
-        joined = state.join(other, state["nxt"] == other["o_id"], "left")
-        pending = F.col("nxt").isNotNull()
-        target_known = F.col("o_id").isNotNull()
-        state = cut_lineage(
-            joined.select(
-                "line_id",
-                F.when(pending & target_known, F.col("o_nxt")).otherwise(
-                    F.when(pending, F.lit(None)).otherwise(F.col("nxt"))
-                ).cast(links.schema["target_id"].dataType).alias("nxt"),
-                F.when(pending & target_known, F.col("o_final")).otherwise(F.col("final_value")).alias("final_value"),
-                F.when(pending & target_known, F.col("dist") + F.col("o_dist")).otherwise(F.col("dist")).alias("dist"),
-            )
-        )
-    return state.where(F.col("nxt").isNull() & F.col("final_value").isNotNull()).select(
-        "line_id", "final_value", (F.col("dist") + 1).cast("int").alias("hops")
-    )
+    lines = cut_lineage(links.select("line_id", "target_id", "value"))
+    ended = lines.where("target_id is null").select("line_id", F.col("value").alias("final_value"), F.lit(1).alias("hops"))
+    still_open = lines.where("target_id is not null").select("line_id", F.col("target_id").alias("nxt"), F.lit(1).alias("dist"))
+    count = still_open.count()
+    for _ in range(count.bit_length() + 1):
+        if not count:
+            break
+        targets = ended.select(
+            F.col("line_id").alias("nxt"), F.lit(True).alias("end"), "final_value", F.lit(None).cast(lines.schema["target_id"].dataType).alias("further"), F.col("hops").alias("more")
+        ).unionByName(still_open.select(
+            F.col("line_id").alias("nxt"), F.lit(False).alias("end"), F.lit(None).cast(lines.schema["value"].dataType).alias("final_value"), F.col("nxt").alias("further"), F.col("dist").alias("more")
+        ))
+        moved = cut_lineage(still_open.join(targets, "nxt"))
+        ended = ended.unionByName(moved.where("end").select("line_id", "final_value", (F.col("dist") + F.col("more")).alias("hops")))
+        still_open = moved.where("not end").select("line_id", F.col("further").alias("nxt"), (F.col("dist") + F.col("more")).alias("dist"))
+        count = still_open.count()
+    return ended.select("line_id", "final_value", F.col("hops").cast("int").alias("hops"))
 
 
 def resolve_sessions(requests: DataFrame, outputs: DataFrame) -> DataFrame:

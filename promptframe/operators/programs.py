@@ -12,6 +12,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from promptframe.tables import cut_lineage
+
 
 def fork(states: DataFrame, suffixes: Sequence[str], state: str = "state") -> DataFrame:
     """Copy each state into ``len(suffixes)`` branches, each with its own suffix appended.
@@ -48,7 +50,11 @@ def gather(branches: DataFrame, key: Sequence[str], value: str = "value", branch
 
 
 def chain(states: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
-    """Run steps in order; each step sees the columns (transcript and results) so far."""
+    """Run steps in order; each step sees the columns (transcript and results) so far.
+
+    A step's result is written before the next one reads it, however often that one
+    does, so a step that asks a model asks once.
+    """
     for step in steps:
-        states = step(states)
+        states = cut_lineage(step(states))
     return states

@@ -126,12 +126,11 @@ def head_per_group(df: DataFrame, by: str, order: str, n: int) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
 
 
-# Wording of document prompts: the document, then the question; documents
-# without questions get a summary request whose target is their first 1,024 characters.
-DOCUMENT_PROMPT_PREFIX = "Input: "
-DOCUMENT_QUESTION_JOIN = " Question: "
-SUMMARY_QUESTION = "Please summarize the input"
-SUMMARY_TARGET_CHARS = 1024
+# What stands around a document and its question, and what is asked of a document that
+# comes without questions; its target is the document itself.
+DOCUMENT_PROMPT_PREFIX = "Document:\n"
+DOCUMENT_QUESTION_JOIN = "\n\nTask: "
+SUMMARY_QUESTION = "Give a summary of this document."
 
 
 def expand_document_questions(
@@ -171,7 +170,7 @@ def expand_document_questions(
             ))
     parts.append(summaries.select(
         "doc_id", F.lit(0).alias("turn"), with_document(F.lit(SUMMARY_QUESTION)).alias("prompt"),
-        F.substring("text", 1, SUMMARY_TARGET_CHARS).alias("target"),
+        F.col("text").alias("target"),
     ))
     out = parts[0]
     for p in parts[1:]:

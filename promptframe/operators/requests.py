@@ -191,7 +191,8 @@ def cluster_requests(requests: DataFrame, policy: str, partitions: int) -> DataF
     Adds ``partition`` and ``ord`` (0-based position within the partition).
     """
     if policy == "prefix":
-        part_key = [F.slice("input_ids", 1, 16).asc_nulls_last()]
+        no_ids = F.when(F.col("input_ids").isNull(), F.xxhash64("rid"))
+        part_key = [F.slice("input_ids", 1, 16).asc_nulls_last(), no_ids.asc_nulls_first()]
         order = [F.col("input_ids").asc_nulls_last(), F.col("rid")]
     elif policy == "arrival":
         part_key = order = [F.col("submitted_at").asc(), F.col("rid").asc()]
@@ -220,7 +221,7 @@ def rebase_trace(requests: DataFrame, slowdown: float = 1.0, ts: str = "submitte
 
 def _schema_has_format(node, banned: frozenset) -> bool:
     if isinstance(node, dict):
-        if node.get("format") in banned:
+        if isinstance(node.get("format"), str) and node["format"] in banned:
             return True
         return any(_schema_has_format(v, banned) for v in node.values())
     if isinstance(node, list):
@@ -235,7 +236,7 @@ def _keep_schema(text: str | None, banned: frozenset) -> bool:
         obj = json.loads(text)
     except ValueError:
         return False
-    if not isinstance(obj, dict) or obj.get("type") is None:
+    if not isinstance(obj, dict) or "type" not in obj:
         return False
     return not _schema_has_format(obj, banned)
 

@@ -69,10 +69,10 @@ def encode_ids(routing: DataFrame) -> DataFrame:
     return coded.select("rid", "rid_code").unionByName(absent)
 
 
-def expert_votes(routing: DataFrame, column_k0: str = "expert_logical_k0", column_k1: str = "expert_logical_k1") -> DataFrame:
-    """(layer, expert) pairs, one per valid (non-null, non-negative) top-2 expert id."""
+def expert_votes(routing: DataFrame, column_k0: str = "expert_logical_k0", column_k1: str = "expert_logical_k1", idle: bool = False) -> DataFrame:
+    """(layer, expert) pairs, one per valid (non-null, non-negative) top-2 expert id; with ``idle`` a null one where there is none."""
     experts = F.filter(F.array(F.col(column_k0), F.col(column_k1)), lambda e: e.isNotNull() & (e >= 0))
-    return routing.select("layer", F.explode(experts).alias("expert"))
+    return routing.select("layer", (F.explode_outer if idle else F.explode)(experts).alias("expert"))
 
 
 def expert_heatmap(routing: DataFrame, n_experts: int = 64) -> DataFrame:
@@ -105,9 +105,13 @@ def expert_heatmap(routing: DataFrame, n_experts: int = 64) -> DataFrame:
     )
 
 
-def physical_counts(routing: DataFrame) -> DataFrame:
-    """Token counts per (layer, physical expert id) over every row, repeats included."""
-    return expert_votes(routing).groupBy("layer", "expert").agg(F.count(F.lit(1)).alias("tokens"))
+def physical_counts(routing: DataFrame, idle: bool = False) -> DataFrame:
+    """Token counts per (layer, physical expert id) over every row, repeats included.
+
+    With ``idle``, a layer also has a row with a null expert and no tokens when some of
+    its tokens name no valid expert, so that a layer without any is not lost.
+    """
+    return expert_votes(routing, idle=idle).groupBy("layer", "expert").agg(F.count("expert").alias("tokens"))
 
 
 def logical_expert_counts(routing: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -141,7 +145,7 @@ def layer_balance(counts: DataFrame, devices: int = 8, n_experts: int = 64, by:
 
 def load_balance(routing: DataFrame, devices: int = 8, n_experts: int = 64) -> DataFrame:
     """Balance per layer, plus a row with layer null holding the mean over layers."""
-    per_layer = layer_balance(physical_counts(routing), devices, n_experts)
+    per_layer = layer_balance(physical_counts(routing, idle=True), devices, n_experts)
     overall = per_layer.agg(F.avg("balance").alias("balance")).select(F.lit(None).cast("int").alias("layer"), "balance")
     return per_layer.select(F.col("layer").cast("int"), "balance").unionByName(overall)
 

@@ -153,10 +153,6 @@ def stage_durations_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_sessions_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full context of every session request from its parent chain and the parents' outputs."""
-    from promptframe.tables import checkpoint_dir
-
-    if checkpoint_dir(spark) is None:
-        raise RuntimeError("resolve_sessions needs spark.checkpoint.dir on the session")
     reqs = table(spark, data_dir, "gen_requests").where(F.col("session_id").isNotNull()).select(
         "rid", "session_id", "parent_rid", "session_offset", "replace",
         F.coalesce(F.col("text"), F.array_join(F.col("input_ids").cast("array<string>"), " ")).alias("input"),

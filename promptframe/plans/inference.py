@@ -165,7 +165,7 @@ def chat_completion_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
     prompts = dl.render_chat(convs).select(
         F.col("conv_id").cast("string").alias("rid"), F.lit(0).alias("sample_idx"), "prompt"
     )
-    replies = inference.generate(prompts, BACKEND)
+    replies = cut_lineage(inference.generate(prompts, BACKEND))  # read twice below, asked for once
     split = extract.split_reasoning(replies)
     calls = extract.tagged_json_calls(split.where(F.col("text").isNotNull()), table(spark, data_dir, "tool_specs"))
     n_calls = calls.groupBy("rid", "sample_idx").agg(F.count(F.lit(1)).alias("tool_calls"))

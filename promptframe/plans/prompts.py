@@ -74,7 +74,7 @@ def document_prompts_query(spark: SparkSession, data_dir: str) -> DataFrame:
 DOCUMENT_PROMPTS_SQL = f"""
 select doc_id, 0 as turn,
   '{pr.DOCUMENT_PROMPT_PREFIX}' || text || '{pr.DOCUMENT_QUESTION_JOIN}{pr.SUMMARY_QUESTION}' as prompt,
-  substr(text, 1, {pr.SUMMARY_TARGET_CHARS}) as target
+  text as target
 from documents
 """
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -10,22 +12,22 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``, if any."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    return spark.sparkContext.getCheckpointDir()
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which all executors can read.
+
+    It comes from ``spark.checkpoint.dir``; only a session that names none, such as a
+    local test, gets a temporary one.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="promptframe-"))
+    return context.getCheckpointDir()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder so later stages do not recompute it.
+    """Write ``df`` to the shared folder and go on from there, so later stages do not recompute it.
 
-    Uses a reliable checkpoint, which survives the loss of an executor; the folder
-    must be set on the session (``spark.checkpoint.dir``).
+    The copy is reliable: it survives the loss of an executor.
     """
-    spark = df.sparkSession
-    folder = checkpoint_dir(spark)
-    if folder and not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
