@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptframe.llm import common, exact_dedup, mixing, queries, simhash, toxicity
-from promptframe.tables import table
+from promptframe.tables import shared_folder, table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -59,7 +59,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over ``documents``; each result is kept in the checkpoint folder."""
-    docs, folder = table(spark, data_dir, "documents"), f"{common.shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
+    docs, folder = table(spark, data_dir, "documents"), f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
         stage(spark, docs, data_dir).write.parquet(path)

@@ -15,7 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from promptframe.llm.common import cut_lineage, words
+from promptframe.llm.common import words
+from promptframe.tables import cut_lineage
 
 MAX_REPEATS = 3
 #: Weights of the sources in their order, repeating.

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promptframe.llm.common import SPACES, cut_lineage, let, words
+from promptframe.llm.common import SPACES, let, words
+from promptframe.tables import cut_lineage
 
 #: Commonest words of each language, the ones whose shares are compared.
 COMMON_WORDS = {

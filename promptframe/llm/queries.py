@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promptframe.llm import common, exact_dedup, html_text, language_id, mixing, packing, quality, simhash, substring_dedup, token_files, toxicity
-from promptframe.tables import table
+from promptframe.llm import exact_dedup, html_text, language_id, mixing, packing, quality, simhash, substring_dedup, token_files, toxicity
+from promptframe.tables import shared_folder, table
 
 
 def _remainder(divisor: int) -> Column:
@@ -69,7 +69,7 @@ def substring_dedup_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_files_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place, length and checksum of every document, from token files written and read again."""
-    folder = f"{common.shared_folder(spark)}/tokens-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/tokens-{uuid.uuid4().hex}"
     token_files.write_token_files(table(spark, data_dir, "documents"), folder, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return token_files.read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
