@@ -3,8 +3,10 @@ request stage timings."""
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 IMAGE_PLACEHOLDER = "<image>"
 
@@ -135,3 +137,26 @@ def stage_durations(log: DataFrame, by: str = "run_id") -> DataFrame:
         F.avg("decode_s").alias("mean_decode_s"),
         F.percentile_approx("decode_s", 0.5, 10000).alias("median_decode_s"),
     )
+
+
+def _join_overlapping(pieces: list[str]) -> str:
+    text = ""
+    for piece in pieces:
+        shared = next((n for n in range(min(len(text), len(piece)), 0, -1) if text.endswith(piece[:n])), 0)
+        text += piece[shared:]
+    return text
+
+
+@F.pandas_udf(StringType())
+def join_overlapping(pieces: pd.Series) -> pd.Series:
+    """Texts of arrays of pieces, each piece without its longest start that repeats the end of the text before it."""
+    return pieces.map(_join_overlapping)
+
+
+def merge_overlapping_chunks(chunks: DataFrame) -> DataFrame:
+    """One text per ``rid`` from its pieces (``seq``, ``text``), whose starts may repeat what came before.
+
+    The pieces of one response are joined in one row, so a row is as long as its response.
+    """
+    pieces = F.array_sort(F.collect_list(F.struct("seq", F.coalesce("text", F.lit("")).alias("text"))))
+    return chunks.groupBy("rid").agg(pieces.alias("_pieces")).select("rid", join_overlapping(F.transform("_pieces", lambda p: p["text"])).alias("text"))

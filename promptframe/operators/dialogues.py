@@ -8,7 +8,7 @@ dump rows, and a very long conversation never meets another one in a task.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -157,14 +157,30 @@ CHATML_TEMPLATE = {
 }
 
 
-def render_chat(conversations: DataFrame, template: Mapping = CHATML_TEMPLATE, continue_final: bool = False) -> DataFrame:
-    """One prompt per conversation from a role template.
-
-    Each turn renders as prefix + text + suffix, in turn order.  Without a system
-    turn, the template's default system text (if any) comes first.  Unless
-    ``continue_final``, the assistant generation prefix is appended; with it, a
-    final assistant turn is left open (its suffix is dropped).
-    """
+# Templates of chat models, and the pattern that a model's name must contain, in any
+# case; the first that fits is taken, the last one fits all.
+MODEL_TEMPLATES = [
+    ("vicuna", {
+        "roles": {"system": ("", " "), "user": ("USER:", " "), "assistant": ("ASSISTANT:", "</s>")},
+        "generation_prefix": "ASSISTANT:",
+    }),
+    ("mixtral.*instruct", {
+        "roles": {"system": ("[SYSTEM_PROMPT] ", " [/SYSTEM_PROMPT]"), "user": ("[INST] ", " [/INST]"), "assistant": ("", " </s><s>")},
+        "generation_prefix": "",
+    }),
+    ("llama-3.*instruct", {
+        "roles": {role: (f"<|start_header_id|>{role}<|end_header_id|>\n\n", "<|eot_id|>") for role in ("system", "user", "assistant")},
+        "generation_prefix": "<|start_header_id|>assistant<|end_header_id|>\n\n",
+    }),
+    ("", {
+        "roles": {"system": ("SYSTEM:", "\n"), "user": ("USER:", "\n"), "assistant": ("ASSISTANT:", "\n")},
+        "generation_prefix": "ASSISTANT:",
+    }),
+]
+
+
+def rendered(template: Mapping, continue_final: bool = False) -> Column:
+    """The prompt of a conversation's ``turns`` in a role template."""
     roles = template["roles"]
 
     def part(role: Column, which: int) -> Column:
@@ -190,6 +206,46 @@ def render_chat(conversations: DataFrame, template: Mapping = CHATML_TEMPLATE, c
         sys_prefix, sys_suffix = roles["system"]
         has_system = F.exists("turns", lambda t: t["role"] == "system")
         body = F.when(has_system, body).otherwise(F.concat(F.lit(sys_prefix + default + sys_suffix), body))
-    if not continue_final:
-        body = F.concat(body, F.lit(template["generation_prefix"]))
-    return conversations.select("conv_id", body.alias("prompt"))
+    return body if continue_final else F.concat(body, F.lit(template["generation_prefix"]))
+
+
+def render_chat(conversations: DataFrame, template: Mapping = CHATML_TEMPLATE, continue_final: bool = False) -> DataFrame:
+    """One prompt per conversation from a role template.
+
+    Each turn renders as prefix + text + suffix, in turn order.  Without a system
+    turn, the template's default system text (if any) comes first.  Unless
+    ``continue_final``, the assistant generation prefix is appended; with it, a
+    final assistant turn is left open (its suffix is dropped).
+    """
+    return conversations.select("conv_id", rendered(template, continue_final).alias("prompt"))
+
+
+def render_by_model(conversations: DataFrame, templates: Sequence[tuple[str, Mapping]] = MODEL_TEMPLATES) -> DataFrame:
+    """One prompt per conversation in the template that the name in ``model`` calls for."""
+    prompt = F.coalesce(*[
+        F.when(F.regexp_like(F.coalesce("model", F.lit("")), F.lit(f"(?is){pattern}")), rendered(template)) for pattern, template in templates
+    ])
+    return conversations.select("conv_id", "model", prompt.alias("prompt"))
+
+
+def transcript(turns: Column) -> Column:
+    """Turns written as role in capitals, colon, text and a line feed each."""
+    return F.array_join(F.transform(turns, lambda t: F.concat(F.upper(t["role"]), F.lit(":"), t["text"], F.lit("\n"))), "")
+
+
+def answer_records(conversations: DataFrame) -> DataFrame:
+    """Result record of every conversation that the assistant answered at least once.
+
+    ``answers`` are all its replies, ``output`` the last one and ``prompt`` the transcript
+    up to where that one begins; later turns are left out.
+    """
+    replies = F.filter("turns", lambda t: t["role"] == "assistant")
+    answered = conversations.withColumn("_replies", replies).where(F.size("_replies") > 0)
+    last = F.element_at("_replies", -1)
+    before = F.filter("turns", lambda t: t["turn"] < last["turn"])
+    return answered.select(
+        F.col("conv_id").alias("question_id"),
+        F.transform("_replies", lambda t: t["text"]).alias("answers"),
+        F.concat(transcript(before), F.lit("ASSISTANT:")).alias("prompt"),
+        last["text"].alias("output"),
+    )

@@ -140,3 +140,20 @@ def truncate_distributions(tokens: DataFrame, top_k: int = -1, top_p: float = 1.
     return kept.select(*keys, total.alias("_t"), F.explode("k").alias("x")).select(
         *keys, "x.token_id", (F.col("x.p") / F.col("_t")).alias("prob")
     )
+
+
+def label_probabilities(tokens: DataFrame, labels: list[int], label: str = "label") -> DataFrame:
+    """Probability of each label right after the prompt, raw and relative to the labels alone.
+
+    ``tokens``: ``rid`` and ``top``, the alternatives of the first position, whose field
+    ``label`` says what each one stands for.  The likeliest alternative of a label
+    counts.  A label that is not among them has ``prob`` 0; without any, ``share`` is null.
+    """
+    def best(k: int) -> Column:
+        return F.max(F.array_max(F.transform(F.filter("top", lambda t: t[label] == k), lambda t: t["logprob"])))
+
+    found = tokens.groupBy("rid").agg(*[best(k).alias(f"_{i}") for i, k in enumerate(labels)])
+    probs = [F.coalesce(F.exp(f"_{i}"), F.lit(0.0)) for i in range(len(labels))]
+    total = sum(probs[1:], probs[0])
+    rows = F.array(*[F.struct(F.lit(k).alias("label"), p.alias("prob"), F.try_divide(p, total).alias("share")) for k, p in zip(labels, probs)])
+    return found.select("rid", F.inline(rows))

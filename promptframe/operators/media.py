@@ -67,3 +67,24 @@ def plan_video_frames(manifest: DataFrame, total: str = "total_frames", fps: str
     frames = planned.select("*", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("frame"))
     index = F.bround(F.col("frame") * (F.col(total) - 1).cast("double") / (F.col("_n") - 1), 0).cast("int")
     return frames.withColumn("frame_index", index).withColumn("frame", F.col("frame").cast("int")).drop("_n")
+
+
+# Canvases (width, height) that a high-resolution image may be laid on.
+IMAGE_CANVASES = [(336, 672), (672, 336), (672, 672), (1008, 336), (336, 1008)]
+
+
+def plan_image_grids(manifest: DataFrame, canvases: list[tuple[int, int]] = IMAGE_CANVASES, height: str = "height", width: str = "width") -> DataFrame:
+    """The canvas that keeps most of each image's pixels, then the one that wastes least.
+
+    Adds ``grid_width`` and ``grid_height``; null for an image without a size.
+    """
+    h, w = F.col(height).cast("double"), F.col(width).cast("double")
+
+    def fit(i: int, canvas_w: int, canvas_h: int):
+        scale = F.least(F.lit(float(canvas_w)) / w, F.lit(float(canvas_h)) / h)
+        used = F.least(F.floor(w * scale) * F.floor(h * scale), (w * h).cast("bigint"))
+        return F.struct((-used).alias("kept"), (canvas_w * canvas_h - used).alias("wasted"), F.lit(i).alias("i"), F.lit(canvas_w).alias("w"), F.lit(canvas_h).alias("h"))
+
+    best = F.array_min(F.array(*[fit(i, *canvas) for i, canvas in enumerate(canvases)]))
+    planned = manifest.withColumn("_best", F.when(w.isNotNull() & h.isNotNull(), best))
+    return planned.withColumns({"grid_width": F.col("_best.w"), "grid_height": F.col("_best.h")}).drop("_best")

@@ -161,3 +161,25 @@ def resolve_sessions_query(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("text").alias("output")
     )
     return graphs.resolve_sessions(reqs, outs)
+
+
+def export_answer_records_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers of every finished conversation, with its transcript split into prompt and last output."""
+    return dl.answer_records(dl.usable_conversations(_dialogues(spark, data_dir)))
+
+
+EXPORT_ANSWER_RECORDS_SQL = f"""
+with u as (select conv_id, turns, list_filter(list_transform(turns, lambda t, i: case when t.role = 'assistant' then i end), lambda i: i is not null) as a
+           from ({USABLE_SQL}))
+select conv_id as question_id, list_transform(a, lambda i: turns[i].text) as answers,
+  coalesce(array_to_string(list_transform(turns[1:a[-1] - 1], lambda t: upper(t.role) || ':' || t.text || chr(10)), ''), '') || 'ASSISTANT:' as prompt,
+  turns[a[-1]].text as output
+from u where len(a) > 0
+"""
+
+
+def export_answer_records_job(spark: SparkSession, data_dir: str, out_dir: str, model: str) -> None:
+    """Write the records as JSON lines, naming the model that answered, and the transcripts as plain text."""
+    records = export_answer_records_query(spark, data_dir)
+    records.select("question_id", F.lit(model).alias("model"), "answers").write.json(f"{out_dir}/answers")
+    records.select(F.concat("prompt", "output").alias("value")).write.text(f"{out_dir}/transcripts")
