@@ -5,7 +5,8 @@ belongs to the backend.  A backend is a picklable object with batch methods:
 
 * ``generate(prompts, params) -> list[dict]`` with keys ``text``,
   ``finish_reason``, ``prompt_tokens``, ``completion_tokens``, ``cached_tokens``;
-* ``logprobs(texts) -> list[list[(token, logprob)]]`` (per-position scores);
+* ``logprobs(texts, top) -> list[list[(token, logprob, alternatives)]]`` (per-position
+  scores, with the ``top`` likeliest (token, logprob) pairs of the position);
 * ``embed(texts) -> list[list[float]]``;
 * ``score(pairs) -> list[float]`` for (query, document) pairs.
 
@@ -27,6 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from promptframe.functions.text import whitespace_tokens
+
 GENERATION_FIELDS = [
     T.StructField("text", T.StringType()),
     T.StructField("finish_reason", T.StringType()),
@@ -76,6 +79,8 @@ class HashBackend:
                 reply = json.dumps({"answer": words[0] if words else ""})
             elif p.get("regex") == "(yes|no)":
                 reply = "yes" if int(digest[0], 16) % 2 else "no"
+            elif p.get("regex") == "10|[1-9]":
+                reply = str(int(digest[:8], 16) % 10 + 1)
             out.append({
                 "text": reply,
                 "finish_reason": "length" if n < self.words else "stop",
@@ -85,11 +90,17 @@ class HashBackend:
             })
         return out
 
-    def logprobs(self, texts: Sequence[str]) -> list[list[tuple[str, float]]]:
+    def logprobs(self, texts: Sequence[str], top: int = 0) -> list[list[tuple[str, float, list[tuple[str, float]]]]]:
+        def score(text: str, i: int, token: str) -> float:
+            return -int(self._digest(text, i, token)[:4], 16) / 65536.0
+
         out = []
         for text in texts:
-            toks = (text or "").split()
-            out.append([(t, -int(self._digest(text, i, t)[:4], 16) / 65536.0) for i, t in enumerate(toks)])
+            positions = []
+            for i, token in enumerate((text or "").split()):
+                others = sorted(((w, score(text, i, w)) for w in {token, *_WORDS}), key=lambda a: (-a[1], a[0])) if top else []
+                positions.append((token, score(text, i, token), others[:top]))
+            out.append(positions)
         return out
 
     def embed(self, texts: Sequence[str], dim: int = 8) -> list[list[float]]:
@@ -170,27 +181,48 @@ def typed_result(results: DataFrame, kind: str = "kind") -> DataFrame:
     return results.withColumn("value", value).withColumn("accepted", value.isNotNull() & F.col("error").isNull())
 
 
-def _logprob_batches(backend, text_col: str, keep: Sequence[str], schema: pa.Schema):
+def _logprob_batches(backend, text_col: str, keep: Sequence[str], top: int, schema: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.to_pylist()
-            scores = backend.logprobs([r[text_col] for r in rows])
+            scores = backend.logprobs([r[text_col] for r in rows], top)
             out = {c: [r[c] for r in rows] for c in keep}
-            out["tokens"] = [[{"pos": i, "token": t, "logprob": lp} for i, (t, lp) in enumerate(s)] for s in scores]
+            out["tokens"] = [
+                [{"pos": i, "token": t, "logprob": lp, "top": [{"token": a, "logprob": x} for a, x in best]} for i, (t, lp, best) in enumerate(s)]
+                for s in scores
+            ]
             yield pa.RecordBatch.from_pydict(out, schema=schema)
 
     return run
 
 
-def token_logprobs(df: DataFrame, backend, text: str = "text", keep: Sequence[str] = ("rid",)) -> DataFrame:
-    """Per-position log-probabilities of each text, one row per position."""
+def token_logprobs(df: DataFrame, backend, text: str = "text", keep: Sequence[str] = ("rid",), top: int = 0) -> DataFrame:
+    """Per-position log-probabilities of each text, one row per position.
+
+    ``top`` likeliest alternatives of each position are in the column of that name.
+    """
+    alternative = T.StructType([T.StructField("token", T.StringType()), T.StructField("logprob", T.DoubleType())])
     token = T.StructType([
-        T.StructField("pos", T.IntegerType()), T.StructField("token", T.StringType()), T.StructField("logprob", T.DoubleType())
+        T.StructField("pos", T.IntegerType()), T.StructField("token", T.StringType()), T.StructField("logprob", T.DoubleType()),
+        T.StructField("top", T.ArrayType(alternative)),
     ])
     schema = _output_schema(df, keep, [T.StructField("tokens", T.ArrayType(token))])
-    run = _logprob_batches(backend, text, keep, to_arrow_schema(schema))
+    run = _logprob_batches(backend, text, keep, top, to_arrow_schema(schema))
     scored = df.select(*keep, text).mapInArrow(run, schema)
-    return scored.select(*keep, F.explode("tokens").alias("t")).select(*keep, "t.pos", "t.token", "t.logprob")
+    return scored.select(*keep, F.explode("tokens").alias("t")).select(*keep, "t.*")
+
+
+def continuation_logprobs(df: DataFrame, backend, prompt: str, continuation: str, keep: Sequence[str], top: int = 0) -> DataFrame:
+    """Log-probabilities of a continuation's tokens alone, scored after its prompt.
+
+    Where the continuation begins is the number of white-space separated tokens of the
+    prompt; a backend with another tokenizer gets its own count in ``n_prompt``.
+    """
+    if "n_prompt" not in df.columns:
+        df = df.withColumn("n_prompt", whitespace_tokens(prompt))
+    texts = df.withColumn("_text", F.concat_ws(" ", prompt, continuation))
+    scored = token_logprobs(texts, backend, "_text", keep=(*keep, "n_prompt"), top=top)
+    return scored.where(F.col("pos") >= F.col("n_prompt")).withColumn("pos", F.col("pos") - F.col("n_prompt")).drop("n_prompt")
 
 
 def _embed_batches(backend, text_col: str, keep: Sequence[str], schema: pa.Schema):

@@ -79,10 +79,17 @@ def generate_typed_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.typed_result(out.withColumn("kind", kind)).select("rid", "kind", "text", "value", "accepted", "error")
 
 
+# Alternatives reported for each scored position.
+TOP_ALTERNATIVES = 3
+
+
 def score_token_logprobs_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-position log-probabilities of every request text."""
-    reqs = table(spark, data_dir, "gen_requests").where(F.col("text").isNotNull())
-    return inference.token_logprobs(reqs, BACKEND, "text", keep=("rid",))
+    """Log-probabilities and top alternatives of the tokens of every request text and of its reply."""
+    reqs = table(spark, data_dir, "gen_requests").where(F.col("text").isNotNull()).select("rid", F.lit(0).alias("sample_idx"), F.col("text").alias("prompt"))
+    replies = inference.generate(reqs, BACKEND, keep=("rid", "prompt"))
+    texts = replies.select("rid", whitespace_tokens("prompt").alias("n_prompt"), F.concat_ws(" ", "prompt", "text").alias("text"))
+    scored = inference.token_logprobs(texts, BACKEND, "text", keep=("rid", "n_prompt"), top=TOP_ALTERNATIVES)
+    return scored.withColumn("is_output", F.col("pos") >= F.col("n_prompt")).drop("n_prompt")
 
 
 def _choice_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,19 +99,23 @@ def _choice_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_choice_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each option scored after its question; the option with the best mean log-probability wins."""
-    opts = _choice_options(spark, data_dir).withColumn("text", F.concat_ws(" ", "question", "option"))
-    scored = inference.token_logprobs(opts.withColumn("rid", F.col("item_id").cast("string")), BACKEND, "text",
-                                      keep=("rid", "item_id", "option_idx"))
-    return choose_mean_logprob(scored.select("rid", "option_idx", "pos", "logprob"))
+    options = _choice_options(spark, data_dir).withColumn("rid", F.col("item_id").cast("string"))
+    return choose_mean_logprob(inference.continuation_logprobs(options, BACKEND, "question", "option", keep=("rid", "option_idx")))
+
+
+# Verdicts on whether an option answers its question.
+LABELS = ["yes", "no"]
 
 
 def score_labels_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probability of each option after its question: raw and softmaxed over the options."""
-    opts = _choice_options(spark, data_dir)
-    scored = inference.score_pairs(opts, BACKEND, "question", "option", keep=("item_id", "option_idx"))
-    w = Window.partitionBy("item_id")
-    shifted = F.exp(F.col("score") - F.max("score").over(w))
-    return scored.withColumn("softmax", shifted / F.sum(shifted).over(w))
+    """Probability of each label right after a question and an option: raw, and as a share of all labels."""
+    asked = _choice_options(spark, data_dir).select(
+        "item_id", "option_idx", F.concat_ws(" ", "question", "option").alias("prompt"), F.explode(F.array(*map(F.lit, LABELS))).alias("label")
+    )
+    keep = ("item_id", "option_idx", "label")
+    first = inference.continuation_logprobs(asked, BACKEND, "prompt", "label", keep=keep).where(F.col("pos") == 0)
+    probs = first.select(*keep, F.exp("logprob").alias("prob"))
+    return probs.withColumn("share", F.col("prob") / F.sum("prob").over(Window.partitionBy("item_id", "option_idx")))
 
 
 def embed_texts_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,51 +123,37 @@ def embed_texts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.embed(table(spark, data_dir, "documents"), BACKEND, "text", keep=("doc_id",))
 
 
-CANDIDATE_BUCKETS = 50
-
-
-def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each benchmark query with the documents of its bucket: a bounded equi-join, not all pairs."""
-    queries = table(spark, data_dir, "benchmark").select(
-        F.col("item_id").alias("query_id"), F.col("text").alias("query"),
-        F.pmod(F.col("item_id"), F.lit(CANDIDATE_BUCKETS)).alias("bucket"),
-    )
-    docs = table(spark, data_dir, "documents").select(
-        "doc_id", F.col("text").alias("document"), F.pmod(F.col("doc_id"), F.lit(CANDIDATE_BUCKETS)).alias("bucket")
-    )
-    return queries.join(docs, "bucket").drop("bucket")
+def rerank_documents(queries: DataFrame, documents: DataFrame, candidates: DataFrame, backend=BACKEND) -> DataFrame:
+    """Candidate documents of each query ordered by backend score (ties by document id).
 
-
-def rerank_documents_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candidate documents of each query ordered by backend score (ties by document id)."""
-    pairs = _candidates(spark, data_dir).where(
-        (F.length(F.trim("query")) > 0) & (F.length(F.trim("document")) > 0)
-    )
-    scored = inference.score_pairs(pairs, BACKEND, "query", "document", keep=("query_id", "doc_id"))
+    ``candidates`` (``query_id``, ``doc_id``) says which pairs to score, as a search
+    would; ``queries`` has ``query_id`` and ``query``, ``documents`` ``doc_id`` and ``document``.
+    Pairs with a blank side are left out.
+    """
+    asked = queries.where(F.length(F.trim("query")) > 0)
+    given = documents.where(F.length(F.trim("document")) > 0)
+    pairs = candidates.select("query_id", "doc_id").join(asked, "query_id").join(given, "doc_id")
+    scored = inference.score_pairs(pairs, backend, "query", "document", keep=("query_id", "doc_id"))
     # The scores are checkpointed once, so ranking (which samples its input for
     # the range partitioning) does not call the backend a second time.
     ranked = with_group_position(cut_lineage(scored), ["query_id"], [F.col("score").desc(), F.col("doc_id")], "_pos")
     return ranked.withColumn("rank", (F.col("_pos") + 1).cast("int")).drop("_pos")
 
 
-PASSAGES = 3
-
+def answer_over_documents(queries: DataFrame, documents: DataFrame, candidates: DataFrame, passages: int = 3, backend=BACKEND) -> DataFrame:
+    """Each question answered from its first ``passages`` candidates, concatenated in order.
 
-def answer_over_documents_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each question answered from its first three passages, concatenated in order."""
-    cands = _candidates(spark, data_dir)
-    first = cands.withColumn("_r", F.row_number().over(Window.partitionBy("query_id").orderBy("doc_id"))).where(
-        F.col("_r") <= PASSAGES
-    )
-    context = first.groupBy("query_id", "query").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("doc_id", "document"))), lambda x: x["document"]),
-                     "\n\n").alias("context")
-    )
-    prompts = context.select(
+    The passages are chosen by id before any text is joined to them.
+    """
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy("doc_id"))
+    first = candidates.select("query_id", "doc_id").withColumn("_place", place).where(F.col("_place") <= passages)
+    texts = F.array_sort(F.collect_list(F.struct("_place", "document")))
+    context = first.join(documents, "doc_id").groupBy("query_id").agg(F.array_join(F.transform(texts, lambda x: x["document"]), "\n\n").alias("context"))
+    prompts = context.join(queries, "query_id").select(
         F.col("query_id").cast("string").alias("rid"), F.lit(0).alias("sample_idx"),
         F.concat(F.col("context"), F.lit("\n\nQuestion: "), F.col("query"), F.lit("\nAnswer:")).alias("prompt"),
     )
-    return inference.generate(prompts, BACKEND)
+    return inference.generate(prompts, backend)
 
 
 def chat_completion_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,35 +198,51 @@ def chain_steps_query(spark: SparkSession, data_dir: str) -> DataFrame:
 RUBRIC = ["clarity", "accuracy", "completeness"]
 
 
+def judge_documents(docs: DataFrame, backend=BACKEND) -> DataFrame:
+    """One judgement per document and rubric dimension, then an overall score from 1 to 10.
+
+    The backend gives the score after reading the judgements; ``overall`` is null where
+    it answers anything else.
+    """
+    forked = programs.fork(docs.select("doc_id", F.col("text").alias("state")), [f"\nJudge the {d} of this text." for d in RUBRIC])
+    asked = forked.select("doc_id", "branch", F.col("branch").alias("sample_idx"), F.col("state").alias("prompt"))
+    judged = inference.generate(asked, backend, keep=("doc_id", "branch"))
+    gathered = programs.gather(judged, ["doc_id"], "text", "branch")
+    prompt = F.concat(F.array_join("values", "\n", ""), F.lit("\nOverall score from 1 to 10:"))
+    scoring = gathered.withColumns({"prompt": prompt, "regex": F.lit("10|[1-9]"), "sample_idx": F.lit(0)})
+    scored = inference.generate(scoring, backend, keep=("doc_id", "values", "regex")).withColumn("kind", F.lit("regex"))
+    return inference.typed_result(scored).select("doc_id", "values", F.col("value").cast("int").alias("overall"), "error")
+
+
 def judge_documents_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One judgement per document and rubric dimension, then an overall 1-10 score."""
-    docs = table(spark, data_dir, "documents").select(F.col("doc_id"), F.substring("text", 1, 1 << 30).alias("state"))
-    forked = programs.fork(docs, [f"\nJudge the {d} of this text." for d in RUBRIC])
-    asked = forked.select(
-        F.col("doc_id").cast("string").alias("rid"), F.col("branch").alias("sample_idx"), "doc_id", "branch",
-        F.col("state").alias("prompt"),
-    )
-    judged = inference.generate(asked, BACKEND, keep=("rid", "sample_idx"))
-    joined = judged.join(asked.select("rid", "sample_idx", "doc_id", "branch"), ["rid", "sample_idx"])
-    gathered = programs.gather(joined, ["doc_id"], "text", "branch")
-    digest = F.conv(F.substring(sha256_hex("joined"), 1, 8), 16, 10).cast("bigint")
-    return gathered.withColumn("overall", (F.pmod(digest, F.lit(10)) + 1).cast("int"))
-
-
-def branch_search_query(spark: SparkSession, data_dir: str, width: int = 2) -> DataFrame:
-    """Plan and solve with fan-out at each stage, then a majority vote over the leaves."""
-    items = table(spark, data_dir, "eval_items").select("item_id", F.col("question").alias("state"))
-    stage1 = programs.fork(items, [f"\nPlan {i + 1}:" for i in range(width)]).drop("branch")
-    stage2 = programs.fork(stage1, [f"\nSolve {i + 1}:" for i in range(width)])
-    leaves = stage2.select(
-        F.col("item_id").cast("string").alias("rid"),
-        F.aggregate("branch_path", F.lit(0), lambda acc, b: acc * width + b).alias("sample_idx"),
-        "item_id", F.col("state").alias("prompt"),
-    )
-    answers = inference.generate(leaves, BACKEND).withColumn(
-        "answer", F.coalesce(F.element_at(F.split("text", " "), 1), F.lit("invalid"))
-    ).withColumn("item_id", F.col("rid").cast("bigint"))
-    return evaluate.majority_vote(answers, ["item_id"], order="sample_idx")
+    """Every document judged on each dimension and scored overall."""
+    return judge_documents(table(spark, data_dir, "documents"))
+
+
+# What is asked at each stage of a branching search.
+SEARCH_STAGES = ["Plan", "Solve", "Reflect", "Answer"]
+
+
+def branch_search(items: DataFrame, width: int = 2, backend=BACKEND) -> DataFrame:
+    """Plan, solve, reflect and answer in ``width`` branches at every stage, then vote over the last replies.
+
+    ``items``: ``item_id`` and ``state``.  Each branch sees all replies on its way, so a
+    solution reads its plan.  A failed or empty reply counts as ``invalid``.
+    """
+    states = items.select("item_id", "state")
+    for stage in SEARCH_STAGES:
+        branches = programs.fork(states, [f"\n{stage} {i + 1}:" for i in range(width)])
+        asked = branches.withColumns({"prompt": F.col("state"), "sample_idx": F.col("branch")})
+        replies = inference.generate(asked, backend, keep=("item_id", "state", "branch_path"))
+        states = replies.select("item_id", "branch_path", F.concat_ws(" ", "state", "text").alias("state"), F.col("text").alias("reply"))
+    leaf = F.aggregate("branch_path", F.lit(0), lambda path, branch: path * width + branch)
+    answer = F.coalesce(F.nullif(F.split("reply", " ")[0], F.lit("")), F.lit("invalid"))
+    return evaluate.majority_vote(states.select("item_id", leaf.alias("leaf"), answer.alias("answer")), ["item_id"], order="leaf")
+
+
+def branch_search_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer that most branches reach for every evaluation question."""
+    return branch_search(table(spark, data_dir, "eval_items").select("item_id", F.col("question").alias("state")))
 
 
 def replay_agent_steps_query(spark: SparkSession, data_dir: str) -> DataFrame:
