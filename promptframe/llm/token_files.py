@@ -14,6 +14,7 @@ document in ids) say what they hold, ``rules`` are pairs of symbols, round by ro
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,7 +32,11 @@ SLOTS = 1 << 18
 LEAST_COUNT = 4
 #: Words whose ids a worker keeps before it starts anew, and words tokenised in one call.
 TABLE_WORDS = 1_000_000
-CALL_WORDS = 2000
+CALL_WORDS = 100
+#: Words of these characters are normalised by lower-casing alone, and each character is one byte.
+PLAIN = re.compile(r"[!-~]+")
+#: Where the tokenizer cuts a plain word; parts are tokenised on their own.
+PLAIN_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 #: A word of its own for every tokenizer used here; it marks where the ids of the next word begin.
 MARK = "\x1f"
 
@@ -39,7 +44,8 @@ MARK = "\x1f"
 class WordEncoder:
     """Ids of texts for a tokenizer that drops white space, so that equal words have equal ids.
 
-    Words are tokenised once and looked up afterwards.
+    Words are tokenised once and looked up afterwards.  So are the parts of plain words,
+    which differ far less than the words do with their capitals and punctuation.
     """
 
     def __init__(self, path: str) -> None:
@@ -48,15 +54,25 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.table: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+
+    def _plain(self, word: str) -> bytes:
+        parts = PLAIN_PARTS.findall(word.lower())
+        for part in parts:
+            if part not in self.parts:
+                self.parts[part] = np.array([t.id for t in self.tokenizer.model.tokenize(part)], "<u4").tobytes()
+        return b"".join([self.parts[part] for part in parts])
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def learn(self, words: list[str]) -> None:
         mark = self._ids([MARK])[0]
-        plain = [w for w in words if MARK not in w]
-        for i in range(0, len(plain), CALL_WORDS):
-            own = plain[i : i + CALL_WORDS]
+        self.table.update((w, self._plain(w)) for w in words if PLAIN.fullmatch(w))
+        words = [w for w in words if w not in self.table]
+        unmarked = [w for w in words if MARK not in w]
+        for i in range(0, len(unmarked), CALL_WORDS):
+            own = unmarked[i : i + CALL_WORDS]
             ids = self._ids([f" {MARK} ".join(own)])[0]
             borders = np.flatnonzero(ids == mark[0])
             if len(mark) != 1 or len(borders) != len(own) - 1:
@@ -72,6 +88,7 @@ class WordEncoder:
         split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.table) > TABLE_WORDS:
             self.table.clear()
+            self.parts.clear()
         self.learn(list(set().union(*split).difference(self.table)))
         return [b"".join(map(self.table.__getitem__, words)) for words in split]
 
