@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from promptframe.functions.ordering import with_global_position
 from promptframe.operators import evaluate, extract, graphs, requests, routing
 from promptframe.sources import files
-from promptframe.streaming import jobs
+from promptframe.streaming import responses
 
 
 def test_global_positions_have_no_gap_on_sampled_input(spark):
@@ -117,7 +117,7 @@ class _State:
 
 def test_response_waits_from_its_newest_chunk_on():
     # Made up for the test: a response whose chunks come in two batches with a gap between.
-    step, state = jobs.assemble_state_fn(1000), _State(0)
+    step, state = responses.response_state_fn(responses.read_whole, 1000), _State(0)
     chunk = lambda seq, text, end, at: pd.DataFrame({"seq": [seq], "text": [text], "finished": [end], "mode": ["delta"], "ts": [pd.Timestamp(at, unit="ms")]})
     assert list(step(("r",), iter([chunk(0, "he", False, 5_000_000)]), state)) == []
     assert state.timeout == 5_001_000
