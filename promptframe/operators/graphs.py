@@ -1,4 +1,4 @@
-"""Pointer chains and session trees as iterated self-joins."""
+"""Pointer chains as iterated self-joins."""
 
 from __future__ import annotations
 
@@ -37,50 +37,3 @@ def resolve_redirects(links: DataFrame) -> DataFrame:
         still_open = moved.where("not end").select("line_id", F.col("further").alias("nxt"), (F.col("dist") + F.col("more")).alias("dist"))
         count = still_open.count()
     return ended.select("line_id", "final_value", F.col("hops").cast("int").alias("hops"))
-
-
-def resolve_sessions(requests: DataFrame, outputs: DataFrame) -> DataFrame:
-    """Full context of each request in a session tree, resolved level by level.
-
-    ``requests``: ``rid``, ``session_id``, ``parent_rid``, ``session_offset``,
-    ``replace`` and ``input`` (the request's own text).  ``outputs``: ``rid`` and
-    ``output`` (the parent's reply).  A root (no parent) has its own input as
-    context; a child gets its parent's context plus the parent's output, cut to
-    the first ``session_offset`` characters when the offset is positive (0 means
-    append), then its own input.  Each round is one join of the pending requests
-    with the requests resolved in the round before, checkpointed, so a session
-    tree of depth d takes d rounds, and the loop runs until a round resolves
-    nothing, however deep the trees are.  Requests whose parent is unknown, or
-    sits in another session, end as ``aborted``.  ``replace`` is reported: it drops the
-    parent's earlier branches, or the whole session when no parent is named.
-    """
-    reqs = requests.select("rid", "session_id", "parent_rid", "session_offset", "replace", "input")
-    replies = outputs.select(F.col("rid").alias("p_rid"), F.col("output").alias("p_output"))
-    frontier = cut_lineage(
-        reqs.where(F.col("parent_rid").isNull()).select(
-            "rid", "session_id", F.col("input").alias("context"), F.lit(0).alias("depth")
-        )
-    )
-    resolved = frontier
-    pending = cut_lineage(reqs.where(F.col("parent_rid").isNotNull()))
-    while not frontier.isEmpty():
-        parents = frontier.select(
-            F.col("rid").alias("p_rid"), F.col("session_id").alias("p_session"), F.col("context").alias("p_context"),
-            F.col("depth").alias("p_depth"),
-        ).join(replies, "p_rid", "left")
-        linked = pending.join(parents, (pending["parent_rid"] == parents["p_rid"]) & (pending["session_id"] == parents["p_session"]))
-        base = F.concat(F.col("p_context"), F.coalesce(F.col("p_output"), F.lit("")))
-        cut = F.when(F.coalesce(F.col("session_offset"), F.lit(0)) > 0, F.substring(base, F.lit(1), F.col("session_offset"))).otherwise(base)
-        frontier = cut_lineage(linked.select(
-            "rid", "session_id", F.concat(cut, F.coalesce(F.col("input"), F.lit(""))).alias("context"),
-            (F.col("p_depth") + 1).alias("depth"),
-        ))
-        resolved = resolved.unionByName(frontier)
-        pending = cut_lineage(pending.join(frontier.select("rid"), "rid", "left_anti"))
-    done = resolved.withColumn("status", F.lit("ok"))
-    aborted = pending.select(
-        "rid", "session_id", F.lit(None).cast("string").alias("context"), F.lit(None).cast("int").alias("depth"),
-        F.lit("aborted").alias("status"),
-    )
-    flags = reqs.select("rid", F.coalesce(F.col("replace"), F.lit(False)).alias("replace"))
-    return done.unionByName(aborted).join(flags, "rid", "left")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from promptframe.operators import content, graphs
+from promptframe.operators import content
 from promptframe.operators import dialogues as dl
 from promptframe.sources.files import DIALOGUE_SCHEMA
 from promptframe.tables import table
@@ -151,18 +151,6 @@ def stage_durations_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.stage_durations(table(spark, data_dir, "request_log"))
 
 
-def resolve_sessions_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full context of every session request from its parent chain and the parents' outputs."""
-    reqs = table(spark, data_dir, "gen_requests").where(F.col("session_id").isNotNull()).select(
-        "rid", "session_id", "parent_rid", "session_offset", "replace",
-        F.coalesce(F.col("text"), F.array_join(F.col("input_ids").cast("array<string>"), " ")).alias("input"),
-    )
-    outs = table(spark, data_dir, "gen_outputs").where(F.col("sample_idx") == 0).groupBy("rid").agg(
-        F.min("text").alias("output")
-    )
-    return graphs.resolve_sessions(reqs, outs)
-
-
 def export_answer_records_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers of every finished conversation, with its transcript split into prompt and last output."""
     return dl.answer_records(dl.usable_conversations(_dialogues(spark, data_dir)))
