@@ -217,6 +217,14 @@ def test_token_files(spark, docs, rows, none, scratch_dir):
     assert token_files.read_token_files(spark, f"{scratch_dir}/empty").count() == 0
 
 
+def test_words_in_parts_have_the_ids_of_whole_texts():
+    # Made up for the test: contractions, digits, marks, control characters and capitals of several scripts.
+    texts = ["it's I'M they'll 'Tis 'stop'd x'S'T'Re ''s", "~!@#'s$%'LL 123abc4 <|endoftext|>x</w>", "a\x1fb \x1f c\x01\x7f\tcd\x0be", "İstanbul ΣΑΣ ΟΔΟΣ ﬁ é É's", ""]
+    encoder = token_files.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(raw, "<u4").tolist() for raw in encoder.encode(texts)] == [e.ids for e in whole]
+
+
 def test_language_of_held_out_texts(spark):
     # Made-up text: each language draws on syllables of its own and some shared ones.
     rng = random.Random(1)
