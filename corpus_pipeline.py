@@ -2,7 +2,8 @@
 
 ``STAGES`` names the steps in their order.  Each takes the documents that the step
 before it left and returns the columns of ``documents``, but for the last, which
-returns the packed pieces.  ``run`` writes every step as Parquet and goes on from
+returns the packed pieces.  Rows are told apart by numbers of their own, so ids may
+repeat or be null.  ``run`` writes every step as Parquet and goes on from
 the written table, so a lost executor repeats a part of one step at most.
 """
 
@@ -26,19 +27,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return common.without_ids(docs.select(COLUMNS), exact_dedup.group_copies(docs).where("not kept"))
+    """One document of each group of equal texts: the one with the largest id."""
+    rows = common.numbered_rows(docs.select(COLUMNS))
+    copies = exact_dedup.group_copies(rows, id_col="row_id").where("group_size > 1")
+    groups = copies.select(F.col("doc_id").alias("row_id"), F.col("keep_id").alias("group"))
+    return common.one_of_each(rows, groups, F.max(F.struct("doc_id", "row_id")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    return common.without_ids(docs.select(COLUMNS), simhash.group_near_copies(docs).where("doc_id <> component_id"))
+    """One document of each group of near copies: the one with the smallest id, a null id last."""
+    rows = common.numbered_rows(docs.select(COLUMNS))
+    groups = simhash.group_near_copies(rows, id_col="row_id").select(F.col("doc_id").alias("row_id"), F.col("component_id").alias("group"))
+    return common.one_of_each(rows, groups, F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them, in the order of its shards."""
-    taken, _ = mixing.mix_sources(docs)
-    return mixing.take_texts(docs.select(COLUMNS), taken).select(
+    rows = common.numbered_rows(docs.select(COLUMNS))
+    taken, _ = mixing.mix_sources(rows, row_col="row_id")
+    return mixing.take_texts(rows, taken, row_col="row_id").select(
         "doc_id", "text", "lang", "source", F.char_length("text").cast("long").alias("n_chars")
     )
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promptframe.tables import cut_lineage
+from promptframe.tables import cut_lineage, shared_folder
 
 #: A run of the six ASCII white-space characters; words are what lies between.
 SPACES = r"[\x20\x09-\x0D]+"
@@ -41,3 +42,26 @@ def without_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> Data
     """
     listed = cut_lineage(ids.select(id_col).distinct())
     return docs.join(F.broadcast(listed) if listed.count() <= BROADCAST_IDS else listed, id_col, "left_anti")
+
+
+def numbered_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_id``, a number that no two rows share.
+
+    The rows are written with their numbers to the shared folder, so every later read
+    finds the same ones.
+    """
+    path = f"{shared_folder(docs.sparkSession)}/rows-{uuid.uuid4().hex}"
+    docs.withColumn("row_id", F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def one_of_each(rows: DataFrame, groups: DataFrame, best: Column) -> DataFrame:
+    """Numbered rows without all but one row of each group.
+
+    ``groups`` has ``row_id`` and ``group``; rows that it does not list stay.  ``best``
+    aggregates a group's ``doc_id`` and ``row_id`` to a struct with the ``row_id`` that
+    stays.
+    """
+    members = cut_lineage(groups.join(rows.select("row_id", "doc_id"), "row_id"))
+    chosen = members.groupBy("group").agg(best.alias("best")).select("best.row_id")
+    return without_ids(rows, members.join(chosen, "row_id", "left_anti"), "row_id").drop("row_id")

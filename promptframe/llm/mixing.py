@@ -127,22 +127,24 @@ def deal_blocks(quotas: DataFrame, levels: int) -> DataFrame:
     return dealt.withColumn("first_block", F.coalesce(F.sum("blocks").over(before), F.lit(0)))
 
 
-def _streams(sized: DataFrame, sources: DataFrame, rows: int) -> DataFrame:
+def _streams(sized: DataFrame, sources: DataFrame, rows: int, keys: list[str]) -> DataFrame:
     """``at``: words of its source before each document, in a repeatable random order.
 
     The order goes by stretches of a few thousand documents, so that a source with a
-    third of all rows is summed in many tasks.
+    third of all rows is summed in many tasks.  ``keys`` names the id and, if there is one,
+    the column that tells rows with the same id apart; it also places rows without an id.
     """
+    unnamed = [F.when(F.col("doc_id").isNull(), F.col(k)) for k in keys[1:]]
     placed = sized.join(sources.select("source", "source_no", "source_size", "target"), sized.source.eqNullSafe(sources.source)).select(
-        "doc_id", "size", "source_no", "source_size", "target", F.xxhash64(F.lit(SEED), "doc_id").alias("draw")
+        *keys, "size", "source_no", "source_size", "target", F.xxhash64(F.lit(SEED), "doc_id", *unnamed).alias("draw")
     ).withColumn("stretch", F.pmod("draw", F.lit(rows // STRETCH_ROWS + 1)))
     earlier = Window.partitionBy("source_no").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     stretches = placed.groupBy("source_no", "stretch").agg(F.sum("size").alias("words")).select(
         "source_no", "stretch", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("base")
     )
-    within = Window.partitionBy("source_no", "stretch").orderBy("draw", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source_no", "stretch").orderBy("draw", "doc_id", "size", *keys[1:]).rowsBetween(Window.unboundedPreceding, -1)
     return placed.withColumn("inner", F.coalesce(F.sum("size").over(within), F.lit(0))).join(stretches, ["source_no", "stretch"]).select(
-        "doc_id", "size", "source_no", "source_size", "target", (F.col("base") + F.col("inner")).alias("at")
+        *keys, "size", "source_no", "source_size", "target", (F.col("base") + F.col("inner")).alias("at")
     )
 
 
@@ -154,6 +156,7 @@ def mix_sources(
     weights: tuple[int, ...] = WEIGHTS,
     max_repeats: int = MAX_REPEATS,
     shard_words: int = SHARD_WORDS,
+    row_col: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """What the mix takes from every document, and the targets it follows.
 
@@ -163,11 +166,13 @@ def mix_sources(
     of a block range are cut.  The second frame has ``doc_id``, ``size``, ``source_size``
     and ``target`` for every input row.  A null or blank text has size 0 and is never
     taken; a null source is a source of its own.  Rows that repeat an id are mixed each
-    on its own and share that id in the result.  Other columns are not carried.
+    on its own and share that id in the result; ``row_col`` names a column that tells them
+    apart, which the first frame then has as ``row_id``.  Other columns are not carried.
     """
+    keys = ["doc_id", "row_id"] if row_col else ["doc_id"]
     sized = cut_lineage(
         docs.select(
-            F.col(id_col).alias("doc_id"),
+            *(F.col(c).alias(k) for k, c in zip(keys, (id_col, row_col))),
             F.col(source_col).alias("source"),
             F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
         )
@@ -176,7 +181,7 @@ def mix_sources(
     rows, total = sized.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
     levels = max(0, math.ceil(math.log2(min(MAX_SHARDS, max(1, total / shard_words)))))
     block_words = max(1, total // (SHARD_BLOCKS << levels))
-    streams = _streams(sized, sources, rows)
+    streams = _streams(sized, sources, rows, keys)
 
     ends = sources.select("source_no", F.round("target").cast("long").alias("end"))
     quotas = ends.select("source_no", F.ceil(F.col("end") / block_words).cast("long").alias("blocks"))
@@ -191,30 +196,31 @@ def mix_sources(
     )
     copies = (
         streams.where("size > 0")
-        .select("doc_id", "size", "source_no", "target", F.explode(F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), lambda k: F.col("at") + k * F.col("source_size"))).alias("at"))
+        .select(*keys, "size", "source_no", "target", F.explode(F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)), lambda k: F.col("at") + k * F.col("source_size"))).alias("at"))
         .where(F.col("at") < F.round("target"))
-        .select("doc_id", "size", "source_no", "at", cells(F.col("at"), F.col("at") + F.col("size")).alias("cell"))
+        .select(*keys, "size", "source_no", "at", cells(F.col("at"), F.col("at") + F.col("size")).alias("cell"))
     )
     first = F.greatest("at", "from", F.col("cell") * cell)
     last = F.least(F.col("at") + F.col("size"), F.col("to"), (F.col("cell") + 1) * cell)
     taken = (
         copies.join(ranges, ["source_no", "cell"])
         .where(first < last)
-        .select("doc_id", "shard", F.xxhash64(F.lit(SEED), "shard", "doc_id", "at").alias("place"), (first - F.col("at")).alias("first_word"), (last - first).alias("n_words"))
+        .select(*keys, "shard", F.xxhash64(F.lit(SEED), "shard", "doc_id", "at").alias("place"), (first - F.col("at")).alias("first_word"), (last - first).alias("n_words"))
     )
     return taken, streams.select("doc_id", "size", "source_size", "target")
 
 
-def take_texts(docs: DataFrame, taken: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def take_texts(docs: DataFrame, taken: DataFrame, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None) -> DataFrame:
     """Rows of ``docs`` as the mix takes them, once for every stretch, in shuffled order within the shards.
 
     A stretch that covers its document keeps the text as it is; of a cut one the taken
-    words remain, joined by single spaces.  All columns of ``docs`` are kept.
+    words remain, joined by single spaces.  All columns of ``docs`` are kept.  Rows are
+    found by ``row_col`` if the mix was given one, else by id.
     """
-    stretch = taken.select(F.col("doc_id").alias("_id"), F.struct("shard", "place", "first_word", "n_words").alias("_taken"))
+    stretch = taken.select(F.col("row_id" if row_col else "doc_id").alias("_id"), F.struct("shard", "place", "first_word", "n_words").alias("_taken"))
     own = words(F.col(text_col))
     part = F.when((F.col("_taken.first_word") == 0) & (F.col("_taken.n_words") == F.size(own)), F.col(text_col)).otherwise(
         F.array_join(F.slice(own, (F.col("_taken.first_word") + 1).cast("int"), F.col("_taken.n_words").cast("int")), " ")
     )
-    rows = docs.join(stretch, F.col(id_col) == F.col("_id")).withColumn(text_col, part)
+    rows = docs.join(stretch, F.col(row_col or id_col) == F.col("_id")).withColumn(text_col, part)
     return rows.repartition(F.col("_taken.shard")).sortWithinPartitions("_taken.shard", "_taken.place").drop("_id", "_taken")
