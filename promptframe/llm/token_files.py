@@ -45,14 +45,16 @@ class WordEncoder:
     """Ids of texts for a tokenizer that drops white space, so that equal words have equal ids.
 
     Words are tokenised once and looked up afterwards.  So are the parts of plain words,
-    which differ far less than the words do with their capitals and punctuation.
+    which differ far less than the words do with their capitals and punctuation; a word
+    with one of the tokenizer's added tokens in it is left to the tokenizer.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or "(?!)", re.IGNORECASE)
         self.table: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
@@ -68,7 +70,7 @@ class WordEncoder:
 
     def learn(self, words: list[str]) -> None:
         mark = self._ids([MARK])[0]
-        self.table.update((w, self._plain(w)) for w in words if PLAIN.fullmatch(w))
+        self.table.update((w, self._plain(w)) for w in words if PLAIN.fullmatch(w) and not self.added.search(w))
         words = [w for w in words if w not in self.table]
         unmarked = [w for w in words if MARK not in w]
         for i in range(0, len(unmarked), CALL_WORDS):

@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from promptframe.llm import exact_dedup, html_text, language_id, mixing, packing, quality, simhash, substring_dedup, token_files, toxicity
 
@@ -196,11 +197,8 @@ def test_repeated_passages(docs, rows, none):
 
 
 def test_token_files(spark, docs, rows, none, scratch_dir):
-    from tokenizers import Tokenizer
-
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     token_files.write_token_files(docs, f"{scratch_dir}/tokens", path)
     got = {r.doc_id: r for r in token_files.read_token_files(spark, f"{scratch_dir}/tokens").collect()}
     segments = [r.asDict() for r in spark.read.parquet(f"{scratch_dir}/tokens").collect()]
@@ -220,8 +218,10 @@ def test_token_files(spark, docs, rows, none, scratch_dir):
 def test_words_in_parts_have_the_ids_of_whole_texts():
     # Made up for the test: contractions, digits, marks, control characters and capitals of several scripts.
     texts = ["it's I'M they'll 'Tis 'stop'd x'S'T'Re ''s", "~!@#'s$%'LL 123abc4 <|endoftext|>x</w>", "a\x1fb \x1f c\x01\x7f\tcd\x0be", "İstanbul ΣΑΣ ΟΔΟΣ ﬁ é É's", ""]
-    encoder = token_files.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    texts += ["a page about <|endoftext|> marks", "<|startoftext|>It's<|endoftext|><|EndOfText|> é<|endoftext|>é <|endoftext"]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, plain = token_files.WordEncoder(path), Tokenizer.from_file(path)
+    whole = plain.encode_batch(texts, add_special_tokens=False)
     assert [np.frombuffer(raw, "<u4").tolist() for raw in encoder.encode(texts)] == [e.ids for e in whole]
 
 
