@@ -33,6 +33,9 @@ NUMBERED_ROWS = 8192
 #: How the byte-level vocabulary cuts text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The vocabulary's special token; its id follows those of the ranks.
+END_OF_TEXT = "<|endoftext|>"
+
 Encoder = Callable[[str], np.ndarray]
 
 
@@ -40,14 +43,14 @@ Encoder = Callable[[str], np.ndarray]
 def _encoding(rank_file: str) -> tiktoken.Encoding:
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(rank_file), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(rank_file), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def byte_bpe_encoder(rank_file: str) -> Encoder:
     """Encoder for a byte-level vocabulary stored as token ranks; each worker loads it once."""
 
     def encode(text: str) -> np.ndarray:
-        return _encoding(rank_file).encode_to_numpy(text, disallowed_special=())
+        return _encoding(rank_file).encode_to_numpy(text, allowed_special="all")
 
     return encode
 

@@ -152,9 +152,9 @@ def test_targets_stop_at_three_times_a_source(spark):
 def test_packing(docs, rows, none):
     encode = packing.byte_bpe_encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     got = packing.pack_documents(docs, encode, capacity=256).toPandas()
-    plain = packing.byte_bpe_encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     for doc_id, text, *_ in rows:
-        ids = np.append(plain(text or ""), 0).astype("<u4")
+        ids = np.array([*plain.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         own = got[got.doc_id == doc_id].sort_values("piece")
         assert list(own.start) == [0, *own.length.cumsum()[:-1]] and own.length.sum() == len(ids)
         assert [zlib.crc32(ids[s : s + n]) for s, n in zip(own.start, own.length)] == list(own.ids_crc32)
@@ -165,6 +165,14 @@ def test_packing(docs, rows, none):
     assert packing.pack_documents(none, encode).count() == 0
 
 
+def test_packed_ids_are_those_of_the_vocabulary():
+    # Made up for the test: the special token written out in the text, alone, in words and between spaces.
+    texts = ["a page about <|endoftext|> marks", "<|endoftext|>", "x<|endoftext|>y  <|endoftext|>\n\n z <|ENDOFTEXT|> <|endoftext", " é's  12\t"]
+    encode = packing.byte_bpe_encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert [encode(t).tolist() for t in texts] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 @pytest.mark.parametrize("seed", range(6))
 def test_plan_needs_few_sequences(seed):
     rng = np.random.default_rng(seed)
