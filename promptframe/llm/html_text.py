@@ -24,6 +24,8 @@ from promptframe.llm.labelled_pages import LABELLED_PAGES
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements whose text is never shown as text.
 HIDDEN = {"script", "style", "template", "noscript", "title", "head", "svg", "textarea", "iframe", "object"}
+#: Elements that can stand in a head; any other ends it, as does text.
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 #: Elements that go on in the line they stand in; all others begin a block.
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp",
@@ -80,7 +82,12 @@ class Page(HTMLParser):
                 return 0
         return 0
 
+    def _in_head(self) -> bool:
+        return self.elements[self.open[-1]].tag == "head"
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD and self._in_head():
+            self._end(len(self.open) - 1)
         if tag in VOID:
             if tag not in INLINE:
                 self.pieces.append((self.open[-1], " "))
@@ -104,6 +111,8 @@ class Page(HTMLParser):
             self._end(at)
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and self._in_head() and data.strip(" \t\n\f\r"):
+            self._end(len(self.open) - 1)
         if not self.hidden:
             self.pieces.append((self.open[-1], data))
 

@@ -308,11 +308,12 @@ def test_main_text_of_pages(spark):
     pages = [
         (1, "u", f"<html><head><title>t</title></head><body>{around[0]}<article>{body}</article>{around[1]}"),
         (2, "u", f"<body><header>Site</header><main><div class='content'>{body}</div></main><section class='comments'><p>Nice post</p></section><aside>More</aside></body>"),
+        (6, "u", f"<html><head><title>T</title><meta charset=x><noscript><img src=x></noscript><article>{body}</article>{around[1]}"),
         (3, None, None), (4, "u", ""), (5, "u", "<nav><a href=x>only a menu</a></nav>"),
     ]
     got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string"), labeller).collect()}
     want = "Rain & snow It rained allday. Then it snowed. A lot <3."
-    assert got == {1: want, 2: want, 3: "", 4: "", 5: ""}
+    assert got == {1: want, 2: want, 6: want, 3: "", 4: "", 5: ""}
 
 
 def test_tree_chances_equal_enumeration():
