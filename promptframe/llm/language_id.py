@@ -113,7 +113,10 @@ class Reader:
 
 
 def train_reader(texts: list[bytes], labels: list[str], steps: int = STEPS, seed: int = 5) -> Reader:
-    """Train on labelled texts, each language as often as the others (Adam, cross-entropy at every byte)."""
+    """Train on labelled texts, each language as often as the others (Adam, cross-entropy at every byte).
+
+    Without texts the reader knows no language.
+    """
     rng, languages = np.random.default_rng(seed), sorted(set(labels))
     by_language = [[t for t, own in zip(texts, labels) if own == name and t] for name in languages]
     n, scale = HIDDEN, 0.3
@@ -121,7 +124,7 @@ def train_reader(texts: list[bytes], labels: list[str], steps: int = STEPS, seed
     weights = [*new(), *new(), np.zeros(len(languages))]
     mean, square = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     ways = (range(SEGMENT), range(SEGMENT - 1, -1, -1))
-    for step in range(1, steps + 1):
+    for step in range(1, steps + 1 if languages else 1):
         wanted = rng.integers(0, len(languages), BATCH)
         rows = []
         for k in wanted:
@@ -150,22 +153,22 @@ def train_reader(texts: list[bytes], labels: list[str], steps: int = STEPS, seed
 
 
 def learn_reader(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_texts: int = SAMPLE_TEXTS) -> Reader:
-    """Train on a repeatable sample: about ``sample_texts`` passages of each language.
+    """Train on a repeatable sample: about ``sample_texts`` different texts of each language, or all it has.
 
-    A passage is up to ``SAMPLE_CHARS`` characters from anywhere in a text.  Rows with a
-    null text or language are left out.
+    Copies of a text count once.  Of each text a passage of up to ``SAMPLE_CHARS``
+    characters is taken from anywhere in it.  Rows with a null or empty text or a null
+    language are left out.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text is not null and lang is not null")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}  # one row a language
-    if not counts:
-        raise ValueError("no labelled text to learn from")
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text <> '' and lang is not null")
+    different = rows.select("lang", F.xxhash64("text").alias("draw")).distinct()
+    counts = {r["lang"]: r["count"] for r in different.groupBy("lang").count().collect()}  # one row a language
     draw, share = F.xxhash64("text"), F.lit(0)
     for lang, n in sorted(counts.items()):
         share = F.when(F.col("lang") == lang, min(1 << 20, (sample_texts << 20) // n + 1)).otherwise(share)
     start = F.pmod(F.shiftright(draw, 20), F.greatest(F.char_length("text") - SAMPLE_CHARS, F.lit(0)) + 1) + 1
     passage = F.substring(F.col("text"), start.cast("int"), F.lit(SAMPLE_CHARS))
-    sample = rows.where(F.pmod(draw, F.lit(1 << 20)) < share).select("lang", passage.alias("text")).orderBy("lang", "text")
-    sample = sample.limit(2 * sample_texts * len(counts)).toPandas()
+    sample = rows.where(F.pmod(draw, F.lit(1 << 20)) < share).select("lang", passage.alias("text")).distinct()
+    sample = sample.orderBy("lang", "text").toPandas()
     return train_reader([t.encode("utf-8", "surrogatepass") for t in sample["text"]], list(sample["lang"]))
 
 
@@ -173,14 +176,14 @@ def identify_language(docs: DataFrame, reader: Reader, id_col: str = "doc_id", t
     """Language of every document, from its whole text.
 
     Returns ``doc_id``, ``lang_pred`` and ``score``, its mean probability over the text's
-    bytes.  A null text, or one without a letter, is ``und`` with score 0.  Other columns
-    are not carried.
+    bytes.  A null text, or one without a letter, is ``und`` with score 0, and so is every
+    text for a reader that knows no language.  Other columns are not carried.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t if t and LETTER.search(t) else "" for t in batch["text"].to_pylist()]
-            found = reader.probabilities([t.encode("utf-8", "surrogatepass") for t in texts])
+            texts = [t if t and reader.languages and LETTER.search(t) else "" for t in batch["text"].to_pylist()]
+            found = reader.probabilities([t.encode("utf-8", "surrogatepass") for t in texts]) if reader.languages else np.zeros((len(texts), 1))
             best = found.argmax(1)
             names = [reader.languages[k] if t else UNDETERMINED for t, k in zip(texts, best)]
             score = np.clip(found[np.arange(len(texts)), best], 0, 1)

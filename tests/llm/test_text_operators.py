@@ -247,6 +247,20 @@ def test_language_of_held_out_texts(spark):
     assert all(found[i].lang_pred == "und" and found[i].score == 0 for i, _ in odd)
 
 
+def test_every_language_is_learnt_whatever_its_copies(spark):
+    # Made-up text: two languages are one text each, repeated; the third has many texts.
+    learn = [("ka lo mi", "aa")] * 2000 + [(f"eau na {i}", "bb") for i in range(300)] + [("ung sch ein", "cc")] * 2000 + [("", "dd")]
+    reader = language_id.learn_reader(spark.createDataFrame(learn, "text string, lang string"), sample_texts=4)
+    assert reader.languages == ["aa", "bb", "cc"]
+
+
+def test_language_without_labelled_texts(spark, none):
+    reader = language_id.learn_reader(none)
+    assert language_id.identify_language(none, reader).count() == 0
+    found = language_id.identify_language(spark.createDataFrame([(1, "ka lo")], "doc_id long, text string"), reader).collect()
+    assert [tuple(r) for r in found] == [(1, "und", 0.0)]
+
+
 def test_gradients_of_the_recurrent_network():
     rng = np.random.default_rng(0)
     way = language_id.Direction(rng.normal(size=(24, 256)), rng.normal(0, 0.4, (24, 8)), rng.normal(size=(2, 8)))
