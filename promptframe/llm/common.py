@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +34,26 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+class Numbering(dict):
+    """Numbers its keys from 0 in the order in which they are first asked for."""
+
+    def __missing__(self, key: bytes) -> int:
+        self[key] = number = len(self)
+        return number
+
+
+def slices(batch: pa.RecordBatch, text_col: str, size: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of an Arrow batch with about ``size`` bytes of text each.
+
+    What a task makes of a part (words, numbers, labels) then stays small, however many
+    long texts the batch holds.  A text is never cut, so a longer one is a part of its own.
+    """
+    sizes = pc.fill_null(pc.binary_length(batch[text_col]), 0).to_numpy(zero_copy_only=False)
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes, dtype=np.int64) - sizes // 2) // size)) + 1
+    for first, end in zip([0, *cuts], [*cuts, batch.num_rows]):
+        yield batch.slice(first, end - first)
+
+
 #: Ids that a session may send to every executor at once.
 BROADCAST_IDS = 1_000_000
 
