@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promptframe.llm import exact_dedup, html_text, language_id, mixing, packing, quality, simhash, substring_dedup, token_files, toxicity
+from promptframe.llm import collocations, exact_dedup, html_text, language_id, mixing, packing, quality, simhash, substring_dedup, token_files, toxicity
 from promptframe.tables import shared_folder, table
 
 
@@ -86,3 +86,8 @@ def html_text_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     texts = html_text.extract_text(table(spark, data_dir, "pages"), html_text.train_labeller())
     return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def collocations_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of every language."""
+    return collocations.mine_collocations(table(spark, data_dir, "documents"))
