@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,11 +69,15 @@ def without_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> Data
 
 
 def numbered_rows(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``row_id``, a number that no two rows share.
+    """``docs`` with ``row_id``, a value that no two rows share and that every later read finds again.
 
-    The rows are written with their numbers to the shared folder, so every later read
-    finds the same ones.
+    A row of a stored table is known by its file (a 64-bit hash of the path) and its place
+    in it, so nothing is copied.  Other rows are written to the shared folder with numbers.
     """
+    try:
+        return docs.withColumn("row_id", F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")))
+    except AnalysisException:
+        pass  # not read from files
     path = f"{shared_folder(docs.sparkSession)}/rows-{uuid.uuid4().hex}"
     docs.withColumn("row_id", F.monotonically_increasing_id()).write.parquet(path)
     return docs.sparkSession.read.parquet(path)

@@ -8,12 +8,12 @@ document's probabilities are the means over its bytes.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +27,7 @@ SAMPLE_CHARS = 400
 UNDETERMINED = "und"
 #: Segments read side by side.
 ROWS = 2048
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 @dataclass

@@ -167,7 +167,7 @@ def mix_sources(
     and ``target`` for every input row.  A null or blank text has size 0 and is never
     taken; a null source is a source of its own.  Rows that repeat an id are mixed each
     on its own and share that id in the result; ``row_col`` names a column that tells them
-    apart, which the first frame then has as ``row_id``.  Other columns are not carried.
+    apart, which both frames then have as ``row_id``.  Other columns are not carried.
     """
     keys = ["doc_id", "row_id"] if row_col else ["doc_id"]
     sized = cut_lineage(
@@ -207,7 +207,7 @@ def mix_sources(
         .where(first < last)
         .select(*keys, "shard", F.xxhash64(F.lit(SEED), "shard", "doc_id", "at").alias("place"), (first - F.col("at")).alias("first_word"), (last - first).alias("n_words"))
     )
-    return taken, streams.select("doc_id", "size", "source_size", "target")
+    return taken, streams.select(*keys, "size", "source_size", "target")
 
 
 def take_texts(docs: DataFrame, taken: DataFrame, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None) -> DataFrame:

@@ -23,6 +23,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from promptframe.tables import cut_lineage
 
@@ -46,11 +47,24 @@ def _encoding(rank_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(rank_file), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
-def byte_bpe_encoder(rank_file: str) -> Encoder:
-    """Encoder for a byte-level vocabulary stored as token ranks; each worker loads it once."""
+@lru_cache(maxsize=1)
+def _tokenizer(tokenizer_file: str) -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_file)
+
+
+def byte_bpe_encoder(rank_file: str, tokenizer_file: str) -> Encoder:
+    """Encoder for a byte-level vocabulary; each worker loads it once.
+
+    Both files hold the same vocabulary.  The ranks are the fast way, but their splitting
+    gives up on about a million white-space characters in a row; such a text goes through
+    the tokenizer.
+    """
 
     def encode(text: str) -> np.ndarray:
-        return _encoding(rank_file).encode_to_numpy(text, allowed_special="all")
+        try:
+            return _encoding(rank_file).encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(_tokenizer(tokenizer_file).encode(text, add_special_tokens=False).ids, np.uint32)
 
     return encode
 

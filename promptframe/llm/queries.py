@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promptframe.llm import collocations, exact_dedup, html_text, language_id, mixing, packing, quality, simhash, substring_dedup, token_files, toxicity
+from promptframe.llm import collocations, common, exact_dedup, html_text, language_id, mixing, packing, quality, simhash, substring_dedup, token_files, toxicity
 from promptframe.tables import shared_folder, table
 
 
@@ -24,7 +24,7 @@ def exact_dedup_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_for_training(docs: DataFrame) -> DataFrame:
     """Documents packed into sequences of 2,048 byte-level tokens."""
-    encode = packing.byte_bpe_encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encode = packing.byte_bpe_encoder(*(os.path.join(os.environ["TOKENIZER_DIR"], f"byte_bpe_50k.{kind}") for kind in ("tiktoken", "json")))
     return packing.pack_documents(docs, encode, end_id=0)
 
 
@@ -40,9 +40,9 @@ def simhash_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixing_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the mix of all sources takes from every document."""
-    taken, docs = mixing.mix_sources(table(spark, data_dir, "documents"))
-    words = taken.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
-    return docs.join(words, "doc_id", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+    taken, docs = mixing.mix_sources(common.numbered_rows(table(spark, data_dir, "documents")), row_col="row_id")
+    words = taken.groupBy("row_id").agg(F.sum("n_words").alias("taken"))
+    return docs.join(words, "row_id", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
 
 def learn_toxicity(spark: SparkSession, data_dir: str) -> toxicity.Tagger:

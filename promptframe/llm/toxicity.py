@@ -18,9 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from promptframe.llm.common import slices
+
 #: Bounds of the labelled sample: documents of each label, and their longest text.
 SAMPLE_DOCUMENTS = 2500
 SAMPLE_CHARS = 20_000
+#: Log odds of a text in which nothing is known to be toxic; they never reach a score of 0.5.
+NO_EVIDENCE = -1.0
 #: Toxic documents that must share a spelling before it counts as toxic; copies of one text share many.
 MARKED_DOCUMENTS = 4
 MARKED_SHARE = 0.02
@@ -101,11 +105,13 @@ def _labelled_words(texts: list[list[str]], toxic: np.ndarray) -> list[np.ndarra
 
 
 def _windows(texts: list[list[str]], labels: list[np.ndarray]) -> tuple[list[list[str]], np.ndarray]:
-    """Short runs of words around toxic ones, and as many others."""
+    """Short runs of words around toxic ones, and as many others; shorter texts end with empty words."""
     rng, runs, tags = np.random.default_rng(3), [], []
     for words, own in zip(texts, labels):
-        if len(words) < WINDOW:
+        if not words:
             continue
+        missing = max(0, WINDOW - len(words))
+        words, own = words + [""] * missing, np.pad(own, (0, missing))
         for at in (*np.flatnonzero(own)[:4], *rng.integers(0, len(words), 2)):
             first = int(np.clip(at - rng.integers(0, WINDOW), 0, len(words) - WINDOW))
             runs.append(words[first : first + WINDOW])
@@ -121,7 +127,7 @@ def fit_tagger(texts: list[str], toxic: list[int]) -> Tagger:
     counts = Counter(f for run in runs for w in run for f in spelling(w))
     names = {f: i for i, f in enumerate(sorted(f for f, n in counts.items() if n >= 3))}
     if not len(runs) or not tags.any():
-        return Tagger({}, -8.0, np.zeros((2, 2)), 1.0, float(np.log((toxic_.sum() + 0.5) / (len(toxic_) - toxic_.sum() + 0.5))))
+        return Tagger({}, -8.0, np.zeros((2, 2)), 1.0, NO_EVIDENCE)
     pairs = [(i, names[f]) for i, w in enumerate(w for run in runs for w in run) for f in spelling(w) if f in names]
     word_at, name_at = np.array(pairs).T
     # As penalties shrink them, weights of spellings that say nothing stay near zero.
@@ -151,7 +157,7 @@ def fit_tagger(texts: list[str], toxic: list[int]) -> Tagger:
         miss = toxic_ - 1 / (1 + np.exp(-np.clip(slope * expected + offset, -30, 30)))
         slope += 4 * ((miss * expected).mean() - 1e-3 * slope)
         offset += 4 * (miss.mean() - 1e-3 * offset)
-    tagger.slope, tagger.offset = float(slope), float(offset)
+    tagger.slope, tagger.offset = float(slope), min(float(offset), NO_EVIDENCE)
     return tagger
 
 
@@ -175,16 +181,18 @@ def offending(chance: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def learn_tagger(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample_documents: int = SAMPLE_DOCUMENTS
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+    sample_documents: int = SAMPLE_DOCUMENTS, sample_chars: int = SAMPLE_CHARS,
 ) -> Tagger:
     """Fit on a repeatable sample of the documents that ``labels`` marks.
 
     At most ``sample_documents`` of each label are drawn, and texts of up to
-    ``SAMPLE_CHARS`` characters are used; null texts and labels are left out.
+    ``sample_chars`` characters are used; null texts and labels are left out.  Where no
+    spelling stands out in toxic texts, as without any, nothing is called toxic.
     """
     marked = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("toxic"))
     drawn = [marked.where(F.col("toxic") == label).orderBy(F.xxhash64("_id"), "_id").limit(sample_documents) for label in (0, 1)]
-    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).where(F.char_length("text") <= SAMPLE_CHARS)
+    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("text")).where(F.char_length("text") <= sample_chars)
     # The sample's size is bounded, so it goes to the documents rather than they to it.
     sample = rows.join(F.broadcast(drawn[0].union(drawn[1])), "_id").select("text", "toxic").toPandas()
     sample = sample.drop_duplicates().sort_values(["text", "toxic"])
@@ -225,7 +233,7 @@ def score_toxicity(docs: DataFrame, tagger: Tagger, id_col: str = "doc_id", text
     spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for batch in batches for part in slices(batch, "text")):
             sizes, score, chance = _read(batch["text"].to_pylist(), tagger)
             columns = [batch["doc_id"], pa.array(score, pa.float64()), pa.array((score >= 0.5).astype(np.int32)), pa.array(_spans(sizes, chance), spans_type)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "score", "predicted", "spans"])
@@ -241,7 +249,7 @@ def keep_harmless(docs: DataFrame, tagger: Tagger, text_col: str = "text") -> Da
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for batch in batches for part in slices(batch, text_col)):
             yield batch.filter(pa.array(_read(batch[text_col].to_pylist(), tagger)[1] < 0.5))
 
     return docs.mapInArrow(run, docs.schema)

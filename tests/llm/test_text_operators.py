@@ -36,6 +36,10 @@ def _texts(n: int = 150) -> list[str | None]:
     return texts
 
 
+def _encoder() -> packing.Encoder:
+    return packing.byte_bpe_encoder(*(os.path.join(os.environ["TOKENIZER_DIR"], f"byte_bpe_50k.{kind}") for kind in ("tiktoken", "json")))
+
+
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     return [(3 * i + 1, t, [None, "en", "fr"][i % 3], [None, "a", "b", "b"][i % 4], None, "x", "y") for i, t in enumerate(_texts())]
@@ -150,7 +154,7 @@ def test_targets_stop_at_three_times_a_source(spark):
 
 
 def test_packing(docs, rows, none):
-    encode = packing.byte_bpe_encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encode = _encoder()
     got = packing.pack_documents(docs, encode, capacity=256).toPandas()
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     for doc_id, text, *_ in rows:
@@ -168,11 +172,18 @@ def test_packing(docs, rows, none):
 def test_packed_ids_are_those_of_the_vocabulary():
     # Made up for the test: the special token written out in the text, alone, in words and between spaces.
     texts = ["a page about <|endoftext|> marks", "<|endoftext|>", "x<|endoftext|>y  <|endoftext|>\n\n z <|ENDOFTEXT|> <|endoftext", " é's  12\t"]
-    encode = packing.byte_bpe_encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encode = _encoder()
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     assert [encode(t).tolist() for t in texts] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+@pytest.mark.parametrize("run", [" ", "\n", "a", "\t x"])
+def test_long_runs_are_encoded_whole(run):
+    text = f"some {run * 1_200_000}words"
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert _encoder()(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("seed", range(6))
 def test_plan_needs_few_sequences(seed):
     rng = np.random.default_rng(seed)
@@ -261,6 +272,13 @@ def test_language_without_labelled_texts(spark, none):
     assert [tuple(r) for r in found] == [(1, "und", 0.0)]
 
 
+def test_texts_without_letters_have_no_language(spark):
+    reader = language_id.train_reader([b"ka lo mi", b"so te ru"] * 20, ["en", "fr"] * 20)
+    texts = ["½ ² Ⅷ", "12 !?", "é", "字", "x²"]
+    found = {r.doc_id: r.lang_pred for r in language_id.identify_language(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), reader).collect()}
+    assert [found[i] == "und" for i in range(5)] == [True, True, False, False, False]
+
+
 def test_gradients_of_the_recurrent_network():
     rng = np.random.default_rng(0)
     way = language_id.Direction(rng.normal(size=(24, 256)), rng.normal(0, 0.4, (24, 8)), rng.normal(size=(2, 8)))
@@ -299,6 +317,27 @@ def test_toxic_words_are_found_in_held_out_texts(spark):
     assert {r.doc_id for r in toxicity.keep_harmless(rows, tagger).collect()} == {i for i, _, y in held if not y}
 
 
+def test_short_insults_are_learnt():
+    # Made-up insults in comments of a few words.
+    rng = random.Random(8)
+    comment = lambda toxic: " ".join([*rng.choices("ka lo mi na ru te so ben dor".split(), k=rng.randint(1, 6)), *["zurbel"] * toxic])
+    labels = [i % 2 for i in range(200)]
+    tagger = toxicity.fit_tagger([comment(y) for y in labels], labels)
+    predicted = toxicity._read([comment(0), comment(1), "zurbel", "ka lo " * 500, None], tagger)[1] >= 0.5
+    assert predicted.tolist() == [False, True, True, False, False]
+
+
+@pytest.mark.parametrize("labels", [[], [1] * 30, [0] * 30, [1, 0] * 15])
+def test_nothing_is_toxic_without_evidence(spark, labels):
+    texts = ["ka lo mi na ru", "te so ben dor fin gul"]
+    known = spark.createDataFrame([(i, texts[i % 4 // 2]) for i in range(len(labels))], "doc_id long, text string")
+    tagger = toxicity.learn_tagger(known, spark.createDataFrame(list(enumerate(labels)), "doc_id long, toxic int"))
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, "", None, "so " * 9000])], "doc_id long, text string")
+    assert {r.predicted for r in toxicity.score_toxicity(docs, tagger).collect()} == {0}
+    assert toxicity.keep_harmless(docs, tagger).count() == 5
+    assert toxicity.score_toxicity(docs.limit(0), tagger).count() == 0
+
+
 def test_marginals_equal_enumeration():
     rng = np.random.default_rng(1)
     steps, lengths = rng.normal(size=(2, 2)), np.array([4, 0, 1, 6])
