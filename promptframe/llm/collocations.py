@@ -5,14 +5,16 @@ as phrases may be long.  In such an index the places of a phrase are one interva
 rows.  Putting a word before a phrase leads to the interval of the longer phrase, whose
 prefix and suffix intervals are both known by then; so all phrases of an index grow by a
 word at a time, in both directions at once.  After every word the counts are summed over
-the indexes, and only phrases whose prefix and suffix are frequent in the whole corpus
-grow further.  No frequent phrase is lost this way, since a phrase is never more frequent
-than its parts.
+the indexes by a hash of the phrase, and only phrases whose prefix and suffix are
+frequent in the whole corpus grow further.  No frequent phrase is lost this way: a phrase
+is never more frequent than its parts, and phrases that share a hash only look more
+frequent than they are.  The few that remain are then spelled out and counted exactly.
 """
 
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -29,13 +31,13 @@ from promptframe.tables import cut_lineage, shared_folder
 LEAST_COUNT = 100
 LONGEST = 5
 #: Words of one index; it takes about 100 bytes a word to build.
-INDEX_WORDS = 1 << 21
-#: Bits that tell tasks which phrases are frequent.  A phrase that shares its bit with a frequent one is only counted in vain.
+INDEX_WORDS = 1 << 20
+#: Places of the bits that tell tasks which phrases are frequent; a phrase that shares its bit with another is only counted in vain.
 FILTER_BITS = 26
 
 BREAK = b"\xff"  # never part of a UTF-8 text
 BREAKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", BREAK * 10)
-INDEX_SCHEMA = "previous binary, words array<string>, langs array<string>, hashes binary"
+INDEX_SCHEMA = "previous binary, words array<string>, langs array<string>, hashes binary, totals array<struct<lang:string,n:long>>"
 
 
 def _stretches(text: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
@@ -66,31 +68,34 @@ def previous_words(ids: np.ndarray, depth: int = LONGEST) -> np.ndarray:
     return ids[np.argsort(ranks, kind="stable") - 1].astype("<u4")
 
 
-def grow_phrases(previous: np.ndarray, hashes: np.ndarray, size: int, frequent: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Phrases of ``size`` words of one index: their words, hashes and counts.
+def grow_phrases(previous: np.ndarray, hashes: np.ndarray, filters: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Phrases of one index by size: their words, hashes and counts.
 
-    ``frequent`` has the bits of the frequent phrases that are one word shorter.
+    Each of ``filters`` has the bits of the frequent phrases of one size.  Phrases that are
+    not among them are left out and don't grow; one size more than there are filters
+    comes whole, up to the depth of the index.
     """
     order = np.sort((previous.astype(np.int64) << 32) | np.arange(len(previous)))
-    first, following = order >> 32, order & 0xFFFFFFFF  # first word of each row, and the row that starts one word later
+    # The first word of each row, and the row that starts one word later.
+    first, following = (order >> 32).astype(np.int32), (order & 0xFFFFFFFF).astype(np.int32)
     interval, code, inside = first, hashes[first], first > 0
-    for words in range(2, size + 1):
-        if words == size:
+    edges = np.diff(first, prepend=-1) != 0
+    for size in range(1, min(len(filters) + 1, LONGEST) + 1):
+        if size > 1:
+            interval = np.cumsum(edges | (np.diff(interval[following], prepend=-1) != 0), dtype=np.int32)
+            code = (hashes[first] ^ (code[following] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + code[following]
+            inside = inside & inside[following]
+        if size <= len(filters):
             place = code >> np.uint64(64 - FILTER_BITS)
-            inside = inside & ((frequent[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)) > 0)
-        longer = interval[following]
-        interval = np.cumsum((np.diff(first, prepend=-1) != 0) | (np.diff(longer, prepend=-1) != 0))
-        code = (hashes[first] ^ (code[following] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + code[following]
-        inside = inside & (first > 0) & inside[following]
-    rows = np.flatnonzero(inside)
-    starts = np.flatnonzero(np.diff(interval[rows], prepend=-1))
-    counts = np.diff(starts, append=len(rows))
-    row, found = rows[starts], []
-    codes = code[row]
-    for _ in range(size):
-        found.append(first[row])
-        row = following[row]
-    return np.array(found).reshape(size, -1), codes, counts
+            inside = inside & ((filters[size - 1][place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)) > 0)
+        rows = np.flatnonzero(inside)
+        starts = np.flatnonzero(np.diff(interval[rows], prepend=-1))
+        row, words = rows[starts], []
+        codes = code[row]
+        for _ in range(size):
+            words.append(first[row])
+            row = following[row]
+        yield np.array(words), codes, np.diff(starts, append=len(rows))
 
 
 def index_words(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
@@ -107,13 +112,16 @@ def index_words(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
                 places[lang][own[BREAK]] = 0
                 words += own
                 langs += [lang] * len(own)
-            previous = previous_words(np.concatenate([places[lang][ids] for lang, ids in texts]))
-            hashes = np.array([xxhash.xxh3_64_intdigest(word) for word in words], "<u8")
+            ids = np.concatenate([places[lang][own] for lang, own in texts])
+            counts = np.bincount(ids, minlength=len(words))
+            totals = [{"lang": lang, "n": int(counts[own].sum() - counts[0])} for lang, own in places.items()]
+            previous = previous_words(ids)
+            hashes = np.array([xxhash.xxh3_64_intdigest(word, zlib.crc32(lang.encode())) for word, lang in zip(words, langs)], "<u8")
             words = [b"" if word == BREAK else word for word in words]
-            columns = [pa.array([previous.tobytes()]), pa.array([words], pa.list_(pa.binary())).cast(pa.list_(pa.string())), pa.array([langs]), pa.array([hashes.tobytes()])]
+            columns = [pa.array([previous.tobytes()]), pa.array([words], pa.list_(pa.binary())).cast(pa.list_(pa.string())), pa.array([langs]), pa.array([hashes.tobytes()]), pa.array([totals])]
             numbers.clear()
             texts.clear()
-            return pa.RecordBatch.from_arrays(columns, ["previous", "words", "langs", "hashes"])
+            return pa.RecordBatch.from_arrays(columns, ["previous", "words", "langs", "hashes", "totals"])
 
         held = 0
         for batch in batches:
@@ -136,49 +144,54 @@ def index_words(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
     return docs.sparkSession.read.parquet(path)
 
 
-def _count(indexes: DataFrame, size: int, frequent: np.ndarray | None) -> DataFrame:
-    """Phrases of ``size`` words with their counts over all indexes, and their place in the filter."""
+def _read(batches: Iterator[pa.RecordBatch], filters: list[np.ndarray]) -> Iterator[tuple[pa.RecordBatch, int, Iterator]]:
+    for batch in batches:
+        for row in range(batch.num_rows):
+            read = lambda name, kind: np.frombuffer(batch[name][row].as_buffer(), kind)
+            yield batch, row, grow_phrases(read("previous", "<u4"), read("hashes", "<u8"), filters)
+
+
+def _frequent(indexes: DataFrame, filters: list[np.ndarray], least_count: int) -> np.ndarray:
+    """Filter for the next size: a bit for every hash that phrases of this size have often enough in all."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                read = lambda name, kind: np.frombuffer(batch[name][row].as_buffer(), kind)
-                found, codes, counts = grow_phrases(read("previous", "<u4"), read("hashes", "<u8"), size, frequent)
-                words, langs = batch["words"][row].values, batch["langs"][row].values
-                phrases = pc.binary_join_element_wise(*(words.take(pa.array(ids)) for ids in found), " ")
-                columns = [langs.take(pa.array(found[0])), phrases, pa.array((codes >> np.uint64(64 - FILTER_BITS)).astype(np.int32)), pa.array(counts.astype(np.int64))]
-                rows = pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "place", "n"])
-                yield from (rows.slice(at, 100_000) for at in range(0, rows.num_rows, 100_000))
-
-    found = indexes.mapInArrow(count, "lang string, phrase string, place int, n long")
-    return found.groupBy("lang", "phrase", "place").agg(F.sum("n").alias("n"))
-
-
-def _filter(phrases: DataFrame) -> np.ndarray:
-    """One bit for every place that a phrase has, in words of 64; its size is fixed."""
-    bit = F.expr("shiftleft(1L, place & 63)")
-    cells = phrases.groupBy(F.shiftright("place", 6).alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    found = np.zeros(1 << FILTER_BITS - 6, np.uint64)
+        for _, _, sizes in _read(batches, filters):
+            *_, (_, codes, counts) = sizes
+            for at in range(0, len(codes), 100_000):
+                yield pa.RecordBatch.from_arrays([pa.array(codes[at : at + 100_000].view(np.int64)), pa.array(counts[at : at + 100_000])], ["code", "n"])
+
+    codes = indexes.select("previous", "hashes").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
+    place = F.shiftrightunsigned("code", 64 - FILTER_BITS)
+    cells = codes.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("cell")).agg(F.expr("bit_or(shiftleft(1L, CAST(place & 63 AS INT)))").alias("bits")).toArrow()
+    found = np.zeros(1 << FILTER_BITS - 6, np.uint64)  # its size is fixed, whatever the corpus
     found[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
     return found
 
 
-def frequent_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", least_count: int = LEAST_COUNT, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
-    """Phrases of up to ``longest`` words with at least ``least_count`` places in their language.
+def frequent_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", least_count: int = LEAST_COUNT) -> tuple[DataFrame, DataFrame]:
+    """Phrases of up to ``LONGEST`` words with at least ``least_count`` places in their language.
 
     Returns them as ``lang``, ``phrase``, ``size`` (words) and ``n`` (places), and the
     number of words of each language as ``lang`` and ``total``.
     """
     indexes = index_words(docs, lang_col, text_col)
-    words = cut_lineage(_count(indexes, 1, None))
-    levels = [words.where(F.col("n") >= least_count)]
-    for size in range(2, longest + 1):
-        levels.append(cut_lineage(_count(indexes, size, _filter(levels[-1])).where(F.col("n") >= least_count)))
-    found = [level.select("lang", "phrase", F.lit(size).alias("size"), "n") for size, level in enumerate(levels, 1)]
-    phrases = found[0]
-    for level in found[1:]:
-        phrases = phrases.union(level)
-    return phrases, words.groupBy("lang").agg(F.sum("n").alias("total"))
+    filters: list[np.ndarray] = []
+    for _ in range(LONGEST):
+        filters.append(_frequent(indexes, filters, least_count))
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, row, sizes in _read(batches, filters):
+            words, langs = batch["words"][row].values, batch["langs"][row].values
+            for found, _, counts in sizes:
+                for at in range(0, len(counts), 100_000):
+                    ids = [pa.array(own[at : at + 100_000]) for own in found]
+                    phrases = pc.binary_join_element_wise(*(words.take(own) for own in ids), " ")
+                    size = pa.array(np.full(len(phrases), len(found), np.int32))
+                    yield pa.RecordBatch.from_arrays([langs.take(ids[0]), phrases, size, pa.array(counts[at : at + 100_000])], ["lang", "phrase", "size", "n"])
+
+    found = indexes.select("previous", "words", "langs", "hashes").mapInArrow(spell, "lang string, phrase string, size int, n long")
+    phrases = found.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
+    return cut_lineage(phrases), indexes.select(F.inline("totals")).groupBy("lang").agg(F.sum("n").alias("total"))
 
 
 def rank_phrases(phrases: DataFrame, totals: DataFrame, top: int = 2000) -> DataFrame:
@@ -199,18 +212,16 @@ def rank_phrases(phrases: DataFrame, totals: DataFrame, top: int = 2000) -> Data
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "best.l", "best.r", "n", "best.score")
 
 
-def mine_collocations(
-    docs: DataFrame, lang_col: str = "lang", text_col: str = "text", least_count: int = LEAST_COUNT, longest: int = LONGEST, top: int = 2000
-) -> DataFrame:
+def mine_collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", least_count: int = LEAST_COUNT, top: int = 2000) -> DataFrame:
     """The phrases of each language whose words attract each other most.
 
     Texts are lower-cased (A-Z only) and cut at punctuation and line ends; phrases have 2
-    to ``longest`` words.  A phrase that only ever occurs inside one longer phrase is left
+    to ``LONGEST`` words.  A phrase that only ever occurs inside one longer phrase is left
     out.  A phrase is cut in two where its parts explain it best: with ``l`` and ``r``
     places of the parts, ``a`` of the phrase and ``n`` words in the language, its ``score``
     is the least ``floor(1000 * a * n / (l * r))`` over its cuts.  The ``top`` phrases by
     score, then count, then spelling are returned with their ``rank``.  Null texts are
     empty, a null language is ``und``, and repeated rows count each time.
     """
-    phrases, totals = frequent_phrases(docs, lang_col, text_col, least_count, longest)
+    phrases, totals = frequent_phrases(docs, lang_col, text_col, least_count)
     return rank_phrases(phrases, totals, top)
