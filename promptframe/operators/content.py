@@ -114,37 +114,41 @@ def synthesize_requests(
     return out
 
 
-def stage_durations(log: DataFrame, by: str = "run_id") -> DataFrame:
-    """Requests classified by which stage times are set, with per-stage durations.
+def repeated_length(before: str, piece: str) -> int:
+    """Length of the longest start of ``piece`` that ``before`` ends with.
 
-    A request with both a first-token time and a latency ran both stages in one
-    place (``unified``); only a first-token time is a ``prefill`` record; only a
-    latency is a ``decode`` record; neither is ``invalid``.  Prefill time is the
-    first-token time and decode time the rest of the latency.
+    The borders of ``piece`` (its starts that are also its ends) are found as the text is
+    read, so each character is looked at about once, however the pieces repeat.
     """
-    has_ttft, has_lat = F.col("ttft_s").isNotNull(), F.col("latency_s").isNotNull()
-    kind = (
-        F.when(has_ttft & has_lat, F.lit("unified")).when(has_ttft, F.lit("prefill"))
-        .when(has_lat, F.lit("decode")).otherwise(F.lit("invalid"))
-    )
-    timed = log.withColumn("kind", kind).withColumn("prefill_s", F.col("ttft_s")).withColumn(
-        "decode_s", F.when(has_ttft & has_lat, F.col("latency_s") - F.col("ttft_s")).when(has_lat, F.col("latency_s"))
-    )
-    return timed.groupBy(by, "kind").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.avg("prefill_s").alias("mean_prefill_s"),
-        F.percentile_approx("prefill_s", 0.5, 10000).alias("median_prefill_s"),
-        F.avg("decode_s").alias("mean_decode_s"),
-        F.percentile_approx("decode_s", 0.5, 10000).alias("median_decode_s"),
-    )
+    if not piece or not before:
+        return 0
+    borders, matched = [0], 0
+    for char in piece[1:]:
+        while matched and piece[matched] != char:
+            matched = borders[matched - 1]
+        matched += piece[matched] == char
+        borders.append(matched)
+    matched = 0
+    for char in before[-len(piece) :]:
+        if matched == len(piece):
+            matched = borders[-1]
+        while matched and piece[matched] != char:
+            matched = borders[matched - 1]
+        matched += piece[matched] == char
+    return matched
 
 
 def _join_overlapping(pieces: list[str]) -> str:
-    text = ""
+    text: list[str] = []
     for piece in pieces:
-        shared = next((n for n in range(min(len(text), len(piece)), 0, -1) if text.endswith(piece[:n])), 0)
-        text += piece[shared:]
-    return text
+        needed, end = len(piece), []
+        for part in reversed(text):  # as much of the end as the piece is long
+            if needed <= 0:
+                break
+            end.append(part)
+            needed -= len(part)
+        text.append(piece[repeated_length("".join(reversed(end)), piece) :])
+    return "".join(text)
 
 
 @F.pandas_udf(StringType())

@@ -146,11 +146,6 @@ def synthesize_requests_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.synthesize_requests(keys, groups=8, system_len=64)
 
 
-def stage_durations_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Requests per run classified by stage, with prefill and decode times."""
-    return content.stage_durations(table(spark, data_dir, "request_log"))
-
-
 def export_answer_records_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers of every finished conversation, with its transcript split into prompt and last output."""
     return dl.answer_records(dl.usable_conversations(_dialogues(spark, data_dir)))
