@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,6 +120,16 @@ def lcs_length_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([_lcs_length(x or "", y or "") for x, y in zip(a, b)], dtype="int64")
 
 
+def rouge_l(a: Column, b: Column) -> Column:
+    """F1 of the longest common subsequence of characters; 0 if a text is empty, null if one is null.
+
+    With L common characters, precision L / len(a) and recall L / len(b) give 2 L / (len(a) + len(b)).
+    """
+    common = F.when(a == b, F.length(a)).otherwise(lcs_length_udf(a, b))
+    both = F.length(a) + F.length(b)
+    return F.when(both > 0, 2.0 * common / both).when(both == 0, 0.0)
+
+
 def compare_outputs(keyed: DataFrame) -> DataFrame:
     """Character ROUGE-L F1 between the baseline and target output of each (prompt, trial).
 
@@ -133,16 +143,10 @@ def compare_outputs(keyed: DataFrame) -> DataFrame:
         F.count_if(side == "baseline").alias("nb"),
         F.count_if(side == "target").alias("nt"),
     ).where((F.col("nb") > 0) & (F.col("nt") > 0))
-    l1, l2 = F.length("s1"), F.length("s2")
-    lcs = F.when(F.col("s1") == F.col("s2"), l1).otherwise(lcs_length_udf(F.col("s1"), F.col("s2")))
-    scored = per_side.withColumn("L", lcs)
-    p = F.when(l1 > 0, F.col("L") / l1).otherwise(F.lit(0.0))
-    r = F.when(l2 > 0, F.col("L") / l2).otherwise(F.lit(0.0))
-    rouge = F.when(p + r > 0, 2 * p * r / (p + r)).otherwise(F.lit(0.0))
-    return scored.select(
+    return per_side.select(
         "prompt_key",
         "trial_index",
-        rouge.alias("rouge_l"),
+        rouge_l(F.col("s1"), F.col("s2")).alias("rouge_l"),
         (F.col("s1") == F.col("s2")).alias("exact"),
     )
 

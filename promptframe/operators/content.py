@@ -138,7 +138,8 @@ def repeated_length(before: str, piece: str) -> int:
     return matched
 
 
-def _join_overlapping(pieces: list[str]) -> str:
+def join_pieces(pieces: list[str]) -> str:
+    """Text of pieces in order, each without its longest start that repeats the end of the text before it."""
     text: list[str] = []
     for piece in pieces:
         needed, end = len(piece), []
@@ -153,8 +154,8 @@ def _join_overlapping(pieces: list[str]) -> str:
 
 @F.pandas_udf(StringType())
 def join_overlapping(pieces: pd.Series) -> pd.Series:
-    """Texts of arrays of pieces, each piece without its longest start that repeats the end of the text before it."""
-    return pieces.map(_join_overlapping)
+    """``join_pieces`` for every row's array of pieces."""
+    return pieces.map(join_pieces)
 
 
 def merge_overlapping_chunks(chunks: DataFrame) -> DataFrame:

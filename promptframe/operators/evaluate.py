@@ -214,9 +214,8 @@ def normalize_math(answer: Column) -> Column:
     """Canonical text of a math answer: no dollar signs, text wrappers, sizing
     commands, thousands commas, spaces or trailing full stop; fractions unified."""
     s = F.regexp_replace(answer, r"\\text\{([^{}]*)\}", "$1")
-    for old, new in [("\\left", ""), ("\\right", ""), ("\\!", ""), ("\\$", ""), ("$", ""), ("\\%", "%"),
-                     ("dfrac", "frac"), ("tfrac", "frac")]:
-        s = F.replace(s, F.lit(old), F.lit(new))
+    s = F.regexp_replace(s, r"\\?\$|\\!|\\(?:left|right)", "")  # currency and math signs, thin spaces, sizes
+    s = F.regexp_replace(s, r"(?:d|t)(?=frac)|\\(?=%)", "")  # display and text fractions, escaped percent signs
     s = F.regexp_replace(s, r"(?<=\d),(?=\d{3}(\D|$))", "")
     s = F.regexp_replace(s, r"\s+", "")
     return F.regexp_replace(s, r"\.+$", "")
@@ -266,15 +265,15 @@ OPEN_CUES = ["answer is", "answer:", "therefore", "thus", "so", "final answer",
 def grade_open(rows: DataFrame, output: str = "output", golds: str = "golds") -> DataFrame:
     """Add ``candidates`` and ``correct`` for open-ended outputs.
 
-    Candidates are the text after the last occurrence of each cue word (the
+    Candidates are the text after the last occurrence of each cue as words of its own (the
     shortest tails), or the whole output when no cue occurs, lower-cased and
     stripped.  Correct when a candidate contains a gold string that is no number, or a number in a
     candidate, rounded to 2 places, equals a gold number.
     """
     text = F.lower(F.col(output))
-    tails = [
-        F.when(F.instr(text, cue) > 0, F.substring_index(text, cue, -1)) for cue in OPEN_CUES
-    ]
+    # A tail ends with the text, so what precedes it is as long as the rest.
+    pattern = lambda cue: rf"(?sU)^.*(?<!\w){cue}" + (r"(?!\w)" if cue[-1].isalpha() else "")
+    tails = [F.when(F.regexp_like(text, F.lit(pattern(cue))), F.regexp_replace(text, pattern(cue), "")) for cue in OPEN_CUES]
     cleaned = F.transform(
         F.filter(F.array(*tails), lambda t: t.isNotNull()),
         lambda t: F.regexp_replace(F.regexp_replace(t, r"(?U)^\s+|\s+$", ""), r"\.$", ""),

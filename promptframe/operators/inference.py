@@ -114,9 +114,9 @@ class HashBackend:
         return [int(self._digest(q, d)[:6], 16) / float(1 << 24) for q, d in pairs]
 
 
-def _generate_batches(backend, prompt_col: str, param_cols: Sequence[str], keep: Sequence[str], schema: pa.Schema):
+def _generate_batches(backend, prompt_col: str, param_cols: Sequence[str], keep: Sequence[str], schema: pa.Schema, batch_rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, batch_rows) for whole in batches for at in range(0, whole.num_rows, batch_rows)):
             rows = batch.to_pylist()
             prompts = [r[prompt_col] for r in rows]
             params = [{c: r.get(c) for c in param_cols} for r in rows]
@@ -147,15 +147,13 @@ def generate(
 ) -> DataFrame:
     """One completion per row; failed rows carry ``error`` and do not fail the batch.
 
-    Rows are sent to the backend in Arrow batches of at most ``batch_rows``.
+    At most ``batch_rows`` rows are sent to the backend at once.
     """
     param_cols = [c for c in params if c in df.columns]
     keep = [c for c in keep if c in df.columns]
     cols = list(dict.fromkeys([*keep, prompt, *param_cols]))
     schema = _output_schema(df, keep, GENERATION_FIELDS)
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
-    run = _generate_batches(backend, prompt, param_cols, keep, to_arrow_schema(schema))
+    run = _generate_batches(backend, prompt, param_cols, keep, to_arrow_schema(schema), batch_rows)
     return df.select(*cols).mapInArrow(run, schema)
 
 

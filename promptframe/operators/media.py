@@ -17,7 +17,8 @@ def plan_image_sizes(manifest: DataFrame, height: str = "height", width: str = "
 
     Images with an aspect ratio over 200 are rejected.  Sides round to the nearest
     multiple (halves to even), then scale down to fit the maximum pixel count or
-    up to reach the minimum.
+    up to reach the minimum.  An image with an unknown side is not rejected, but its
+    target is null.
     """
     h0, w0 = F.col(height).cast("double"), F.col(width).cast("double")
     f = IMAGE_FACTOR
@@ -38,11 +39,12 @@ def plan_image_sizes(manifest: DataFrame, height: str = "height", width: str = "
         .otherwise(w)
     )
     rejected = F.greatest(h0, w0) / F.least(h0, w0) > MAX_ASPECT_RATIO
+    sized = ~rejected & h0.isNotNull() & w0.isNotNull()
     return manifest.select(
         "*",
         F.when(rejected, F.lit("rejected")).otherwise(F.lit("ok")).alias("status"),
-        F.when(~rejected, th.cast("int")).alias("target_height"),
-        F.when(~rejected, tw.cast("int")).alias("target_width"),
+        F.when(sized, th.cast("int")).alias("target_height"),
+        F.when(sized, tw.cast("int")).alias("target_width"),
     )
 
 

@@ -219,13 +219,16 @@ def rebase_trace(requests: DataFrame, slowdown: float = 1.0, ts: str = "submitte
     )
 
 
-def _schema_has_format(node, banned: frozenset) -> bool:
-    if isinstance(node, dict):
-        if isinstance(node.get("format"), str) and node["format"] in banned:
-            return True
-        return any(_schema_has_format(v, banned) for v in node.values())
-    if isinstance(node, list):
-        return any(_schema_has_format(v, banned) for v in node)
+def _schema_has_format(schema: dict, banned: frozenset) -> bool:
+    left = [schema]
+    while left:
+        node = left.pop()
+        if isinstance(node, dict):
+            if isinstance(node.get("format"), str) and node["format"] in banned:
+                return True
+            left += node.values()
+        elif isinstance(node, list):
+            left += node
     return False
 
 
@@ -234,7 +237,7 @@ def _keep_schema(text: str | None, banned: frozenset) -> bool:
         return False
     try:
         obj = json.loads(text)
-    except ValueError:
+    except (ValueError, RecursionError):  # nested too deeply to be read
         return False
     if not isinstance(obj, dict) or "type" not in obj:
         return False

@@ -143,10 +143,11 @@ def rerank_documents(queries: DataFrame, documents: DataFrame, candidates: DataF
 def answer_over_documents(queries: DataFrame, documents: DataFrame, candidates: DataFrame, passages: int = 3, backend=BACKEND) -> DataFrame:
     """Each question answered from its first ``passages`` candidates, concatenated in order.
 
-    The passages are chosen by id before any text is joined to them.
+    ``candidates`` has ``query_id``, ``doc_id`` and ``place``, the order in which a search gave
+    them; ties go by id.  The passages are chosen before any text is joined to them.
     """
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy("doc_id"))
-    first = candidates.select("query_id", "doc_id").withColumn("_place", place).where(F.col("_place") <= passages)
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy("place", "doc_id"))
+    first = candidates.select("query_id", "doc_id", "place").withColumn("_place", place).where(F.col("_place") <= passages)
     texts = F.array_sort(F.collect_list(F.struct("_place", "document")))
     context = first.join(documents, "doc_id").groupBy("query_id").agg(F.array_join(F.transform(texts, lambda x: x["document"]), "\n\n").alias("context"))
     prompts = context.join(queries, "query_id").select(

@@ -57,7 +57,7 @@ def test_every_stage_sees_the_replies_before_it(spark):
 def test_candidates_are_ranked_and_read_in_order(spark):
     queries = spark.createDataFrame([(1, "red fox"), (2, " ")], "query_id long, query string")
     docs = spark.createDataFrame([(1, "a fox"), (2, "red fox"), (3, "fox b"), (4, "other"), (5, None)], "doc_id long, document string")
-    pairs = spark.createDataFrame([(1, d) for d in (5, 3, 2, 1)] + [(2, 4)], "query_id long, doc_id long")
+    pairs = spark.createDataFrame([(1, d, k) for k, d in enumerate((5, 3, 2, 1))] + [(2, 4, 0)], "query_id long, doc_id long, place int")
     got = jobs.rerank_documents(queries, docs, pairs, BACKEND).orderBy("rank").collect()
     assert [(r.query_id, r.doc_id, r.rank) for r in got] == [(1, 2, 1), (1, 1, 2), (1, 3, 3)]
     assert jobs.answer_over_documents(queries, docs, pairs, 2, BACKEND).count() == 2
