@@ -9,6 +9,38 @@ from pyspark.sql import types as T
 from promptframe.tables import cut_lineage
 
 
+#: The token that starts a sequence; a continued request does not repeat it.
+START_TOKEN = 1
+
+
+def token_requests(requests: DataFrame) -> DataFrame:
+    """Recorded requests with ``arrived_at``, ``input_ids`` and ``output_ids``, as ``resolve_sessions`` takes them."""
+    starts = F.col("parent_rid").isNotNull() & (F.try_element_at("input_ids", F.lit(1)) == START_TOKEN)
+    return requests.select(
+        "rid", "session_id", "parent_rid", "session_offset", "replace", "drop_output", F.col("arrived_at").alias("at"),
+        F.when(starts, F.slice("input_ids", F.lit(2), F.size("input_ids"))).otherwise(F.col("input_ids")).alias("input"),
+        F.col("output_ids").alias("output"), F.col("output_ids").isNotNull().alias("finished"),
+    )
+
+
+def session_usage(requests: DataFrame) -> DataFrame:
+    """Tokens that each session sent and received, from recorded requests of whole sessions.
+
+    Returns ``session_id``, ``requests``, ``aborted`` and, over those that weren't aborted,
+    ``context_tokens``, the ``history_tokens`` among them that a parent had already,
+    ``output_tokens`` and ``longest_context``.
+    """
+    asked = token_requests(requests)
+    tokens = asked.select("rid", F.coalesce(F.size("input"), F.lit(0)).alias("new"), F.greatest(F.coalesce(F.size("output"), F.lit(0)), F.lit(0)).alias("out"))
+    context = F.when(F.col("status") == "ok", F.size("context"))
+    total = lambda value: F.coalesce(F.sum(F.when(F.col("status") == "ok", value)), F.lit(0)).cast("long")
+    return resolve_sessions(asked).join(tokens, "rid").groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") == "aborted").alias("aborted"),
+        total(F.size("context")).alias("context_tokens"), total(F.size("context") - F.greatest("new", F.lit(0))).alias("history_tokens"),
+        total(F.col("out")).alias("output_tokens"), F.coalesce(F.max(context), F.lit(0)).cast("long").alias("longest_context"),
+    )
+
+
 def resolve_sessions(requests: DataFrame) -> DataFrame:
     """Full context of each request in its session tree.
 

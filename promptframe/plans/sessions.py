@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from promptframe.operators import sessions, warmup
 from promptframe.tables import cut_lineage, shared_folder, table
 
-#: The token that starts a sequence; a continued request does not repeat it.
-START_TOKEN = 1
-
 
 def resolve_sessions_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full context of every session request, with the stored reply of its parent in it."""
@@ -27,13 +24,7 @@ def resolve_sessions_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contexts of the recorded session requests in token ids."""
-    starts = F.col("parent_rid").isNotNull() & (F.try_element_at("input_ids", F.lit(1)) == START_TOKEN)
-    requests = table(spark, data_dir, "session_requests").select(
-        "rid", "session_id", "parent_rid", "session_offset", "replace", "drop_output", F.col("arrived_at").alias("at"),
-        F.when(starts, F.slice("input_ids", F.lit(2), F.size("input_ids"))).otherwise(F.col("input_ids")).alias("input"),
-        F.col("output_ids").alias("output"), F.col("output_ids").isNotNull().alias("finished"),
-    )
-    return sessions.resolve_sessions(requests)
+    return sessions.resolve_sessions(sessions.token_requests(table(spark, data_dir, "session_requests")))
 
 
 def plan_cache_warmup_query(spark: SparkSession, data_dir: str) -> DataFrame:
