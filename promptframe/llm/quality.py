@@ -2,25 +2,27 @@
 
 A document is compared with what is usual in its language twice: by the classes of its
 characters and by its share of the language's commonest words.  Both distances are
-Jensen-Shannon distances (0: same distribution, 1: nothing in common).  The usual
-distributions are measured over all plain documents of the same corpus.
+Jensen-Shannon distances (0: same distribution, 1: nothing in common).  The common words
+and the usual distributions are those of the corpus itself.  Documents without a language,
+or in one too rare to have common words, are compared with all languages together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promptframe.llm.common import SPACES, let, words
 from promptframe.tables import cut_lineage
 
-#: Commonest words of each language, the ones whose shares are compared.
-COMMON_WORDS = {
-    "de": ["auf", "das", "dem", "den", "der", "die", "ein", "für", "in", "ist", "mit", "nicht", "sich", "und", "von", "zu"],
-    "en": ["a", "and", "are", "as", "for", "in", "is", "it", "of", "on", "that", "the", "this", "to", "was", "with"],
-    "es": ["a", "con", "de", "del", "el", "en", "la", "las", "los", "no", "para", "por", "que", "se", "un", "y"],
-    "fr": ["dans", "de", "des", "du", "en", "est", "et", "la", "le", "les", "pas", "pour", "que", "qui", "un", "une"],
-}
+#: Words compared of each language, and how often each must occur; a language with fewer such words is rare.
+COMMON_WORDS = 16
+LEAST_COUNT = 20
+#: Common words are short.
+MAX_WORD_CHARS = 20
+#: Languages with words of their own (the largest), and those whose words count for texts without a language.
+LANGUAGES = 1000
+POOLED_LANGUAGES = 16
 #: Character classes; what is left over forms one more.
 CHARACTER_CLASSES = [r"\p{Ll}+", r"\p{Lu}+", r"\p{N}+", SPACES, r"[.,;:?'\"()-]+"]
 SYMBOLS = r"[#*$%&|<>]+"
@@ -59,22 +61,41 @@ def js_distance(counts: Column, usual: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), total(terms) / 2))
 
 
-def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """Counts of every document: the rule's, and the two histograms (``null`` words for an unlisted language)."""
+def common_words(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """Commonest words of each language: ``lang``, ``listed`` and ``total``, their occurrences.
+
+    Texts without a language form one of their own.  At most ``LANGUAGES`` rows, the largest.
+    """
+    own = docs.select(F.col(lang_col).alias("lang"), F.explode(words(F.lower(F.col(text_col)))).alias("word"))
+    counted = own.where(F.char_length("word") <= MAX_WORD_CHARS).groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= LEAST_COUNT)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    top = counted.withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS)
+    lists = top.groupBy("lang").agg(F.array_sort(F.collect_list("word")).alias("listed"), F.sum("n").alias("total"))
+    return cut_lineage(lists.where(F.size("listed") == COMMON_WORDS).orderBy(F.desc("total"), "lang").limit(LANGUAGES))
+
+
+def text_measures(docs: DataFrame, common: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """Counts of every document: the rule's, and the two histograms.
+
+    ``lang`` is null for a rare language.  ``common`` counts each listed word of the language, or
+    for a null language all common words of the largest languages at once, and last the other words.
+    """
     text = F.col("text")
     left = lambda pattern: F.char_length(F.regexp_replace(text, pattern, ""))
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    largest = common.orderBy(F.desc("total"), "lang").limit(POOLED_LANGUAGES).collect()  # a few short words each
+    pooled = F.array(*map(F.lit, sorted({w for r in largest for w in r["listed"]}))).cast("array<string>")
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("own_lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    # At most LANGUAGES rows of short words, so their size is known.
+    rows = rows.join(F.broadcast(common.where("lang is not null").select("lang", "listed")), F.col("own_lang") == F.col("lang"), "left")
     rows = rows.select("*", words(text).alias("own"), F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"), F.char_length(text).alias("n"))
-    listed = F.lit(None).cast("array<string>")
-    for lang, common in COMMON_WORDS.items():
-        listed = F.when(F.col("lang") == lang, F.array(*map(F.lit, common))).otherwise(listed)
-    counts = let(
-        F.filter(F.transform("own", F.lower), lambda w: F.array_contains(F.col("listed"), w)),
+    found_in = lambda listed: F.filter(F.transform("own", F.lower), lambda w: F.array_contains(listed, w))
+    by_word = let(
+        found_in(F.col("listed")),
         lambda found: F.concat(F.transform("listed", lambda w: F.size(found) - F.size(F.array_remove(found, w))), F.array(F.size("own") - F.size(found))),
     )
+    at_once = let(F.size(found_in(pooled)), lambda n: F.array(n, F.size("own") - n))
     return (
-        rows.withColumn("listed", listed)
-        .select(
+        rows.select(
             "doc_id",
             "lang",
             F.size("own").cast("long").alias("n_words"),
@@ -83,7 +104,7 @@ def text_measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             (F.col("n") - left(SYMBOLS)).cast("long").alias("n_symbols"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
             repeated_words(F.col("own")).alias("n_repeat_words"),
-            F.when(F.col("listed").isNotNull(), counts).alias("common"),
+            F.when(F.col("lang").isNotNull(), by_word).otherwise(at_once).alias("common"),
         )
         .withColumn("word_chars", (F.col("n_chars") - F.col("classes")[CHARACTER_CLASSES.index(SPACES)]).cast("long"))
         .withColumn("classes", F.concat("classes", F.array(F.col("n_chars") - F.aggregate("classes", F.lit(0), lambda n, x: n + x))))
@@ -94,29 +115,40 @@ def _shares(counts: Column) -> Column:
     return let(F.aggregate(counts, F.lit(0).cast("long"), lambda n, x: n + x), lambda n: F.transform(counts, lambda x: x / F.greatest(n, F.lit(1))))
 
 
+def usual_shares(plain: DataFrame) -> DataFrame:
+    """What is usual in each language, and for a null ``lang`` in all of them together: two arrays of shares."""
+    sums = cut_lineage(
+        plain.groupBy("lang").agg(
+            *(F.sum(F.col("classes")[i]).alias(f"c{i}") for i in range(len(CHARACTER_CLASSES) + 1)),
+            *(F.sum(F.get("common", F.lit(i))).alias(f"w{i}") for i in range(COMMON_WORDS + 1)),
+            F.sum(F.element_at("common", -1)).alias("others"),
+            F.sum("n_words").alias("all"),
+        )
+    )
+    classes = [f"c{i}" for i in range(len(CHARACTER_CLASSES) + 1)]
+    own = sums.where("lang is not null").select("lang", F.array(*classes).alias("classes"), F.array(*(f"w{i}" for i in range(COMMON_WORDS + 1))).alias("words"))
+    together = sums.groupBy().agg(F.array(*map(F.sum, classes)).alias("classes"), F.array(F.sum(F.col("all") - F.col("others")), F.sum("others")).alias("words"))
+    both = own.unionByName(together.withColumn("lang", F.lit(None).cast("string")))
+    return both.select(F.col("lang").alias("usual_lang"), _shares(F.col("classes")).alias("usual_classes"), _shares(F.col("words")).alias("usual_words"))
+
+
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Counts, distances and verdict for every document.
 
     ``base_failed``: under 10 words, or over a fifth of them in repeated five-word
     windows.  ``kept``: not so, and neither distance above its limit.  A distance is
-    null, and not held against the document, when the text is too short for it or its
-    language is null or not listed.  A null text has no words.  Rows that repeat an id
-    are judged each on its own; other columns are not carried.
+    null, and not held against the document, when the text is too short for it or the
+    corpus has no plain text to compare it with.  A null text has no words.  Rows that
+    repeat an id are judged each on its own; other columns are not carried.
     """
     measured = cut_lineage(
-        text_measures(docs, id_col, text_col, lang_col).withColumn(
+        text_measures(docs, common_words(docs, text_col, lang_col), id_col, text_col, lang_col).withColumn(
             "base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
         )
     )
-    # One row for each listed language, so its size is known.
-    plain = measured.where(F.col("common").isNotNull() & ~F.col("base_failed") & (F.col("n_symbols") * 20 < F.col("n_words")))
-    width = len(next(iter(COMMON_WORDS.values()))) + 1
-    usual = plain.groupBy("lang").agg(
-        F.array(*(F.sum(F.col("classes")[i]) for i in range(len(CHARACTER_CLASSES) + 1))).alias("usual_classes"),
-        F.array(*(F.sum(F.col("common")[i]) for i in range(width))).alias("usual_words"),
-    ).select("lang", _shares(F.col("usual_classes")).alias("usual_classes"), _shares(F.col("usual_words")).alias("usual_words"))
+    usual = usual_shares(measured.where(~F.col("base_failed") & (F.col("n_symbols") * 20 < F.col("n_words"))))
     return (
-        measured.join(F.broadcast(usual), "lang", "left")
+        measured.join(F.broadcast(usual), F.col("lang").eqNullSafe(F.col("usual_lang")), "left")
         .withColumn("character_distance", F.when(F.col("n_chars") >= MIN_COMPARED_CHARS, js_distance(_shares(F.col("classes")), F.col("usual_classes"))))
         .withColumn("word_distance", F.when(F.col("n_words") >= MIN_COMPARED_WORDS, js_distance(_shares(F.col("common")), F.col("usual_words"))))
         .select(

@@ -2,14 +2,15 @@
 
 Documents are tokenised in the order of their ids and laid end to end in segments.
 Each segment gets a grammar in the manner of Re-Pair: frequent pairs of neighbouring
-ids are replaced by new symbols, then pairs of those, for a few rounds.  A segment
+ids are replaced by new symbols, then pairs of those, until none is frequent.  A segment
 stores its rules, the remaining symbols and how many ids each symbol stands for, so a
 reader can find and expand any document without decoding what lies before it.
 
 Segments are rows of Parquet files, written by Spark to storage that all executors
 share: ``part`` and ``number`` order them, ``doc_ids`` and ``ends`` (the end of each
 document in ids) say what they hold, ``rules`` are pairs of symbols, round by round,
-``rounds`` how many rules each round added, and ``symbols`` the compressed ids.
+``rounds`` how many rules each round added, ``lengths`` how many ids each rule's symbol
+stands for, and ``symbols`` the compressed ids.
 """
 
 from __future__ import annotations
@@ -24,11 +25,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-FILE_SCHEMA = "part int, number int, doc_ids array<long>, ends array<long>, base long, rounds array<int>, rules binary, symbols binary"
+FILE_SCHEMA = "part int, number int, doc_ids array<long>, ends array<long>, base long, rounds array<int>, rules binary, lengths binary, symbols binary"
 SEGMENT_TOKENS = 1 << 20
-ROUNDS = 3
-#: Slots for counting pairs; a rarer pair that falls on a taken slot waits for the next round.
-SLOTS = 1 << 18
+#: A pair of neighbours that occurs so often in a segment becomes a symbol.
 LEAST_COUNT = 4
 #: Words whose ids a worker keeps before it starts anew, and words tokenised in one call.
 TABLE_WORDS = 1_000_000
@@ -100,39 +99,54 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def _slots(pairs: np.ndarray) -> np.ndarray:
-    return ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)).astype(np.int64)
-
-
-def compress(ids: np.ndarray, rounds: int = ROUNDS) -> tuple[int, list[int], np.ndarray, np.ndarray]:
-    """First new symbol, number of rules by round, the rules, and the remaining symbols."""
+def frequent_pairs(symbols: np.ndarray, least: int = LEAST_COUNT) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of neighbours that occur ``least`` times or more, sorted, and for every place the number of its pair or -1."""
+    pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
+    ordered = np.sort(pairs)
+    often = ordered[least - 1 :][ordered[least - 1 :] == ordered[: max(0, len(ordered) - least + 1)]]
+    often = often[np.r_[True, often[1:] != often[:-1]]] if len(often) else often
+    number = np.full(len(pairs), -1, np.int64)
+    if len(often):
+        # A table of hashes rules most other pairs out before the search.
+        slot = lambda x: ((x * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
+        taken = np.zeros(1 << 20, bool)
+        taken[slot(often)] = True
+        at = np.flatnonzero(taken[slot(pairs)])
+        found = np.minimum(np.searchsorted(often, pairs[at]), len(often) - 1)
+        number[at] = np.where(often[found] == pairs[at], found, -1)
+    return often, number
+
+
+def compress(ids: np.ndarray) -> tuple[int, list[int], np.ndarray, np.ndarray, np.ndarray]:
+    """First new symbol, number of rules by round, the rules, how many ids each stands for, and the remaining symbols.
+
+    Rounds go on until no pair of neighbours occurs ``LEAST_COUNT`` times.
+    """
     symbols = ids.astype(np.uint32)
     base = top = int(symbols.max(initial=0)) + 1
-    rules, sizes = [np.zeros((0, 2), np.uint32)], []
-    for _ in range(rounds):
-        pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        slot = _slots(pairs)
-        owner = np.zeros(SLOTS, np.uint64)
-        owner[slot] = pairs
-        own = owner[slot] == pairs
-        counts = np.bincount(slot[own], minlength=SLOTS)
-        chosen = np.flatnonzero(counts >= LEAST_COUNT)
-        if not len(chosen):
-            break
-        number = np.full(SLOTS, -1, np.int64)
-        number[chosen] = np.arange(len(chosen))
-        at = np.flatnonzero(own & (number[slot] >= 0))
+    rules, sizes, lengths = [np.zeros((0, 2), np.uint32)], [], np.zeros(0, np.uint32)
+    while True:
+        often, number = frequent_pairs(symbols)
+        at = np.flatnonzero(number >= 0)
+        if not len(at):
+            return base, sizes, np.concatenate(rules), lengths, symbols
         # Of pairs that overlap, every second one is replaced.
         start = np.r_[True, np.diff(at) > 1]
         run = np.arange(len(at)) - np.maximum.accumulate(np.where(start, np.arange(len(at)), 0))
         at = at[run % 2 == 0]
-        symbols = symbols.copy()
-        symbols[at] = top + number[slot[at]]
-        symbols = np.delete(symbols, at + 1)
-        rules.append(np.stack([owner[chosen] >> np.uint64(32), owner[chosen] & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32))
-        sizes.append(len(chosen))
-        top += len(chosen)
-    return base, sizes, np.concatenate(rules), symbols
+        used = np.zeros(len(often), bool)
+        used[number[at]] = True
+        new = np.cumsum(used) - 1
+        pairs = np.stack([often[used] >> np.uint64(32), often[used] & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
+        known = np.append(lengths, np.uint32(1))  # the last one is for ids
+        lengths = np.append(lengths, known[np.where(pairs >= base, pairs.astype(np.int64) - base, -1)].sum(1, dtype=np.uint32))
+        symbols[at] = top + new[number[at]]
+        kept = np.ones(len(symbols), bool)
+        kept[at + 1] = False
+        symbols = symbols[kept]
+        rules.append(pairs)
+        sizes.append(len(pairs))
+        top += len(pairs)
 
 
 def expand(symbols: np.ndarray, base: int, rounds: list[int], rules: np.ndarray) -> np.ndarray:
@@ -150,21 +164,12 @@ def expand(symbols: np.ndarray, base: int, rounds: list[int], rules: np.ndarray)
     return symbols
 
 
-def expansion_lengths(base: int, rules: np.ndarray) -> np.ndarray:
-    """How many ids each rule's symbol stands for."""
-    lengths = np.ones(len(rules), np.int64)
-    size = lambda s: lengths[s - base] if s >= base else 1
-    for k, (a, b) in enumerate(rules.tolist()):
-        lengths[k] = size(a) + size(b)
-    return lengths
-
-
 def read_document(segment: dict, doc_id: int) -> np.ndarray:
     """Ids of one document of a segment; only the symbols that reach into it are expanded."""
     rules, symbols = np.frombuffer(segment["rules"], "<u4").reshape(-1, 2), np.frombuffer(segment["symbols"], "<u4")
     k, base = list(segment["doc_ids"]).index(doc_id), segment["base"]
     start, stop = segment["ends"][k - 1] if k else 0, segment["ends"][k]
-    sizes = np.append(expansion_lengths(base, rules), 1)[np.where(symbols >= base, symbols.astype(np.int64) - base, -1)]
+    sizes = np.append(np.frombuffer(segment["lengths"], "<u4"), 1).astype(np.int64)[np.where(symbols >= base, symbols.astype(np.int64) - base, -1)]
     ends = np.cumsum(sizes)
     first, last = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left")
     skipped = int(ends[first] - sizes[first])
@@ -184,10 +189,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         names: list[int] = []
 
         def segment() -> pa.RecordBatch:
-            base, rounds, rules, symbols = compress(np.frombuffer(b"".join(ids), "<u4"))
+            base, rounds, rules, lengths, symbols = compress(np.frombuffer(b"".join(ids), "<u4"))
             ends = np.cumsum([len(x) // 4 for x in ids])
-            columns = [[part], [number], [names], [ends], [base], [rounds], [rules.astype("<u4").tobytes()], [symbols.astype("<u4").tobytes()]]
-            types = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.list_(pa.int32()), pa.binary(), pa.binary()]
+            columns = [[part], [number], [names], [ends], [base], [rounds], *([x.astype("<u4").tobytes()] for x in (rules, lengths, symbols))]
+            types = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.list_(pa.int32()), *[pa.binary()] * 3]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [c.split()[0] for c in FILE_SCHEMA.split(", ")])
 
         held = 0
@@ -219,12 +224,14 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 ends = np.array(row["ends"], np.int64)
                 starts = np.r_[0, ends[:-1]]
                 own = [raw[4 * a : 4 * b] for a, b in zip(starts.tolist(), ends.tolist())]
-                n = len(own)
-                columns = [np.full(n, row["part"], np.int32), np.full(n, row["number"], np.int32), row["doc_ids"], starts, ends - starts, own]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["part", "number", "doc_id", "inner", "n_tokens", "ids"])
+                columns = [pa.array(row["doc_ids"], pa.int64()), pa.array(row["before"] + starts), pa.array(ends - starts), pa.array(own, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids"])
 
-    before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)  # a row for each segment of a million ids
+    # Ids before each part, then before each of its segments; the segments meet their starts while still compressed.
     sizes = files.select("part", "number", F.element_at("ends", -1).alias("size"))
-    starts = sizes.select("part", "number", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
-    texts = files.mapInArrow(run, "part int, number int, doc_id long, inner long, n_tokens long, ids binary")
-    return texts.join(starts, ["part", "number"]).select("doc_id", (F.col("before") + F.col("inner")).alias("start"), "n_tokens", "ids")
+    earlier = lambda window: F.coalesce(F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = sizes.groupBy("part").agg(F.sum("size").alias("size")).select("part", earlier(Window.orderBy("part")).alias("first"))
+    inner = sizes.select("part", "number", earlier(Window.partitionBy("part").orderBy("number")).alias("inner"))
+    starts = inner.join(parts, "part").select("part", "number", (F.col("first") + F.col("inner")).alias("before"))
+    segments = files.select("part", "number", "doc_ids", "ends", "base", "rounds", "rules", "symbols").join(starts, ["part", "number"])
+    return segments.mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")

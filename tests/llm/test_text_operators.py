@@ -119,6 +119,20 @@ def test_quality_counts(docs, rows, none):
     assert quality.judge_quality(none).count() == 0
 
 
+def test_junk_is_told_from_plain_text_in_any_language(spark):
+    # Made-up text: two languages with common words of their own, texts without a language, and junk without common words.
+    rng = random.Random(3)
+    common = {"xx": [f"ba{c}" for c in "abcdefghijklmnopqrst"], "yy": [f"zu{c}" for c in "abcdefghijklmnopqrst"]}
+    letters = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    plain = lambda lang: " ".join(rng.choice(common[lang]) if rng.random() < 0.5 else letters(7) for _ in range(200))
+    junk, symbols = (lambda: " ".join(letters(7) for _ in range(200))), (lambda: " ".join(letters(2).upper() + str(rng.random()) for _ in range(200)))
+    rows = [(plain(lang), lang, True) for lang in common for _ in range(60)] + [(plain(lang), None, True) for lang in common for _ in range(5)]
+    rows += [(plain("xx"), "rare", True)] + [(make(), lang, False) for make in (junk, symbols) for lang in ("xx", "yy", None, "rare")]
+    docs = spark.createDataFrame([(i, *row[:2]) for i, row in enumerate(rows)], "doc_id long, text string, lang string")
+    got = {r.doc_id: r.kept for r in quality.judge_quality(docs).collect()}
+    assert got == {i: row[2] for i, row in enumerate(rows)}
+
+
 def test_distance(spark):
     pair = lambda a, b: spark.range(1).select(quality.js_distance(F.lit(a), F.lit(b)).alias("d")).first().d
     assert pair([0.5, 0.5], [0.5, 0.5]) == 0 and pair([1.0, 0.0], [0.0, 1.0]) == 1
@@ -234,6 +248,17 @@ def test_token_files(spark, docs, rows, none, scratch_dir):
     assert token_files.read_token_files(spark, f"{scratch_dir}/empty").count() == 0
 
 
+def test_grammar_leaves_no_frequent_pair():
+    rng = np.random.default_rng(6)
+    passage = rng.integers(0, 50_000, 700)
+    ids = np.concatenate([*(np.r_[passage, rng.integers(0, 50_000, 9)] for _ in range(40)), np.full(1000, 7), rng.integers(0, 30, 5000)]).astype(np.uint32)
+    base, rounds, rules, lengths, symbols = token_files.compress(ids)
+    assert token_files.expand(symbols, base, rounds, rules).tolist() == ids.tolist()
+    assert max(Counter(zip(symbols.tolist(), symbols[1:].tolist())).values()) < token_files.LEAST_COUNT
+    assert [len(token_files.expand(np.array([base + k], np.uint32), base, rounds, rules)) for k in range(len(rules))] == lengths.tolist()
+    assert lengths.max() >= 256
+
+
 def test_words_in_parts_have_the_ids_of_whole_texts():
     # Made up for the test: contractions, digits, marks, control characters and capitals of several scripts.
     texts = ["it's I'M they'll 'Tis 'stop'd x'S'T'Re ''s", "~!@#'s$%'LL 123abc4 <|endoftext|>x</w>", "a\x1fb \x1f c\x01\x7f\tcd\x0be", "İstanbul ΣΑΣ ΟΔΟΣ ﬁ é É's", ""]
