@@ -168,15 +168,29 @@ def pending_requests(samples: DataFrame, results: DataFrame, keys: Sequence[str]
     return samples.join(done, list(keys), "left_anti")
 
 
-def sample_rows(df: DataFrame, n: int, seed: int, key: str = "rid") -> DataFrame:
+def sample_rows(df: DataFrame, n: int, seed: int, key: str = "rid", task_rows: int = 100_000) -> DataFrame:
     """A repeatable sample of exactly min(n, rows) rows without replacement.
 
     Rows are ranked by an MD5 of (seed, key) and the first n are taken, so the
     choice does not depend on partitioning, and a larger n returns a superset.
-    Spark runs this as a distributed top-n (each task keeps at most n rows).
+    Up to ``task_rows`` rows are picked by Spark's distributed top-n.  For more, counts by
+    the start of the hash are narrowed down until few rows share the start of the n-th one;
+    all rows below it are in, and only those few are ranked, so no task holds the sample.
     """
-    h = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(key).cast("string")))
-    return df.withColumn("_h", h).orderBy("_h", key).limit(n).drop("_h")
+    rows = df.withColumn("_h", F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(key).cast("string"))))
+    start, left, open_rows = "", n, n + 1
+    while n > task_rows and open_rows > task_rows and len(start) < 30:
+        following = F.substring("_h", len(start) + 1, 3)
+        counts = rows.where(F.col("_h").startswith(start)).groupBy(following.alias("part")).count().orderBy("part").collect()  # at most 4,096
+        if not start and sum(r["count"] for r in counts) <= left:
+            return df
+        for r in counts:
+            if r["count"] >= left:
+                start, open_rows = start + r["part"], r["count"]
+                break
+            left -= r["count"]
+    ranked = rows.where(F.col("_h").startswith(start)).orderBy("_h", key).limit(left)
+    return (rows.where(F.col("_h") < start).unionAll(ranked) if start else ranked).drop("_h")
 
 
 def cluster_requests(requests: DataFrame, policy: str, partitions: int) -> DataFrame:
