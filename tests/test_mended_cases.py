@@ -4,13 +4,11 @@ from __future__ import annotations
 
 import json
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from promptframe.functions.ordering import with_global_position
 from promptframe.operators import evaluate, extract, graphs, requests, routing
 from promptframe.sources import files
-from promptframe.streaming import responses
 
 
 def test_global_positions_have_no_gap_on_sampled_input(spark):
@@ -91,36 +89,3 @@ def test_question_file_with_twenty_options(spark, scratch_dir):
     got = files.read_question_files(spark, scratch_dir).orderBy("row_idx").collect()
     assert [(r.subject, r.row_idx, r.question, r.gold) for r in got] == [("botany", 0, "Which\none?", "T"), ("botany", 1, "Short?", "A")]
     assert got[0].options == options and got[1].options == ["x", "y"]
-
-
-class _State:
-    """Keeps what a stateful function stores for one key."""
-
-    def __init__(self, watermark: int) -> None:
-        self.watermark, self.value, self.timeout, self.hasTimedOut = watermark, None, None, False
-
-    exists = property(lambda self: self.value is not None)
-    get = property(lambda self: self.value)
-
-    def update(self, value: tuple) -> None:
-        self.value = value
-
-    def remove(self) -> None:
-        self.value = None
-
-    def getCurrentWatermarkMs(self) -> int:
-        return self.watermark
-
-    def setTimeoutTimestamp(self, at: int) -> None:
-        self.timeout = at
-
-
-def test_response_waits_from_its_newest_chunk_on():
-    # Made up for the test: a response whose chunks come in two batches with a gap between.
-    step, state = responses.response_state_fn(responses.read_whole, 1000), _State(0)
-    chunk = lambda seq, text, end, at: pd.DataFrame({"seq": [seq], "text": [text], "finished": [end], "mode": ["delta"], "ts": [pd.Timestamp(at, unit="ms")]})
-    assert list(step(("r",), iter([chunk(0, "he", False, 5_000_000)]), state)) == []
-    assert state.timeout == 5_001_000
-    state.watermark = 5_000_500
-    [out] = step(("r",), iter([chunk(1, "llo", True, 5_000_900)]), state)
-    assert out.to_dict("records") == [{"rid": "r", "text": "hello", "status": "complete", "chunks": 2}]

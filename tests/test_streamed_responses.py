@@ -1,10 +1,12 @@
 """Streams of made-up response chunks, cut at awkward places and delivered out of order."""
 
 import datetime as dt
+import random
+import re
 
 import pytest
 
-from promptframe.operators.extract import split_reasoning_columns, tagged_json_calls
+from promptframe.operators.extract import TAGGED_JSON_PATTERN, split_reasoning_columns, tagged_json_calls
 from promptframe.streaming import jobs, responses
 
 SCHEMA = "rid string, seq int, ts timestamp, text string, finished boolean, mode string"
@@ -38,13 +40,105 @@ def stream(spark, scratch_dir):
     return spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{scratch_dir}/in/*")
 
 
+ROCKS = ("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
+@pytest.fixture(autouse=True)
+def map_state(spark):
+    before = spark.conf.get(ROCKS[0])
+    spark.conf.set(*ROCKS)
+    yield
+    spark.conf.set(ROCKS[0], before)
+
+
 def _run(query) -> None:
     query.trigger(availableNow=True).start().awaitTermination()
 
 
+def _to_files(rows, folder: str):
+    return rows.writeStream.format("parquet").option("path", f"{folder}/out").option("checkpointLocation", f"{folder}/state")
+
+
+class _Pieces:
+    """A map state in memory."""
+
+    def __init__(self) -> None:
+        self.rows = {}
+
+    def updateValue(self, key: tuple, value: tuple) -> None:
+        assert key not in self.rows  # nothing is written twice
+        self.rows[key] = value
+
+    def iterator(self):
+        return iter(self.rows.items())
+
+    def clear(self) -> None:
+        self.rows = {}
+
+
+def _read_in_cuts(read, text: str, rng: random.Random) -> list[dict]:
+    """Rows that a reader tells when ``text`` comes in pieces of any length."""
+    notes, pieces, rows, at = {}, _Pieces(), [], 0
+    while at <= len(text):
+        end = at + rng.randint(1, 9)
+        rows += read(text[at:end], end <= len(text), notes, responses.KeptText(pieces, notes))
+        at = end
+    return rows
+
+
+def test_any_cut_gives_the_reasoning_and_calls_of_the_whole_text(spark):
+    rng, texts, deltas, blocks = random.Random(4), [], [], []
+    parts = ["<think>", "</think>", "<th", "ink>", "</", " ", "\n", "a", "<tool_call>\n", '{"name": "find"}', "\n</tool_call>", "</tool_call>"]
+    for k in range(500):
+        text = "".join(rng.choice(parts) for _ in range(rng.randint(0, 14)))
+        texts.append((str(k), text))
+        deltas += [{"rid": str(k), "turn": 0, "status": "complete"} | row for row in _read_in_cuts(responses.read_reasoning, text, rng)]
+        blocks += [(str(k), row["block_idx"], row["block"]) for row in _read_in_cuts(responses.read_closed_blocks, text, rng)]
+    whole = spark.createDataFrame(texts, "rid string, text string")
+    want = {r.rid: (r[1], r[2]) for r in whole.select("rid", *split_reasoning_columns("text")).collect()}
+    told = responses.join_reasoning(spark.createDataFrame([[row[c.split()[0]] for c in responses.REASONING_SCHEMA.split(", ")] for row in deltas], responses.REASONING_SCHEMA))
+    assert {r.rid: (r.reasoning, r.answer) for r in told.collect()} == want
+    found = [(rid, k, m[0]) for rid, text in texts for k, m in enumerate(re.finditer(TAGGED_JSON_PATTERN, text))]
+    assert blocks == found and found
+
+
+def test_responses_wait_from_their_newest_chunk_on(spark, scratch_dir):
+    # Made up for the test: "slow" pauses for less than the longest wait, "lost" for more.
+    at = lambda ms: dt.datetime(2024, 5, 1) + dt.timedelta(milliseconds=ms)
+    steps = [
+        [("slow", 0, at(0), "he", False, "delta"), ("lost", 0, at(0), "he", False, "delta"), ("lost", 2, at(0), "o", False, "delta")],
+        [("slow", 1, at(900), "l", False, "delta")],
+        [("~other", 0, at(1500), "", True, "delta")],
+        [("slow", 2, at(1600), "lo", True, "delta"), ("slow", 0, at(1600), "he", False, "delta")],
+        [("~other", 1, at(9000), "", True, "delta")],
+    ]
+    for i, rows in enumerate(steps):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/in/{i}")
+    chunks = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{scratch_dir}/in/*")
+    _run(_to_files(responses.assemble(chunks, "0 seconds", 1000), scratch_dir))
+    got = spark.read.parquet(f"{scratch_dir}/out").where("rid <> '~other'").orderBy("rid").collect()
+    assert list(map(tuple, got)) == [("lost", "heo", "incomplete", 2), ("slow", "hello", "complete", 3)]
+
+
+def test_cumulative_texts_may_change_what_was_read(spark, scratch_dir):
+    texts = {"grows": ["<thi", "<think>a", "<think>a</think>�", "<think>a</think>é"], "changes": ["<think>ab", "<think>ac", "no"], "breaks_off": ["x", "x�"]}
+    for step in range(4):
+        rows = [(rid, step, START + dt.timedelta(seconds=step), parts[step], step == len(parts) - 1 and rid != "breaks_off", "cumulative") for rid, parts in texts.items() if step < len(parts)]
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/in/{step}")
+    spark.createDataFrame([("~last", 0, START + dt.timedelta(days=3), "", True, "delta")], SCHEMA).coalesce(1).write.parquet(f"{scratch_dir}/in/9")
+    chunks = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{scratch_dir}/in/*")
+    _run(_to_files(responses.reasoning_deltas(chunks), f"{scratch_dir}/split"))
+    split = responses.join_reasoning(spark.read.parquet(f"{scratch_dir}/split/out"))
+    assert {r.rid: (r.reasoning, r.answer) for r in split.collect()} == {"grows": ("a", "é"), "changes": ("", "no"), "breaks_off": ("", "x�"), "~last": ("", "")}
+    _run(_to_files(responses.assemble(chunks), f"{scratch_dir}/whole"))
+    whole = {r.rid: r.text for r in spark.read.parquet(f"{scratch_dir}/whole/out").collect()}
+    assert whole == {rid: parts[-1] for rid, parts in texts.items()} | {"~last": ""}
+
+
 def test_reasoning_equals_the_split_of_the_whole_text(spark, stream, scratch_dir):
-    _run(jobs.upsert_log_sink(responses.split_reasoning_stream(stream), f"{scratch_dir}/out", f"{scratch_dir}/state"))
-    got = {r.rid: (r.reasoning, r.answer, r.status) for r in jobs.read_latest(spark, f"{scratch_dir}/out", ["rid"]).collect()}
+    _run(_to_files(responses.reasoning_deltas(stream), scratch_dir))
+    deltas = spark.read.parquet(f"{scratch_dir}/out")
+    got = {r.rid: (r.reasoning, r.answer, r.status) for r in responses.join_reasoning(deltas).collect()}
     whole = spark.createDataFrame(list(TEXTS.items()), "rid string, text string").select("rid", *split_reasoning_columns("text"))
     for rid, reasoning, answer in whole.collect():
         assert got[rid] == (reasoning, answer, "incomplete" if rid == "open_block" else "complete")
@@ -54,12 +148,12 @@ def test_reasoning_equals_the_split_of_the_whole_text(spark, stream, scratch_dir
 def test_calls_are_written_once_when_their_block_closes(spark, stream, scratch_dir):
     tools = spark.createDataFrame([("find",)], "name string")
     _run(responses.tool_call_sink(stream, tools, f"{scratch_dir}/out", f"{scratch_dir}/state"))
-    got = spark.read.parquet(f"{scratch_dir}/out")
+    written, got = spark.read.parquet(f"{scratch_dir}/out"), responses.read_tool_calls(spark, f"{scratch_dir}/out")
     whole = tagged_json_calls(spark.createDataFrame(list(TEXTS.items()), "rid string, text string"), tools)
     columns = ["rid", "call_idx", "name", "arguments"]
     assert sorted(map(tuple, got.select(columns).collect())) == sorted(map(tuple, whole.select(columns).collect()))
-    assert got.count() == 3
-    assert got.where("rid = 'calls'").select("batch_id").distinct().count() == 2
+    assert written.count() == 3
+    assert written.where("rid = 'calls'").select("batch_id").distinct().count() == 2
 
 
 def test_inventory_takes_events_in_any_order(spark, scratch_dir):
