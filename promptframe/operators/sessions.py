@@ -23,6 +23,11 @@ def token_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def first_replies(outputs: DataFrame) -> DataFrame:
+    """``rid`` and ``output`` of each request's first sample, from stored completions."""
+    return outputs.where(F.col("sample_idx") == 0).groupBy("rid").agg(F.min("text").alias("output"))
+
+
 def session_usage(requests: DataFrame) -> DataFrame:
     """Tokens that each session sent and received, from recorded requests of whole sessions.
 

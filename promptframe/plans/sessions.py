@@ -13,7 +13,7 @@ from promptframe.tables import cut_lineage, shared_folder, table
 
 def resolve_sessions_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full context of every session request, with the stored reply of its parent in it."""
-    replies = table(spark, data_dir, "gen_outputs").where(F.col("sample_idx") == 0).groupBy("rid").agg(F.min("text").alias("output"))
+    replies = sessions.first_replies(table(spark, data_dir, "gen_outputs"))
     requests = table(spark, data_dir, "gen_requests").where(F.col("session_id").isNotNull()).select(
         "rid", "session_id", "parent_rid", "session_offset", "replace", F.col("submitted_at").alias("at"),
         F.coalesce(F.col("text"), F.array_join(F.col("input_ids").cast("array<string>"), " ")).alias("input"),

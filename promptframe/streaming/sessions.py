@@ -1,7 +1,7 @@
 """Request sessions tracked as a stateful stream.
 
 A session is a tree of requests: each request names the request it continues
-(``parent_rid``) and gets the parent's context followed by its own input.  The
+(``parent_rid``) and gets the parent's context and reply followed by its own input.  The
 stream keeps one state per ``session_id`` and moves it forward request by
 request, in arrival order:
 
@@ -13,29 +13,31 @@ request, in arrival order:
   requests below them; without one, drops the whole session and starts over;
 * ``close``: the session saw no request for ``idle``; its state is dropped.
 
-A request naming a parent the session does not hold (never seen, dropped by a
-replace, or in a closed session) is ``aborted`` and adds nothing to the tree.
-An offset above 0 cuts the parent's context to that many characters before the
-new input is added; 0 or null appends.
+A request is ``aborted`` and adds nothing to the tree if the session does not hold its parent
+(never seen, dropped by a replace, or in a closed session), or if the parent has not finished
+and is not being replaced.  An offset above 0 cuts the parent's context and reply to that many
+characters before the new input is added; 0 or null appends.  A request that the open session
+has taken already is a repeated delivery and gives no event.
 
-Sessions are independent, so the state is partitioned by ``session_id`` across
-the cluster; one session's state is its own tree, which a request can only grow
-by one node.  Idle sessions are closed by an event-time timeout on the
+Sessions are independent, so the state is partitioned by ``session_id`` across the cluster.
+Each request is an entry of its own, written once; a replace only notes when it happened, and
+what is older counts as dropped.  A request therefore costs its own text and the way up to its
+root, however long the session is.  Idle sessions are closed by an event-time timer on the
 watermark, and a request that comes after a gap longer than ``idle`` closes the
 old session before it opens a new one, so the result does not depend on where
-micro-batches begin and end.
+micro-batches begin and end.  Like ``overlaps``, this needs Spark's RocksDB state store.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 SESSION_EVENT_SCHEMA = T.StructType([
     T.StructField("session_id", T.StringType()),
@@ -48,77 +50,108 @@ SESSION_EVENT_SCHEMA = T.StructType([
     T.StructField("depth", T.IntegerType()),
     T.StructField("at", T.TimestampType()),
 ])
-SESSION_STATE_SCHEMA = T.StructType([
-    T.StructField("tree", T.StringType()),
-    T.StructField("last_seen_ms", T.LongType()),
-    T.StructField("events", T.IntegerType()),
-])
+REQUEST_SCHEMA = "place int, parent string, text string, output string, cut int, depth int, finished boolean, drop_output boolean"
 
 
-class SessionTree:
-    """The requests an open session holds: rid -> parent, own text, offset, depth, children.
+class Request(NamedTuple):
+    """A request that a session holds; ``place`` numbers them, ``cut`` is how much it keeps of what was there."""
+
+    place: int
+    parent: str | None
+    text: str
+    output: str
+    cut: int
+    depth: int
+    finished: bool
+    drop_output: bool
+
+
+class StoredMap:
+    """A map state read like a dictionary; what was read or written in one call is not fetched again."""
+
+    def __init__(self, state) -> None:
+        self.state, self.known = state, {}
+
+    def get(self, key: str, default=None):
+        if key not in self.known:
+            self.known[key] = tuple(self.state.getValue((key,))) if self.state.containsKey((key,)) else None
+        return default if self.known[key] is None else self.known[key]
+
+    def __setitem__(self, key: str, value: tuple) -> None:
+        self.known[key] = value
+        self.state.updateValue((key,), tuple(value))
+
+    def clear(self) -> None:
+        self.known = {}
+        self.state.clear()
 
-    Nodes keep only their own input, not their full context, so a session's
-    state grows with the text it received rather than with the square of its
-    depth; a context is rebuilt by walking up to the root when it is emitted.
-    """
 
-    def __init__(self, nodes: dict | None = None):
-        self.nodes: dict[str, dict] = nodes or {}
+class SessionTree:
+    """The requests of an open session.
 
-    @classmethod
-    def loads(cls, text: str | None) -> "SessionTree":
-        return cls(json.loads(text) if text else {})
+    ``requests`` maps a rid to its ``Request``, ``continued`` the rid of a parent to the place
+    from which its continuations count and whether it has one.
+    """
 
-    def dumps(self) -> str:
-        return json.dumps(self.nodes, separators=(",", ":"))
+    def __init__(self, requests=None, continued=None, size: int = 0) -> None:
+        self.requests = {} if requests is None else requests
+        self.continued = {} if continued is None else continued
+        self.size = size
 
-    def _drop_below(self, rid: str) -> None:
-        stack = list(self.nodes[rid]["children"])
-        self.nodes[rid]["children"] = []
-        while stack:
-            node = self.nodes.pop(stack.pop(), None)
-            if node is not None:
-                stack.extend(node["children"])
+    def clear(self) -> None:
+        self.requests.clear()
+        self.continued.clear()
+        self.size = 0
 
-    def context(self, rid: str) -> str:
-        """Full context of a held request: each ancestor's cut and input, from the root down."""
-        chain = []
+    def line(self, rid: str | None) -> list[Request] | None:
+        """A request and all above it, from the root down; None if it was never there or is dropped."""
+        line: list[Request] = []
         while rid is not None:
-            node = self.nodes[rid]
-            chain.append(node)
-            rid = node["parent"]
-        context = ""
-        for node in reversed(chain):
-            if node["parent"] is not None and node["offset"]:
-                context = context[: node["offset"]]
-            context += node["text"]
+            found = self.requests.get(rid)
+            if found is None:
+                return None
+            request = Request(*found)
+            if request.parent is not None and request.place < self.continued.get(request.parent, (0, False))[0]:
+                return None
+            line.append(request)
+            rid = request.parent
+        return line[::-1]
+
+    @staticmethod
+    def context(line: list[Request]) -> str:
+        """What the last request of ``line`` sends to the model."""
+        context = reply = ""
+        for request in line:
+            before = context if request.drop_output else context + reply
+            context = (before[: request.cut] if request.cut else before) + request.text
+            reply = request.output
         return context
 
-    def add(self, rid: str, parent: str | None, text: str | None, offset: int | None, replace: bool):
-        """Apply one request; returns (event, status, context, depth)."""
-        text = text or ""
+    def add(
+        self, rid: str, parent: str | None, text: str | None, offset: int | None, replace: bool,
+        output: str | None = None, finished: bool = True, drop_output: bool = False,
+    ) -> tuple[str, str, str | None, int | None] | None:
+        """Apply one request; returns (event, status, context, depth), or None for one taken before."""
+        if self.requests.get(rid) is not None:
+            return None
+        if parent is None and replace:
+            self.clear()
+        line: list[Request] = []
         if parent is None:
-            if replace:
-                self.nodes.clear()
-                event = "replace"
-            else:
-                event = "open" if not self.nodes else "root"
-            depth = 0
+            event = "replace" if replace else "root" if self.size else "open"
         else:
-            node = self.nodes.get(parent)
-            if node is None:
+            line = self.line(parent)
+            if line is None or not (line[-1].finished or replace):
                 return ("replace" if replace else "append"), "aborted", None, None
-            if replace:
-                self._drop_below(parent)
-                event = "replace"
-            else:
-                event = "branch" if node["children"] else "append"
-            depth = node["depth"] + 1
-            node["children"].append(rid)
-        cut = offset if parent is not None and offset is not None and offset > 0 else None
-        self.nodes[rid] = {"parent": parent, "text": text, "offset": cut, "depth": depth, "children": []}
-        return event, "ok", self.context(rid), depth
+            since, has_one = self.continued.get(parent, (0, False))
+            event = "replace" if replace else "branch" if has_one else "append"
+            if replace or not has_one:
+                self.continued[parent] = (self.size if replace else since, True)
+        cut = offset if line and offset is not None and offset > 0 else 0
+        request = Request(self.size, parent, text or "", output or "", cut, len(line), finished, drop_output)
+        self.requests[rid] = request
+        self.size += 1
+        return event, "ok", self.context([*line, request]), len(line)
 
 
 def _close_row(session_id: str, idx: int, at_ms: int) -> dict:
@@ -128,32 +161,34 @@ def _close_row(session_id: str, idx: int, at_ms: int) -> dict:
     }
 
 
-def advance_session(session_id: str, tree: SessionTree, last_seen_ms: int | None, events: int,
-                    rows: pd.DataFrame, idle_ms: int):
+def advance_session(session_id: str, tree: SessionTree, last_seen_ms: int | None, events: int, rows: pd.DataFrame, idle_ms: int):
     """Move one session forward over ``rows`` (sorted in arrival order).
 
-    Returns the emitted event rows and the new (tree, last_seen_ms, events).
+    Returns the emitted event rows and the new (last_seen_ms, events); ``tree`` is changed in place.
     """
     out = []
-    for rid, parent, text, offset, replace, at in zip(
-        rows["rid"], rows["parent_rid"], rows["input"], rows["session_offset"], rows["replace"], rows["submitted_at"]
-    ):
-        at_ms = int(pd.Timestamp(at).value // 1_000_000)
-        if last_seen_ms is not None and tree.nodes and at_ms - last_seen_ms > idle_ms:
+    for row in rows.itertuples():
+        at_ms = int(pd.Timestamp(row.submitted_at).value // 1_000_000)
+        if last_seen_ms is not None and tree.size and at_ms - last_seen_ms > idle_ms:
             out.append(_close_row(session_id, events, last_seen_ms + idle_ms))
             events += 1
-            tree = SessionTree()
-        parent = None if parent is None or pd.isna(parent) else str(parent)
-        offset = None if offset is None or pd.isna(offset) else int(offset)
-        replace = bool(replace) if replace is not None and not pd.isna(replace) else False
-        event, status, context, depth = tree.add(str(rid), parent, None if pd.isna(text) else str(text), offset, replace)
+            tree.clear()
+        given = lambda value, kind: None if value is None or pd.isna(value) else kind(value)
+        parent = given(row.parent_rid, str)
+        added = tree.add(
+            str(row.rid), parent, given(row.input, str), given(row.session_offset, int), given(row.replace, bool) or False,
+            given(row.output, str), given(row.finished, bool) or False, given(row.drop_output, bool) or False,
+        )
+        last_seen_ms = at_ms if last_seen_ms is None else max(last_seen_ms, at_ms)
+        if added is None:
+            continue
+        event, status, context, depth = added
         out.append({
-            "session_id": session_id, "event_idx": events, "rid": str(rid), "parent_rid": parent, "event": event,
+            "session_id": session_id, "event_idx": events, "rid": str(row.rid), "parent_rid": parent, "event": event,
             "status": status, "context": context, "depth": depth, "at": pd.Timestamp(at_ms, unit="ms"),
         })
         events += 1
-        last_seen_ms = at_ms if last_seen_ms is None else max(last_seen_ms, at_ms)
-    return out, tree, last_seen_ms, events
+    return out, last_seen_ms, events
 
 
 def _frame(rows: list[dict]) -> pd.DataFrame:
@@ -163,54 +198,70 @@ def _frame(rows: list[dict]) -> pd.DataFrame:
     return frame
 
 
-def session_state_fn(idle_ms: int):
-    """Stateful function for ``applyInPandasWithState`` keyed by ``session_id``."""
-
-    def fn(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        session_id = key[0]
-        if state.hasTimedOut:
-            _, last_seen_ms, events = state.get
-            state.remove()
-            yield _frame([_close_row(session_id, events, last_seen_ms + idle_ms)])
+class SessionTracker(StatefulProcessor):
+    """Moves the session of one ``session_id`` forward with every micro-batch."""
+
+    def __init__(self, idle_ms: int) -> None:
+        self.idle_ms = idle_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.requests = handle.getMapState("requests", "rid string", REQUEST_SCHEMA)
+        self.continued = handle.getMapState("continued", "rid string", "since int, has_one boolean")
+        self.now = handle.getValueState("now", "size int, last_seen long, events int")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        known = self.now.exists()
+        size, last_seen, events = self.now.get() if known else (0, None, 0)
+        tree = SessionTree(StoredMap(self.requests), StoredMap(self.continued), size)
+        batch = pd.concat(list(rows), ignore_index=True).sort_values(["submitted_at", "rid"], kind="stable")
+        out, last_seen, events = advance_session(key[0], tree, last_seen, events, batch, self.idle_ms)
+        self.now.update((tree.size, last_seen, events))
+        if not known:
+            self.handle.registerTimer(max(last_seen + self.idle_ms, timerValues.getCurrentWatermarkInMs() + 1))
+        if out:
+            yield _frame(out)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        size, last_seen, events = self.now.get()
+        if last_seen + self.idle_ms > timerValues.getCurrentWatermarkInMs():
+            self.handle.registerTimer(last_seen + self.idle_ms)  # requests have come since the timer was set
             return
-        if state.exists:
-            tree_json, last_seen_ms, events = state.get
-            tree = SessionTree.loads(tree_json)
-        else:
-            tree, last_seen_ms, events = SessionTree(), None, 0
-        batch = pd.concat(list(pdfs), ignore_index=True).sort_values(["submitted_at", "rid"], kind="stable")
-        out, tree, last_seen_ms, events = advance_session(session_id, tree, last_seen_ms, events, batch, idle_ms)
-        state.update((tree.dumps(), int(last_seen_ms), int(events)))
-        state.setTimeoutTimestamp(max(last_seen_ms + idle_ms, state.getCurrentWatermarkMs() + 1))
-        yield _frame(out)
+        self.requests.clear()
+        self.continued.clear()
+        self.now.clear()
+        if size:
+            yield _frame([_close_row(key[0], events, last_seen + self.idle_ms)])
+
+    def close(self) -> None:
+        pass
 
-    return fn
 
+def session_inputs(requests: DataFrame, replies: DataFrame | None = None) -> DataFrame:
+    """The columns a session needs; token-id inputs become space-joined text.
 
-def session_inputs(requests: DataFrame) -> DataFrame:
-    """The columns a session needs from ``gen_requests``; token-id inputs become space-joined text."""
-    return requests.where(F.col("session_id").isNotNull()).select(
-        "session_id", "rid", "parent_rid", "session_offset", "replace", "submitted_at",
+    ``requests`` has the columns of stored generation requests and may have ``finished`` and
+    ``drop_output``; without them every request has finished and no reply is dropped.
+    ``replies`` has ``rid`` (once each) and ``output``.
+    """
+    flag = lambda name, default: F.col(name) if name in requests.columns else F.lit(default).alias(name)
+    rows = requests.where(F.col("session_id").isNotNull()).select(
+        "session_id", "rid", "parent_rid", "session_offset", "replace", "submitted_at", flag("finished", True), flag("drop_output", False),
         F.coalesce(F.col("text"), F.array_join(F.col("input_ids").cast("array<string>"), " ")).alias("input"),
     )
+    return rows.withColumn("output", F.lit(None).cast("string")) if replies is None else rows.join(replies, "rid", "left")
 
 
-def track_sessions(requests: DataFrame, idle: str = "7 days", lateness: str = "1 hour") -> DataFrame:
+def track_sessions(requests: DataFrame, replies: DataFrame | None = None, idle: str = "7 days", lateness: str = "1 hour") -> DataFrame:
     """Session events from a stream of requests (append mode, one row per request and close).
 
-    ``requests`` has the ``gen_requests`` columns.  ``idle`` is how long a session
-    stays open without a request; ``lateness`` is the watermark delay on
-    ``submitted_at``.
+    ``requests`` and ``replies`` are as in ``session_inputs``; the replies may be a stored table.
+    ``idle`` is how long a session stays open without a request; ``lateness`` is the
+    watermark delay on ``submitted_at``.
     """
-    idle_ms = interval_ms(idle)
-    return (
-        session_inputs(requests)
-        .withWatermark("submitted_at", lateness)
-        .groupBy("session_id")
-        .applyInPandasWithState(
-            session_state_fn(idle_ms), SESSION_EVENT_SCHEMA, SESSION_STATE_SCHEMA, "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
+    rows = session_inputs(requests.withWatermark("submitted_at", lateness), replies)
+    return rows.groupBy("session_id").transformWithStateInPandas(
+        SessionTracker(interval_ms(idle)), outputStructType=SESSION_EVENT_SCHEMA, outputMode="append", timeMode="EventTime"
     )
 
 

@@ -4,9 +4,11 @@ import datetime as dt
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from promptframe.operators.sessions import resolve_sessions
 from promptframe.operators.warmup import rank_shared_prefixes, write_warmup_requests
-from promptframe.streaming.sessions import SessionTree
+from promptframe.streaming.sessions import SessionTree, track_sessions
 
 SCHEMA = "rid string, session_id string, parent_rid string, session_offset int, replace boolean, at timestamp, {0} finished boolean, drop_output boolean"
 
@@ -18,11 +20,11 @@ def test_random_trees_equal_replay_in_arrival_order(spark):
         known = seen[session][-6:] + ["unknown"]
         parent = None if not seen[session] or rng.random() < 0.08 else rng.choice(known)
         at = dt.datetime(2024, 1, 1) + dt.timedelta(seconds=i // 2)  # pairs arrive at the same time
-        rows.append((rid, session, parent, rng.choice([None, 0, 3]), rng.choice([None, False, False, True]), at, rng.choice([None, "ab", "xyz"]), None, True, None))
+        rows.append((rid, session, parent, rng.choice([None, 0, 3]), rng.choice([None, False, False, True]), at, rng.choice([None, "ab", "xyz"]), rng.choice([None, "", "12"]), rng.random() < 0.9, rng.choice([None, False, True])))
         seen[session].append(rid)
     trees, expected = defaultdict(SessionTree), {}
-    for rid, session, parent, offset, replace, _, text, *_ in sorted(rows, key=lambda r: (r[5], r[0])):
-        _, status, context, depth = trees[session].add(rid, parent, text, offset, bool(replace))
+    for rid, session, parent, offset, replace, _, text, output, finished, drop in sorted(rows, key=lambda r: (r[5], r[0])):
+        _, status, context, depth = trees[session].add(rid, parent, text, offset, bool(replace), output, finished, bool(drop))
         expected[rid] = (status, context, depth)
     shuffled = rng.sample(rows, len(rows))
     got = resolve_sessions(spark.createDataFrame(shuffled, SCHEMA.format("input string, output string,"))).collect()
@@ -31,6 +33,36 @@ def test_random_trees_equal_replay_in_arrival_order(spark):
     assert {"ok", "aborted"} == {r.status for r in got}
 
 
+def test_streamed_contexts_equal_the_batch_result(spark, scratch_dir):
+    """Sessions cut into micro-batches anywhere, with repeated deliveries."""
+    rng, rows, start = random.Random(8), [], dt.datetime(2024, 1, 1)
+    for i in range(60):
+        earlier = [row[0] for row in rows if row[1] == f"s{i % 3}"]
+        parent = rng.choice([*earlier[-4:], "unknown"]) if earlier and rng.random() < 0.9 else None
+        rows.append((f"r{i}", f"s{i % 3}", parent, rng.choice([None, 4]), rng.random() < 0.1, start + dt.timedelta(minutes=i), f"q{i} ", rng.random() < 0.9, rng.random() < 0.2))
+    replies = spark.createDataFrame([(f"r{i}", f"a{i} ") for i in range(0, 60, 2)], "rid string, output string")
+    schema = "rid string, session_id string, parent_rid string, session_offset int, replace boolean, submitted_at timestamp, text string, finished boolean, drop_output boolean"
+    end = ("end", "end", None, None, False, start + dt.timedelta(days=30), "", True, False)
+    for k, part in enumerate([rows[:20], rows[17:35], rows[35:], [end]]):
+        spark.createDataFrame(part, schema).withColumn("input_ids", F.lit(None).cast("array<int>")).coalesce(1).write.parquet(f"{scratch_dir}/in/{k}")
+    given = spark.read.parquet(f"{scratch_dir}/in/*")
+    stream = spark.readStream.schema(given.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch_dir}/in/*")
+    store = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(store)
+    spark.conf.set(store, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        events = track_sessions(stream, replies).writeStream.format("parquet").option("path", f"{scratch_dir}/out").option("checkpointLocation", f"{scratch_dir}/state")
+        events.trigger(availableNow=True).start().awaitTermination()
+    finally:
+        spark.conf.set(store, before)
+    got = spark.read.parquet(f"{scratch_dir}/out").where("session_id <> 'end'").collect()
+    asked = given.distinct().where("rid <> 'end'").withColumnsRenamed({"submitted_at": "at", "text": "input"}).join(replies, "rid", "left")
+    want = {r.rid: (r.status, r.context, r.depth) for r in resolve_sessions(asked).collect()}
+    told = [r for r in got if r.event != "close"]
+    assert {r.rid: (r.status, r.context, r.depth) for r in told} == want
+    assert sum(r.event == "close" for r in got) == 3 and any("a" in (r.context or "") for r in told)
+
+
 def test_outputs_of_parents_in_token_ids(spark):
     at = lambda s: dt.datetime(2024, 1, 1, 0, 0, s)
     rows = [
