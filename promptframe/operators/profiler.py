@@ -38,7 +38,7 @@ def categorize_kernels(trace: DataFrame, rules: Sequence[tuple[str, str]] = DEFA
     return trace.select("name").distinct().select("name", kernel_category("name", rules).alias("category"))
 
 
-def exclusive_time(trace: DataFrame, buckets: int = 64) -> DataFrame:
+def exclusive_time(trace: DataFrame, range_rows: int = 100_000) -> DataFrame:
     """Exclusive time per interval: overlap goes to the interval that started first.
 
     Per run, intervals are ordered by (start_ns, event_id) on one timeline;
@@ -46,13 +46,14 @@ def exclusive_time(trace: DataFrame, buckets: int = 64) -> DataFrame:
     is ``max(0, end - max(start, prev_end))`` (the whole duration for the first).
 
     To keep one long trace from landing in one task, each run's time span is cut
-    into ``buckets`` start-time ranges.  A running max inside each bucket and the
+    into start-time ranges of ``range_rows`` rows on average.  A running max inside each bucket and the
     carried max end of all earlier buckets (one summary row per bucket) give the
     same ``prev_end`` as a window over the whole run.
     """
     iv = trace.withColumn("end_ns", F.col("start_ns") + F.col("duration_ns"))
-    span = iv.groupBy("run").agg(F.min("start_ns").alias("_lo"), F.max("start_ns").alias("_hi"))
-    width = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / F.lit(buckets))).cast("bigint")
+    span = iv.groupBy("run").agg(F.min("start_ns").alias("_lo"), F.max("start_ns").alias("_hi"), F.count(F.lit(1)).alias("_n"))
+    ranges = F.ceil(F.col("_n") / F.lit(range_rows))
+    width = F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) / ranges)).cast("bigint")
     spans = span.select("run", "_lo", width.alias("_w"))
     bucketed = iv.join(spans, "run").withColumn(
         "_b", F.floor((F.col("start_ns") - F.col("_lo")) / F.col("_w")).cast("int")

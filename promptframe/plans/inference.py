@@ -7,7 +7,7 @@ deterministic ``HashBackend`` so their dataflow can be checked without a model.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from promptframe.functions.ordering import with_group_position
@@ -56,16 +56,9 @@ def run_batch_inference_job(spark: SparkSession, data_dir: str, out_path: str, b
             raise
     todo = pending_samples(spark, data_dir, stored)
     laid = todo.repartitionByRange(partitions, F.col("prompt")).sortWithinPartitions("prompt")
-    results = inference.generate(laid, backend)
-    before = spark.read.parquet(out_path).count() if _exists(spark, out_path) else 0
-    results.write.mode("append").parquet(out_path)
-    return spark.read.parquet(out_path).count() - before
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    written = Observation()
+    inference.generate(laid, backend).observe(written, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(out_path)
+    return written.get["rows"]
 
 
 def generate_typed_query(spark: SparkSession, data_dir: str) -> DataFrame:
