@@ -25,7 +25,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from promptframe.llm.common import Numbering, slices
+from promptframe.functions.batches import slices
+from promptframe.llm.common import Numbering
 from promptframe.tables import cut_lineage, shared_folder
 
 LEAST_COUNT = 100

@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promptframe.llm.common import Numbering, slices
+from promptframe.functions.batches import slices
+from promptframe.llm.common import Numbering
 
 LEAST_WORDS = 24
 LEAST_PERIODS = 3

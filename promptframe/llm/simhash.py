@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promptframe.llm.common import slices
+from promptframe.functions.batches import slices
 from promptframe.tables import cut_lineage
 
 SHINGLE_WORDS = 3

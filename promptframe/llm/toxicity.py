@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promptframe.llm.common import slices
+from promptframe.functions.batches import slices
 
 #: Bounds of the labelled sample: documents of each label, and their longest text.
 SAMPLE_DOCUMENTS = 2500

@@ -1,7 +1,8 @@
 """Tokenization and detokenization with an existing tokenizer library, in Arrow batches.
 
-The tokenizer file is loaded once per Python worker and reused by every batch;
-whole batches go through the library's batch encoder.
+The tokenizer file is loaded once per Python worker and reused by every batch.  Texts go
+through the library's batch encoder in slices, since an encoding is many times larger than
+its text.
 """
 
 from __future__ import annotations
@@ -11,12 +12,18 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from promptframe.functions.batches import slices
+
 DEFAULT_TOKENIZER_FILE = "byte_bpe_50k.json"
 
+#: Text that a worker encodes at once.
+SLICE_BYTES = 500_000
+
 
 def default_tokenizer_path() -> str:
     """The byte-level BPE file in the folder named by ``TOKENIZER_DIR``."""
@@ -36,14 +43,13 @@ def token_ids(text: Column | str, tokenizer_path: str | None = None) -> Column:
     """Token ids of each text (null stays null), as ``array<int>``."""
     path = tokenizer_path or default_tokenizer_path()
 
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tok = _load(path)
         for texts in batches:
-            values = texts.tolist()
-            present = [t for t in values if t is not None]
-            encoded = iter(tok.encode_batch(present, add_special_tokens=False)) if present else iter(())
-            yield pd.Series([None if t is None else next(encoded).ids for t in values], dtype=object)
+            for some in slices(pa.record_batch([texts], ["text"]), "text", SLICE_BYTES):
+                encoded = iter(tok.encode_batch_fast(some["text"].drop_null().to_pylist(), add_special_tokens=False))
+                yield pa.array([next(encoded).ids if present.as_py() else None for present in some["text"].is_valid()], pa.list_(pa.int32()))
 
     return encode(F.col(text) if isinstance(text, str) else text)
 
