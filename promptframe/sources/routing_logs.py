@@ -16,11 +16,22 @@ EXPERT_COLUMNS = {
 }
 
 
-def file_headers(spark: SparkSession, path: str) -> dict[str, str]:
-    """First line of every CSV file below ``path``."""
-    lines = spark.read.option("recursiveFileLookup", "true").text(path).select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
-    first = lines.where("start = 0").withColumn("line", F.monotonically_increasing_id()).groupBy("file").agg(F.min_by("value", "line").alias("header"))
-    return {row["file"]: row["header"] for row in first.collect()}  # a row for each file
+def header_hashes(spark: SparkSession, path: str) -> DataFrame:
+    """``file`` and a 64-bit hash of its first line, ``header``, for every file below ``path``.
+
+    A number for each file is aggregated as lines are read; texts would need all lines sorted by file.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(path).where("_metadata.file_block_start = 0")
+    hashed = lines.select(F.col("_metadata.file_path").alias("file"), F.xxhash64("value").alias("header"), F.monotonically_increasing_id().alias("line"))
+    return hashed.groupBy("file").agg(F.min_by("header", "line").alias("header"))
+
+
+def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The CSV files below ``path`` by their first line, which is read from one file of each kind."""
+    files = defaultdict(list)
+    for row in header_hashes(spark, path).collect():  # a row for each file
+        files[row["header"]].append(row["file"])
+    return {spark.read.text(min(own)).where("_metadata.file_block_start = 0").first()["value"]: own for own in files.values()}
 
 
 def read_routing_logs(spark: SparkSession, path: str) -> DataFrame:
@@ -31,11 +42,8 @@ def read_routing_logs(spark: SparkSession, path: str) -> DataFrame:
     Ids that are no integers of at least 0 are left out.  Raises ``ValueError`` with the name
     of a file whose header fits no layout.
     """
-    files = defaultdict(list)
-    for file, header in file_headers(spark, path).items():
-        files[header].append(file)
     found = spark.createDataFrame([], "layer int, expert int, file string")
-    for header, own in sorted(files.items()):
+    for header, own in sorted(files_by_header(spark, path).items()):
         (columns,) = csv.reader([header])
         experts = next((names for names in EXPERT_COLUMNS.values() if {"layer", *names} <= set(columns)), None)
         if experts is None:

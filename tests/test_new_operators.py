@@ -56,6 +56,16 @@ def test_routing_files_of_all_layouts(spark, tmp_path):
         routing_logs.read_routing_logs(spark, str(tmp_path))
 
 
+def test_headers_are_found_without_sorting_lines(spark, tmp_path, capsys):
+    for name, header in (("a", "layer,x"), ("b", "layer,x"), ("c", "y,layer")):
+        (tmp_path / f"{name}.csv").write_text(f"{header}\n" + "1,2\n" * 50)
+    found = {header: sorted(file[-5:] for file in files) for header, files in routing_logs.files_by_header(spark, str(tmp_path)).items()}
+    assert found == {"layer,x": ["a.csv", "b.csv"], "y,layer": ["c.csv"]}
+    routing_logs.header_hashes(spark, str(tmp_path)).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
 def test_stored_vectors_are_reused(spark, tmp_path):
     class Counting:
         """A backend that refuses to embed a text twice in one call."""
