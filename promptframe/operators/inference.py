@@ -91,15 +91,22 @@ class HashBackend:
         return out
 
     def logprobs(self, texts: Sequence[str], top: int = 0) -> list[list[tuple[str, float, list[tuple[str, float]]]]]:
-        def score(text: str, i: int, token: str) -> float:
-            return -int(self._digest(text, i, token)[:4], 16) / 65536.0
-
         out = []
         for text in texts:
+            # Every score is a digest of the text, a position and a token; the text is read once for all of them.
+            read = hashlib.md5(f"{self.seed}|{text}|".encode("utf-8"))
             positions = []
             for i, token in enumerate((text or "").split()):
-                others = sorted(((w, score(text, i, w)) for w in {token, *_WORDS}), key=lambda a: (-a[1], a[0])) if top else []
-                positions.append((token, score(text, i, token), others[:top]))
+                at = read.copy()
+                at.update(b"%d|" % i)
+
+                def score(word: str) -> float:
+                    digest = at.copy()
+                    digest.update(word.encode("utf-8"))
+                    return -int.from_bytes(digest.digest()[:2]) / 65536.0
+
+                others = sorted((-score(w), w) for w in {token, *_WORDS}) if top else []
+                positions.append((token, score(token), [(w, -x) for x, w in others[:top]]))
             out.append(positions)
         return out
 

@@ -1,12 +1,13 @@
-"""Long texts go to tokenizers in parts."""
+"""Long texts go to tokenizers and models in parts, and each is read once."""
 
 from __future__ import annotations
 
+import hashlib
 from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
-from promptframe.operators import tokenize
+from promptframe.operators import inference, tokenize
 
 
 def _texts(spark):
@@ -24,6 +25,9 @@ def _counting():
 
         encode_batch_fast = encode_batch
 
+        def logprobs(self, texts, top=0):
+            return [[("all", float(sum(len(t or "") for t in texts)), [])] for _ in texts]
+
     return Counting()
 
 
@@ -33,3 +37,14 @@ def test_texts_are_encoded_in_parts(spark, monkeypatch):
     got = {r.id: r.token_ids for r in tokenize.tokenize(_texts(spark)).select("id", "token_ids").collect()}
     assert len(got) == 40 and got.pop(7) is None
     assert all(100_000 <= seen <= 1_000_000 for (seen,) in got.values())
+
+
+def test_a_text_is_hashed_once_for_all_its_positions(monkeypatch):
+    hashed = []
+    monkeypatch.setattr(inference, "hashlib", SimpleNamespace(md5=lambda data: hashed.append(len(data)) or hashlib.md5(data)))
+    text = "one two " * 500
+    (positions,) = inference.HashBackend(seed=3).logprobs([text], top=2)
+    assert len(positions) == 1000 and sum(hashed) < 2 * len(text)
+    token, logprob, best = positions[9]
+    assert (token, logprob) == ("two", -int(hashlib.md5(f"3|{text}|9|two".encode()).hexdigest()[:4], 16) / 65536)
+    assert len(best) == 2 and best[0][1] >= best[1][1]
