@@ -22,14 +22,19 @@ import hashlib
 import json
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from promptframe.functions.batches import slices
 from promptframe.functions.text import whitespace_tokens
 
+#: Text whose positions are scored at once: each position becomes many times larger than its token.
+SCORED_BYTES = 250_000
+
 GENERATION_FIELDS = [
     T.StructField("text", T.StringType()),
     T.StructField("finish_reason", T.StringType()),
@@ -188,14 +193,13 @@ def typed_result(results: DataFrame, kind: str = "kind") -> DataFrame:
 
 def _logprob_batches(backend, text_col: str, keep: Sequence[str], top: int, schema: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = batch.to_pylist()
-            scores = backend.logprobs([r[text_col] for r in rows], top)
-            out = {c: [r[c] for r in rows] for c in keep}
-            out["tokens"] = [
-                [{"pos": i, "token": t, "logprob": lp, "top": [{"token": a, "logprob": x} for a, x in best]} for i, (t, lp, best) in enumerate(s)]
-                for s in scores
-            ]
+        for some in (part for batch in batches for part in slices(batch, text_col, SCORED_BYTES)):
+            scores = backend.logprobs(some[text_col].to_pylist(), top)
+            text = np.repeat(np.arange(len(scores)), [len(s) for s in scores])
+            out = {c: some[c].take(pa.array(text)) for c in keep}
+            out["pos"] = [i for s in scores for i in range(len(s))]
+            for place, field in enumerate(("token", "logprob", "top")):
+                out[field] = [position[place] for s in scores for position in s]
             yield pa.RecordBatch.from_pydict(out, schema=schema)
 
     return run
@@ -207,14 +211,11 @@ def token_logprobs(df: DataFrame, backend, text: str = "text", keep: Sequence[st
     ``top`` likeliest alternatives of each position are in the column of that name.
     """
     alternative = T.StructType([T.StructField("token", T.StringType()), T.StructField("logprob", T.DoubleType())])
-    token = T.StructType([
+    schema = _output_schema(df, keep, [
         T.StructField("pos", T.IntegerType()), T.StructField("token", T.StringType()), T.StructField("logprob", T.DoubleType()),
         T.StructField("top", T.ArrayType(alternative)),
     ])
-    schema = _output_schema(df, keep, [T.StructField("tokens", T.ArrayType(token))])
-    run = _logprob_batches(backend, text, keep, top, to_arrow_schema(schema))
-    scored = df.select(*keep, text).mapInArrow(run, schema)
-    return scored.select(*keep, F.explode("tokens").alias("t")).select(*keep, "t.*")
+    return df.select(*keep, text).mapInArrow(_logprob_batches(backend, text, keep, top, to_arrow_schema(schema)), schema)
 
 
 def continuation_logprobs(df: DataFrame, backend, prompt: str, continuation: str, keep: Sequence[str], top: int = 0) -> DataFrame:

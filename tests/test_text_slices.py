@@ -39,6 +39,11 @@ def test_texts_are_encoded_in_parts(spark, monkeypatch):
     assert all(100_000 <= seen <= 1_000_000 for (seen,) in got.values())
 
 
+def test_texts_are_scored_in_parts(spark):
+    got = {r.id: r.logprob for r in inference.token_logprobs(_texts(spark), _counting(), keep=("id",)).collect()}
+    assert len(got) == 40 and max(got.values()) <= 1_000_000
+
+
 def test_a_text_is_hashed_once_for_all_its_positions(monkeypatch):
     hashed = []
     monkeypatch.setattr(inference, "hashlib", SimpleNamespace(md5=lambda data: hashed.append(len(data)) or hashlib.md5(data)))
