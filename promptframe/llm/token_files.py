@@ -16,15 +16,19 @@ stands for, and ``symbols`` the compressed ids.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from promptframe.functions.batches import slices
+
 FILE_SCHEMA = "part int, number int, doc_ids array<long>, ends array<long>, base long, rounds array<int>, rules binary, lengths binary, symbols binary"
 SEGMENT_TOKENS = 1 << 20
 #: A pair of neighbours that occurs so often in a segment becomes a symbol.
@@ -32,10 +36,13 @@ LEAST_COUNT = 4
 #: Words whose ids a worker keeps before it starts anew, and words tokenised in one call.
 TABLE_WORDS = 1_000_000
 CALL_WORDS = 100
-#: Words of these characters are normalised by lower-casing alone, and each character is one byte.
-PLAIN = re.compile(r"[!-~]+")
+#: Text that is cut into words at once; the more, the fewer words are looked up again.
+CALL_BYTES = 8_000_000
+#: Letters beyond ASCII that, like ASCII, are normalised by lower-casing alone.
+LETTERS = "\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u017F"
+PLAIN = re.compile(f"[!-~{LETTERS}]+")
 #: Where the tokenizer cuts a plain word; parts are tokenised on their own.
-PLAIN_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+PLAIN_PARTS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[a-z{LETTERS}]+|[0-9]|[^a-z0-9{LETTERS}]+")
 #: A word of its own for every tokenizer used here; it marks where the ids of the next word begin.
 MARK = "\x1f"
 
@@ -49,19 +56,27 @@ class WordEncoder:
     """
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.added = re.compile("|".join(added) or "(?!)", re.IGNORECASE)
+        # The model reads bytes, each written as a character of its own.
+        written = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.letters = {i: written(chr(i))[0][0] for i in range(0xC0, 0x180)}
+        self.model = self.tokenizer.model
         self.table: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
     def _plain(self, word: str) -> bytes:
-        parts = PLAIN_PARTS.findall(word.lower())
+        word = word.lower()
+        if word in self.parts:
+            return self.parts[word]
+        parts = [word] if word.isalpha() else PLAIN_PARTS.findall(word)
         for part in parts:
             if part not in self.parts:
-                self.parts[part] = np.array([t.id for t in self.tokenizer.model.tokenize(part)], "<u4").tobytes()
+                read = part if part.isascii() else part.translate(self.letters)
+                self.parts[part] = array("I", [t.id for t in self.model.tokenize(read)]).tobytes()
         return b"".join([self.parts[part] for part in parts])
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
@@ -86,12 +101,18 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of every text."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
+        split = pc.split_pattern(pa.array([t.replace("\n", " ") for t in texts], pa.large_string()), " ")
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.table) > TABLE_WORDS:
             self.table.clear()
             self.parts.clear()
-        self.learn(list(set().union(*split).difference(self.table)))
-        return [b"".join(map(self.table.__getitem__, words)) for words in split]
+        self.learn([w for w in words if w not in self.table])
+        ids = pa.array(map(self.table.__getitem__, words), pa.large_binary()).take(coded.indices)
+        _, places, raw = ids.buffers()
+        ends = np.frombuffer(places, np.int64)[split.offsets.to_numpy()].tolist()
+        raw = memoryview(raw or b"")
+        return [bytes(raw[a:b]) for a, b in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -99,21 +120,21 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def frequent_pairs(symbols: np.ndarray, least: int = LEAST_COUNT) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of neighbours that occur ``least`` times or more, sorted, and for every place the number of its pair or -1."""
-    pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
+def frequent_pairs(pairs: np.ndarray, least: int = LEAST_COUNT) -> tuple[np.ndarray, np.ndarray]:
+    """The values that occur ``least`` times or more, sorted, and for every place the number of its value or -1."""
     ordered = np.sort(pairs)
     often = ordered[least - 1 :][ordered[least - 1 :] == ordered[: max(0, len(ordered) - least + 1)]]
     often = often[np.r_[True, often[1:] != often[:-1]]] if len(often) else often
-    number = np.full(len(pairs), -1, np.int64)
-    if len(often):
-        # A table of hashes rules most other pairs out before the search.
-        slot = lambda x: ((x * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
-        taken = np.zeros(1 << 20, bool)
-        taken[slot(often)] = True
-        at = np.flatnonzero(taken[slot(pairs)])
-        found = np.minimum(np.searchsorted(often, pairs[at]), len(often) - 1)
-        number[at] = np.where(often[found] == pairs[at], found, -1)
+    if not len(often):
+        return often, np.full(len(pairs), -1, np.int32)
+    # A table of hashes finds most values at once; only those that share a place in it are searched for.
+    slot = lambda x: (x * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
+    owner = np.full(1 << 20, -1, np.int32)
+    owner[slot(often)] = np.arange(len(often), dtype=np.int32)
+    number = owner[slot(pairs)]
+    other = np.flatnonzero((often[number] != pairs) & (number >= 0))
+    found = np.minimum(np.searchsorted(often, pairs[other]), len(often) - 1)
+    number[other] = np.where(often[found] == pairs[other], found, -1)
     return often, number
 
 
@@ -125,25 +146,30 @@ def compress(ids: np.ndarray) -> tuple[int, list[int], np.ndarray, np.ndarray, n
     symbols = ids.astype(np.uint32)
     base = top = int(symbols.max(initial=0)) + 1
     rules, sizes, lengths = [np.zeros((0, 2), np.uint32)], [], np.zeros(0, np.uint32)
+    places = np.arange(len(symbols) - 1)
     while True:
-        often, number = frequent_pairs(symbols)
-        at = np.flatnonzero(number >= 0)
+        pairs = (symbols[places].astype(np.uint64) << np.uint64(32)) | symbols[places + 1]
+        often, number = frequent_pairs(pairs)
+        at, number = places[number >= 0], number[number >= 0]
         if not len(at):
             return base, sizes, np.concatenate(rules), lengths, symbols
         # Of pairs that overlap, every second one is replaced.
         start = np.r_[True, np.diff(at) > 1]
         run = np.arange(len(at)) - np.maximum.accumulate(np.where(start, np.arange(len(at)), 0))
-        at = at[run % 2 == 0]
+        at, number = at[run % 2 == 0], number[run % 2 == 0]
         used = np.zeros(len(often), bool)
-        used[number[at]] = True
+        used[number] = True
         new = np.cumsum(used) - 1
         pairs = np.stack([often[used] >> np.uint64(32), often[used] & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32)
         known = np.append(lengths, np.uint32(1))  # the last one is for ids
         lengths = np.append(lengths, known[np.where(pairs >= base, pairs.astype(np.int64) - base, -1)].sum(1, dtype=np.uint32))
-        symbols[at] = top + new[number[at]]
+        symbols[at] = top + new[number]
         kept = np.ones(len(symbols), bool)
         kept[at + 1] = False
         symbols = symbols[kept]
+        # Pairs of older symbols were rare or are gone, so only those with a new one can be frequent.
+        fresh = symbols >= top
+        places = np.flatnonzero(fresh[:-1] | fresh[1:])
         rules.append(pairs)
         sizes.append(len(pairs))
         top += len(pairs)
@@ -197,8 +223,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
         held = 0
         for batch in batches:
-            for first in range(0, len(batch), 500):
-                some = batch.slice(first, 500)
+            for some in slices(batch, "text", CALL_BYTES):
                 for doc_id, raw in zip(some["doc_id"].to_pylist(), encoder.encode([t or "" for t in some["text"].to_pylist()])):
                     names.append(doc_id)
                     ids.append(raw + end)

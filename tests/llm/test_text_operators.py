@@ -269,6 +269,18 @@ def test_words_in_parts_have_the_ids_of_whole_texts():
     assert [np.frombuffer(raw, "<u4").tolist() for raw in encoder.encode(texts)] == [e.ids for e in whole]
 
 
+def test_accented_words_are_put_together_from_known_parts(monkeypatch):
+    letters = [chr(i) for i in range(0xC0, 0x180)]
+    texts = [f"{c} x{c}y,{c}{c}'s {c.upper()}'LL 1{c}2 ...{c}" for c in letters]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, whole = token_files.WordEncoder(path), Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    asked, ids = [], encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda some: asked.extend(some) or ids(some))
+    assert [np.frombuffer(raw, "<u4").tolist() for raw in encoder.encode(texts)] == [e.ids for e in whole]
+    # Only the two signs among the letters and the one that changes by more than its case need the whole tokenizer.
+    assert {c for c in "".join(asked) if c in letters} == set("×÷İ")
+
+
 def test_language_of_held_out_texts(spark):
     # Made-up text: each language draws on syllables of its own and some shared ones.
     rng = random.Random(1)
