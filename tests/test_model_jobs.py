@@ -41,6 +41,19 @@ def test_only_the_continuation_is_scored(spark):
     assert all(r.top[0].token == r.token for r in got)
 
 
+def test_texts_are_scored_in_small_calls(spark):
+    class CountingBackend:
+        """Scores every position by the size of the call it came in."""
+
+        def logprobs(self, texts, top=0):
+            return [[(w, float(sum(map(len, texts))), []) for w in t.split()] for t in texts]
+
+    rows = spark.range(2000).coalesce(1).selectExpr("id", "repeat('ab ', 300) AS p", "'c' AS c")
+    sizes = [r.logprob for r in inference.continuation_logprobs(rows, CountingBackend(), "p", "c", keep=("id",)).collect()]
+    assert len(sizes) == 2000
+    assert max(sizes) <= 1.1 * inference.SCORED_BYTES
+
+
 def test_overall_score_comes_from_the_judgements(spark):
     docs = spark.createDataFrame([(1, "fine text"), (2, "poor text")], "doc_id long, text string")
     got = {r.doc_id: (r["values"], r.overall) for r in jobs.judge_documents(docs, BACKEND).collect()}
