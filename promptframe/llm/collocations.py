@@ -1,27 +1,23 @@
 """Phrases whose words stand together more often than chance, mined from word indexes.
 
 Each task indexes its share of the corpus: an FM-index over word numbers, sorted as deep
-as phrases may be long.  In such an index the places of a phrase are one interval of
-rows.  Putting a word before a phrase leads to the interval of the longer phrase, whose
-prefix and suffix intervals are both known by then; so all phrases of an index grow by a
-word at a time, in both directions at once.  After every word the counts are summed over
-the indexes by a hash of the phrase, and only phrases whose prefix and suffix are
-frequent in the whole corpus grow further.  No frequent phrase is lost this way: a phrase
-is never more frequent than its parts, and phrases that share a hash only look more
-frequent than they are.  The few that remain are then spelled out and counted exactly.
+as phrases may be long.  Read in its order, an index gives every place with the words
+that follow it, equal ones next to each other.  A phrase with a rare word in it is rare
+itself, so places are cut before their first rare word.  What is left is sent once, to
+the task that counts all phrases with the same first two words, packed with others that go
+there; sorted, the places of a phrase of any size are neighbours there.  So the rows sent grow with the corpus alone,
+however many of its phrases are frequent, and only frequent phrases are spelled out.
 """
 
 from __future__ import annotations
 
 import uuid
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,12 +29,14 @@ LEAST_COUNT = 100
 LONGEST = 5
 #: Words of one index; it takes about 100 bytes a word to build.
 INDEX_WORDS = 1 << 20
-#: Places of the bits that tell tasks which phrases are frequent; a phrase that shares its bit with another is only counted in vain.
-FILTER_BITS = 26
+#: Indexes whose places are counted in one task, on average.
+TASK_INDEXES = 2
+#: What remains of the numbers of five words, two to a column, in a phrase of each size.
+KEPT = {2: (-1, 0, 0), 3: (-1, -1 << 32, 0), 4: (-1, -1, 0), 5: (-1, -1, -1 << 32)}
 
 BREAK = b"\xff"  # never part of a UTF-8 text
 BREAKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", BREAK * 10)
-INDEX_SCHEMA = "previous binary, words array<string>, langs array<string>, hashes binary, totals array<struct<lang:string,n:long>>"
+INDEX_SCHEMA = "previous binary, words array<string>, langs array<string>, totals array<struct<lang:string,n:long>>"
 
 
 def _stretches(text: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
@@ -69,34 +67,65 @@ def previous_words(ids: np.ndarray, depth: int = LONGEST) -> np.ndarray:
     return ids[np.argsort(ranks, kind="stable") - 1].astype("<u4")
 
 
-def grow_phrases(previous: np.ndarray, hashes: np.ndarray, filters: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Phrases of one index by size: their words, hashes and counts.
+def places_with_words(previous: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Places of an index by their words, up to ``LONGEST`` of them, for phrases that start there.
 
-    Each of ``filters`` has the bits of the frequent phrases of one size.  Phrases that are
-    not among them are left out and don't grow; one size more than there are filters
-    comes whole, up to the depth of the index.
+    ``numbers`` has the number of each word of the index, 0 for borders and rare words,
+    which end a phrase.  The rows are words 1 and 2, words 3 and 4, and word 5 with the
+    number of places, each two in one value of 64 bits.  Places without a second word
+    are left out.
     """
     order = np.sort((previous.astype(np.int64) << 32) | np.arange(len(previous)))
     # The first word of each row, and the row that starts one word later.
-    first, following = (order >> 32).astype(np.int32), (order & 0xFFFFFFFF).astype(np.int32)
-    interval, code, inside = first, hashes[first], first > 0
-    edges = np.diff(first, prepend=-1) != 0
-    for size in range(1, min(len(filters) + 1, LONGEST) + 1):
-        if size > 1:
-            interval = np.cumsum(edges | (np.diff(interval[following], prepend=-1) != 0), dtype=np.int32)
-            code = (hashes[first] ^ (code[following] >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + code[following]
-            inside = inside & inside[following]
-        if size <= len(filters):
-            place = code >> np.uint64(64 - FILTER_BITS)
-            inside = inside & ((filters[size - 1][place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)) > 0)
-        rows = np.flatnonzero(inside)
-        starts = np.flatnonzero(np.diff(interval[rows], prepend=-1))
-        row, words = rows[starts], []
-        codes = code[row]
-        for _ in range(size):
-            words.append(first[row])
-            row = following[row]
-        yield np.array(words), codes, np.diff(starts, append=len(rows))
+    first, following = numbers[order >> 32], (order & 0xFFFFFFFF).astype(np.int32)
+    row = np.flatnonzero((first > 0) & (first[following] > 0))
+    words = [first[row]]
+    for _ in range(LONGEST - 1):
+        row = following[row]
+        words.append(np.where(words[-1] > 0, first[row], 0))
+    rows = np.array([words[0] << 32 | words[1], words[2] << 32 | words[3], words[4] << 32])
+    starts = np.flatnonzero(np.r_[True, (rows[:, 1:] != rows[:, :-1]).any(0)][: len(row)])
+    found = rows[:, starts]
+    found[2] |= np.diff(starts, append=len(row))
+    return found
+
+
+def pack(places: np.ndarray) -> bytes:
+    """Places compressed; bytes of the same rank stand together, so that equal and small numbers take little space."""
+    return pa.compress(np.ascontiguousarray(places).view(np.uint8).reshape(3, -1, 8).swapaxes(1, 2).tobytes(), "zstd", asbytes=True)
+
+
+def unpack(packed: bytes, size: int) -> np.ndarray:
+    """The ``size`` places that were packed."""
+    ranks = np.frombuffer(pa.decompress(packed, 24 * size, "zstd"), np.uint8).reshape(3, 8, size)
+    return np.ascontiguousarray(ranks.swapaxes(1, 2)).view(np.int64).reshape(3, size)
+
+
+def count_sorted(batches: Iterator[np.ndarray], least_count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Frequent phrases of sorted places, as word numbers (a row for each word) and counts.
+
+    Of each size only the last phrase is kept from one batch to the next.
+    """
+
+    def frequent(size: int, found: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        found = found[:, found[3] >= least_count]
+        words = np.stack([found[:3] >> 32, found[:3] & 0xFFFFFFFF], 1).reshape(6, -1)[:size]
+        whole = words[-1] > 0
+        if whole.any():
+            yield words[:, whole], found[3, whole]
+
+    last = {size: np.zeros((4, 0), np.int64) for size in KEPT}
+    for rows in batches:
+        if not rows.shape[1]:
+            continue
+        for size, kept in KEPT.items():
+            found = np.hstack([last[size], np.vstack([rows & np.array(kept)[:, None], rows[2] & 0xFFFFFFFF])])
+            starts = np.flatnonzero(np.r_[True, (found[:3, 1:] != found[:3, :-1]).any(0)])
+            found = np.vstack([found[:3, starts], np.add.reduceat(found[3], starts)])
+            last[size] = found[:, -1:]
+            yield from frequent(size, found[:, :-1])
+    for size, found in last.items():
+        yield from frequent(size, found)
 
 
 def index_words(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
@@ -117,12 +146,11 @@ def index_words(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
             counts = np.bincount(ids, minlength=len(words))
             totals = [{"lang": lang, "n": int(counts[own].sum() - counts[0])} for lang, own in places.items()]
             previous = previous_words(ids)
-            hashes = np.array([xxhash.xxh3_64_intdigest(word, zlib.crc32(lang.encode())) for word, lang in zip(words, langs)], "<u8")
             words = [b"" if word == BREAK else word for word in words]
-            columns = [pa.array([previous.tobytes()]), pa.array([words], pa.list_(pa.binary())).cast(pa.list_(pa.string())), pa.array([langs]), pa.array([hashes.tobytes()]), pa.array([totals])]
+            columns = [pa.array([previous.tobytes()]), pa.array([words], pa.list_(pa.binary())).cast(pa.list_(pa.string())), pa.array([langs]), pa.array([totals])]
             numbers.clear()
             texts.clear()
-            return pa.RecordBatch.from_arrays(columns, ["previous", "words", "langs", "hashes", "totals"])
+            return pa.RecordBatch.from_arrays(columns, ["previous", "words", "langs", "totals"])
 
         held = 0
         for batch in batches:
@@ -141,58 +169,73 @@ def index_words(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
 
     path = f"{shared_folder(docs.sparkSession)}/phrases-{uuid.uuid4().hex}"
     rows = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    rows.mapInArrow(build, INDEX_SCHEMA).write.option("parquet.block.row.count.limit", 1).parquet(path)
+    rows.mapInArrow(build, INDEX_SCHEMA).write.option("parquet.block.row.count.limit", 1).option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
-def _read(batches: Iterator[pa.RecordBatch], filters: list[np.ndarray]) -> Iterator[tuple[pa.RecordBatch, int, Iterator]]:
-    for batch in batches:
-        for row in range(batch.num_rows):
-            read = lambda name, kind: np.frombuffer(batch[name][row].as_buffer(), kind)
-            yield batch, row, grow_phrases(read("previous", "<u4"), read("hashes", "<u8"), filters)
-
-
-def _frequent(indexes: DataFrame, filters: list[np.ndarray], least_count: int) -> np.ndarray:
-    """Filter for the next size: a bit for every hash that phrases of this size have often enough in all."""
+def _frequent_words(indexes: DataFrame, least_count: int) -> pa.Table:
+    """Words with at least ``least_count`` places in their language: ``lang``, ``word`` and ``n``, the most frequent first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, sizes in _read(batches, filters):
-            *_, (_, codes, counts) = sizes
-            for at in range(0, len(codes), 100_000):
-                yield pa.RecordBatch.from_arrays([pa.array(codes[at : at + 100_000].view(np.int64)), pa.array(counts[at : at + 100_000])], ["code", "n"])
-
-    codes = indexes.select("previous", "hashes").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
-    place = F.shiftrightunsigned("code", 64 - FILTER_BITS)
-    cells = codes.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("cell")).agg(F.expr("bit_or(shiftleft(1L, CAST(place & 63 AS INT)))").alias("bits")).toArrow()
-    found = np.zeros(1 << FILTER_BITS - 6, np.uint64)  # its size is fixed, whatever the corpus
-    found[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
-    return found
+        for batch in batches:
+            for row in range(batch.num_rows):
+                words, langs = batch["words"][row].values, batch["langs"][row].values
+                counts = np.bincount(np.frombuffer(batch["previous"][row].as_buffer(), "<u4"), minlength=len(words))
+                for at in range(1, len(words), 100_000):  # the first one is the border
+                    yield pa.RecordBatch.from_arrays([langs[at : at + 100_000], words[at : at + 100_000], pa.array(counts[at : at + 100_000])], ["lang", "word", "n"])
+
+    counts = indexes.select("previous", "words", "langs").mapInArrow(count, "lang string, word string, n long")
+    return counts.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count).toArrow().sort_by([("n", "descending")]).combine_chunks()
 
 
 def frequent_phrases(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", least_count: int = LEAST_COUNT) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to ``LONGEST`` words with at least ``least_count`` places in their language.
 
     Returns them as ``lang``, ``phrase``, ``size`` (words) and ``n`` (places), and the
-    number of words of each language as ``lang`` and ``total``.
+    number of words of each language as ``lang`` and ``total``.  The frequent words
+    themselves, not the phrases, are known to every task.
     """
-    indexes = index_words(docs, lang_col, text_col)
-    filters: list[np.ndarray] = []
-    for _ in range(LONGEST):
-        filters.append(_frequent(indexes, filters, least_count))
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, row, sizes in _read(batches, filters):
-            words, langs = batch["words"][row].values, batch["langs"][row].values
-            for found, _, counts in sizes:
-                for at in range(0, len(counts), 100_000):
-                    ids = [pa.array(own[at : at + 100_000]) for own in found]
-                    phrases = pc.binary_join_element_wise(*(words.take(own) for own in ids), " ")
-                    size = pa.array(np.full(len(phrases), len(found), np.int32))
-                    yield pa.RecordBatch.from_arrays([langs.take(ids[0]), phrases, size, pa.array(counts[at : at + 100_000])], ["lang", "phrase", "size", "n"])
-
-    found = indexes.select("previous", "words", "langs", "hashes").mapInArrow(spell, "lang string, phrase string, size int, n long")
-    phrases = found.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
-    return cut_lineage(phrases), indexes.select(F.inline("totals")).groupBy("lang").agg(F.sum("n").alias("total"))
+    spark, indexes = docs.sparkSession, index_words(docs, lang_col, text_col)
+    frequent = _frequent_words(indexes, least_count)
+    # A word has no tab in it, so the first one ends it.
+    tasks = indexes.count() // TASK_INDEXES + 1
+    named = lambda words, langs: pc.binary_join_element_wise(words, langs, "\t")
+    texts, langs = (pa.concat_arrays(frequent[name].chunks or [pa.array([], pa.string())]) for name in ("word", "lang"))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = named(texts, langs)
+        for batch in batches:
+            for row in range(batch.num_rows):
+                found = pc.index_in(named(batch["words"][row].values, batch["langs"][row].values), known)
+                numbers = pc.fill_null(found, -1).to_numpy().astype(np.int64) + 1
+                places = places_with_words(np.frombuffer(batch["previous"][row].as_buffer(), "<u4"), numbers)
+                task = ((places[0].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.int64) % tasks
+                order = np.argsort(task, kind="stable")
+                places, task = places[:, order], task[order]
+                starts = np.flatnonzero(np.diff(task, prepend=-1))
+                ends = np.append(starts[1:], len(task))[: len(starts)]
+                packed = [pack(places[:, a:b]) for a, b in zip(starts, ends)]
+                yield pa.RecordBatch.from_arrays([pa.array(task[starts], pa.int32()), pa.array(ends - starts), pa.array(packed, pa.binary())], ["task", "size", "packed"])
+
+    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for size, packed in zip(batch["size"].to_pylist(), batch["packed"]):
+                places = unpack(packed.as_buffer(), size)
+                for at in range(0, size, 100_000):
+                    yield pa.RecordBatch.from_arrays([pa.array(own[at : at + 100_000]) for own in places], ["words12", "words34", "word5"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (np.array([column.to_numpy() for column in batch.columns]) for batch in batches)
+        for words, counts in count_sorted(rows, least_count):
+            phrases = pc.binary_join_element_wise(*(texts.take(pa.array(own - 1)) for own in words), " ")
+            size = pa.array(np.full(len(phrases), len(words), np.int32))
+            yield pa.RecordBatch.from_arrays([langs.take(pa.array(words[0] - 1)), phrases, size, pa.array(counts)], ["lang", "phrase", "size", "n"])
+
+    sent = indexes.select("previous", "words", "langs").mapInArrow(send, "task int, size long, packed binary").repartitionById(tasks, "task")
+    places = sent.mapInArrow(receive, "words12 long, words34 long, word5 long").sortWithinPartitions("words12", "words34", "word5")
+    phrases = places.mapInArrow(count, "lang string, phrase string, size int, n long")
+    words = spark.createDataFrame(frequent).select("lang", F.col("word").alias("phrase"), F.lit(1).alias("size"), "n")
+    return cut_lineage(phrases.unionAll(words)), indexes.select(F.inline("totals")).groupBy("lang").agg(F.sum("n").alias("total"))
 
 
 def rank_phrases(phrases: DataFrame, totals: DataFrame, top: int = 2000) -> DataFrame:

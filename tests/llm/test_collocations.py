@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from promptframe.llm import collocations
 
 
@@ -63,3 +65,17 @@ def test_scores_beyond_64_bits_are_exact(spark):
     phrases = spark.createDataFrame(rows, "lang string, phrase string, size int, n long")
     totals = spark.createDataFrame([("en", n)], "lang string, total long")
     assert collocations.rank_phrases(phrases, totals).collect()[0]["score"] == 1000 * a * n // (l * r)
+
+
+def test_places_are_sent_once_however_many_phrases_are_frequent():
+    # Made-up text: words 1 to 3 in turn, a border, and word 4, which is rare.
+    ids = np.array([1, 2, 3] * 50 + [4, 1, 2, 0])
+    places = collocations.places_with_words(collocations.previous_words(ids), np.array([0, 7, 8, 9, 0]))
+    words = np.stack([places >> 32, places & 0xFFFFFFFF], 1).reshape(6, -1)
+    found = {tuple(int(w) for w in own if w): int(n) for *own, n in words.T}
+    assert found == {(7, 8, 9, 7, 8): 49, (8, 9, 7, 8, 9): 49, (9, 7, 8, 9, 7): 48, (7, 8, 9): 1, (9, 7, 8, 9): 1, (8, 9): 1, (7, 8): 1}
+    assert (collocations.unpack(collocations.pack(places), places.shape[1]) == places).all()
+    halves = [places[:, np.lexsort(places[::-1])][:, a:b] for a, b in ((0, 2), (2, None))]
+    counts = {tuple(own.tolist()): int(n) for words, n in collocations.count_sorted(halves, 49) for own, n in zip(words.T, n)}
+    pairs, longer = {(7, 8): 51, (8, 9): 50, (9, 7): 49}, {(7, 8, 9): 50, (8, 9, 7): 49, (9, 7, 8): 49}
+    assert counts == pairs | longer | dict.fromkeys([(7, 8, 9, 7), (8, 9, 7, 8), (9, 7, 8, 9), (7, 8, 9, 7, 8), (8, 9, 7, 8, 9)], 49)
