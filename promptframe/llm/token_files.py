@@ -68,23 +68,33 @@ class WordEncoder:
         self.table: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
-    def _plain(self, word: str) -> bytes:
-        word = word.lower()
-        if word in self.parts:
-            return self.parts[word]
-        parts = [word] if word.isalpha() else PLAIN_PARTS.findall(word)
-        for part in parts:
-            if part not in self.parts:
-                read = part if part.isascii() else part.translate(self.letters)
-                self.parts[part] = array("I", [t.id for t in self.model.tokenize(read)]).tobytes()
-        return b"".join([self.parts[part] for part in parts])
+    def _learn_plain(self, words: list[str]) -> None:
+        table, parts, tokenize = self.table, self.parts, self.model.tokenize
+
+        def learn_part(part: str) -> bytes:
+            read = part if part.isascii() else part.translate(self.letters)
+            found = tokenize(read)
+            parts[part] = ids = found[0].id.to_bytes(4, "little") if len(found) == 1 else array("I", [t.id for t in found]).tobytes()
+            return ids
+
+        for word in words:
+            lower = word.lower()
+            if lower.isalpha():
+                table[word] = parts.get(lower) or learn_part(lower)
+            else:
+                table[word] = b"".join([parts.get(part) or learn_part(part) for part in PLAIN_PARTS.findall(lower)])
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def learn(self, words: list[str]) -> None:
         mark = self._ids([MARK])[0]
-        self.table.update((w, self._plain(w)) for w in words if PLAIN.fullmatch(w) and not self.added.search(w))
+        # One look at all words tells whether any can have an added token in it.
+        added = self.added.search if self.added.search("\n".join(words)) else lambda word: None
+        plain = [w for w in words if PLAIN.fullmatch(w) and not added(w)]
+        self._learn_plain(plain)
+        if len(plain) == len(words):
+            return
         words = [w for w in words if w not in self.table]
         unmarked = [w for w in words if MARK not in w]
         for i in range(0, len(unmarked), CALL_WORDS):

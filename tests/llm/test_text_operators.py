@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -229,6 +230,18 @@ def test_repeated_passages(docs, rows, none):
     assert substring_dedup.remove_repeats(none).count() == 0
 
 
+def test_plain_words_are_searched_for_added_tokens_together():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    plain, encoder, searched = Tokenizer.from_file(path), token_files.WordEncoder(path), []
+    search = encoder.added.search
+    encoder.added = SimpleNamespace(search=lambda text: searched.append(text) or search(text))
+    # Made up for the test: the second text has the end token written out in words.
+    texts = ["Some plain WORDS, it's 12 cafés; çà et là don't", "some x<|endoftext|>y <|ENDOFTEXT|> more words"]
+    for text, most in zip(texts, (1, 10)):
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+        assert len(searched) <= most
+
+
 def test_token_files(spark, docs, rows, none, scratch_dir):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
