@@ -23,7 +23,7 @@ MAX_WORD_CHARS = 20
 #: Languages with words of their own (the largest), and those whose words count for texts without a language.
 LANGUAGES = 1000
 POOLED_LANGUAGES = 16
-#: Character classes; what is left over forms one more.
+#: Character classes; no character is in two, nor among the symbols, and what is left over forms one more.
 CHARACTER_CLASSES = [r"\p{Ll}+", r"\p{Lu}+", r"\p{N}+", SPACES, r"[.,;:?'\"()-]+"]
 SYMBOLS = r"[#*$%&|<>]+"
 
@@ -39,8 +39,10 @@ MAX_WORD_DISTANCE = 0.32
 
 def repeated_words(own: Column, width: int = WINDOW) -> Column:
     """Words that lie in a window of ``width`` words found twice or more in the same text."""
-    starts = F.when(F.size(own) >= width, F.sequence(F.lit(1), F.size(own) - (width - 1))).otherwise(F.array().cast("array<int>"))
-    hashes = F.transform(starts, lambda i: F.xxhash64(F.slice(own, i, width)))
+    # Each word is hashed once; a window's hash is made from those of its words.
+    starts = lambda h: F.slice(h, 1, F.greatest(F.size(h) - (width - 1), F.lit(0)))
+    window = lambda h: F.transform(starts(h), lambda first, i: F.xxhash64(first, *(F.get(h, i + k) for k in range(1, width))))
+    hashes = let(F.transform(own, lambda w: F.xxhash64(w)), window)
 
     def covered(found: Column) -> Column:
         ordered = F.array_sort(F.transform(found, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
@@ -81,33 +83,43 @@ def text_measures(docs: DataFrame, common: DataFrame, id_col: str = "doc_id", te
     for a null language all common words of the largest languages at once, and last the other words.
     """
     text = F.col("text")
-    left = lambda pattern: F.char_length(F.regexp_replace(text, pattern, ""))
     largest = common.orderBy(F.desc("total"), "lang").limit(POOLED_LANGUAGES).collect()  # a few short words each
-    pooled = F.array(*map(F.lit, sorted({w for r in largest for w in r["listed"]}))).cast("array<string>")
+    pooled = sorted({w for r in largest for w in r["listed"]})
+    # Lower case has no \E, so each word stands for itself in the pattern.
+    pattern = F.concat(F.lit(rf"{SPACES[:-1]}(\Q"), F.array_join("listed", r"\E|\Q"), F.lit(r"\E)(?![^\x20\x09-\x0D])"))
+    lists = common.where("lang is not null").select("lang", "listed", pattern.alias("pattern"))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("own_lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     # At most LANGUAGES rows of short words, so their size is known.
-    rows = rows.join(F.broadcast(common.where("lang is not null").select("lang", "listed")), F.col("own_lang") == F.col("lang"), "left")
-    rows = rows.select("*", words(text).alias("own"), F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"), F.char_length(text).alias("n"))
-    found_in = lambda listed: F.filter(F.transform("own", F.lower), lambda w: F.array_contains(listed, w))
-    by_word = let(
-        found_in(F.col("listed")),
-        lambda found: F.concat(F.transform("listed", lambda w: F.size(found) - F.size(F.array_remove(found, w))), F.array(F.size("own") - F.size(found))),
+    rows = rows.join(F.broadcast(lists), F.col("own_lang") == F.col("lang"), "left")
+    rows = rows.select(
+        "*",
+        words(text).alias("own"),
+        F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
+        F.char_length(text).alias("n"),
+        F.regexp_extract_all(F.concat(F.lit(" "), F.lower(text)), F.col("pattern"), F.lit(1)).alias("found"),
     )
-    at_once = let(F.size(found_in(pooled)), lambda n: F.array(n, F.size("own") - n))
-    return (
-        rows.select(
-            "doc_id",
-            "lang",
-            F.size("own").cast("long").alias("n_words"),
-            F.array(*((F.col("n") - left(c)) for c in CHARACTER_CLASSES)).alias("classes"),
-            F.col("n").alias("n_chars"),
-            (F.col("n") - left(SYMBOLS)).cast("long").alias("n_symbols"),
-            (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-            repeated_words(F.col("own")).alias("n_repeat_words"),
-            F.when(F.col("lang").isNotNull(), by_word).otherwise(at_once).alias("common"),
-        )
-        .withColumn("word_chars", (F.col("n_chars") - F.col("classes")[CHARACTER_CLASSES.index(SPACES)]).cast("long"))
-        .withColumn("classes", F.concat("classes", F.array(F.col("n_chars") - F.aggregate("classes", F.lit(0), lambda n, x: n + x))))
+    # Each class is looked for in what the ones before it left; words come without the white space.
+    rows = rows.withColumn("left0", F.array_join("own", ""))
+    order = [SPACES, *(c for c in CHARACTER_CLASSES if c != SPACES), SYMBOLS]
+    for i, characters in enumerate(order[1:]):
+        rows = rows.withColumn(f"left{i + 1}", F.regexp_replace(f"left{i}", characters, ""))
+    lengths = [F.col("n"), *(F.char_length(f"left{i}") for i in range(len(order)))]
+    removed = {characters: lengths[i] - lengths[i + 1] for i, characters in enumerate(order)}
+    by_word = F.concat(
+        F.transform("listed", lambda w: F.size("found") - F.size(F.array_remove("found", w))), F.array(F.size("own") - F.size("found"))
+    )
+    at_once = let(F.size(F.filter(F.transform("own", F.lower), lambda w: w.isin(pooled))), lambda n: F.array(n, F.size("own") - n))
+    return rows.select(
+        "doc_id",
+        "lang",
+        F.size("own").cast("long").alias("n_words"),
+        F.array(*(removed[c] for c in CHARACTER_CLASSES), lengths[-2]).alias("classes"),
+        F.col("n").alias("n_chars"),
+        lengths[1].cast("long").alias("word_chars"),
+        removed[SYMBOLS].cast("long").alias("n_symbols"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        repeated_words(F.col("own")).alias("n_repeat_words"),
+        F.when(F.col("lang").isNotNull(), by_word).otherwise(at_once).alias("common"),
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import unicodedata
 import zlib
 from collections import Counter, defaultdict
 from types import SimpleNamespace
@@ -134,6 +135,33 @@ def test_junk_is_told_from_plain_text_in_any_language(spark):
     assert got == {i: row[2] for i, row in enumerate(rows)}
 
 
+def test_common_words_and_characters_are_counted_as_they_stand(spark):
+    # Made-up text: common words full of characters that mean something in a pattern, in upper case too.
+    listed = sorted([".", "a", "a.", "a.c", "|", "\\q", "\\e", "(b", "b)", "[", "$", "^", "*", "é+", "d", "abc"])
+    rng = random.Random(5)
+    other = ["axc", "A", "A.C", "É+", "ab", "É", "\\E", "\\Q", "7", "٣", "#&", "😀", "x-y;"]
+    texts = ["", "a", "a a\ta\x0ba ", *(rng.choice(["", " "]) + "".join(rng.choice(listed + other) + rng.choice([" ", "\n", "  ", "\t"]) for _ in range(80)) for _ in range(30))]
+    docs = spark.createDataFrame([(i, text, lang) for i, text in enumerate(texts) for lang in ("xx", None)], "doc_id long, text string, lang string")
+    common = spark.createDataFrame([("xx", listed, 1000)], "lang string, listed array<string>, total long")
+    classes = [lambda c: unicodedata.category(c) == "Ll", lambda c: unicodedata.category(c) == "Lu", lambda c: unicodedata.category(c)[0] == "N",
+               lambda c: c in " \t\n\x0b\f\r", lambda c: c in ".,;:?'\"()-"]
+    for r in quality.text_measures(docs, common).collect():
+        text = texts[r.doc_id]
+        words = Counter(w.lower() for w in re.findall(WORD, text))
+        counts, n = [words[w] for w in listed], sum(words.values())
+        assert r.common == ([*counts, n - sum(counts)] if r.lang else [sum(counts), n - sum(counts)])
+        sizes = [sum(map(one, text)) for one in classes]
+        assert r.classes == [*sizes, len(text) - sum(sizes)]
+
+
+def test_quality_reads_the_whole_text_once_for_all_character_classes(spark, docs, capsys):
+    common = spark.createDataFrame([("en", ["mi"], 100)], "lang string, listed array<string>, total long")
+    quality.text_measures(docs, common).explain()
+    plan = capsys.readouterr().out
+    assert "regexp_replace(left0" in plan and "regexp_replace(text" not in plan
+    assert "xxhash64(slice(" not in plan  # a word is hashed once, not in each of its windows
+
+
 def test_distance(spark):
     pair = lambda a, b: spark.range(1).select(quality.js_distance(F.lit(a), F.lit(b)).alias("d")).first().d
     assert pair([0.5, 0.5], [0.5, 0.5]) == 0 and pair([1.0, 0.0], [0.0, 1.0]) == 1
